@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 20_000
-SAMPLE_PER_RANGE = 60
+SAMPLE_PER_RANGE = 20
 
 
 def _key_struct(df: DataFrame, keys: Sequence[str]) -> Column:
@@ -67,14 +67,16 @@ def range_bounds(
     return sorted(set(picked))
 
 
-def global_rank(
+def running_total(
     df: DataFrame,
     keys: Sequence[str],
+    weight: str | None = None,
     by: Sequence[str] = (),
     name: str = "rank",
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
-    """Add ``name`` = 1..n in ascending order of ``keys`` within each group of ``by``.
+    """Add ``name`` = running sum of ``weight`` (1 per row when None) in ascending order of
+    ``keys`` within each group of ``by``; with no weight this is the rank 1..n.
 
     ``keys`` should make the order total (end with a unique key); rows equal in all keys
     get distinct ranks in an unspecified order. Null keys sort first. ``by`` must have few
@@ -84,27 +86,44 @@ def global_rank(
     """
     by = list(by)
     keys = list(keys)
+    w_col = F.lit(1).cast("long") if weight is None else F.col(weight)
     order = [F.col(k).asc_nulls_first() for k in keys]
     n_rows = df.count()
     bounds = range_bounds(df, by + keys, n_rows, rows_per_range)
     if not bounds:
-        w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
+        w = (Window.partitionBy(*by) if by else Window).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        return df.withColumn(name, F.sum(w_col).over(w))
     types = [df.schema[c].dataType for c in by + keys]
     bound_cols = [_literal_struct(b, types) for b in bounds]
     keyed = df.withColumn("_range", _range_of(_key_struct(df, by + keys), bound_cols, 0, len(bounds)))
-    counts = keyed.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    if by:
-        before = Window.partitionBy(*by).orderBy("_range").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
+    counts = keyed.groupBy(*by, "_range").agg(F.sum(w_col).alias("_n"))
+    before = (Window.partitionBy(*by) if by else Window).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     offsets = counts.select(
         *by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    inside = Window.partitionBy(*by, "_range").orderBy(*order)
+    inside = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     return (
         keyed.join(F.broadcast(offsets), [*by, "_range"])
-        .withColumn(name, (F.col("_offset") + F.row_number().over(inside)).cast("long"))
+        .withColumn(name, F.col("_offset") + F.sum(w_col).over(inside))
         .drop("_range", "_offset")
     )
+
+
+def global_rank(
+    df: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str] = (),
+    name: str = "rank",
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Rank 1..n in ascending order of ``keys`` within each group of ``by``
+    (see :func:`running_total`)."""
+    return running_total(df, keys, None, by, name, rows_per_range).withColumn(
+        name, F.col(name).cast("long")
+    )
