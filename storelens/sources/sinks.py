@@ -40,29 +40,61 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
     return sorted(out)
 
 
-def saved_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of a saved table, or None when there is none yet."""
+def latest_complete(spark: SparkSession, path: str, strict: bool = True) -> str | None:
+    """Folder of the newest complete version, or None when there is none yet.
+
+    With ``strict``, a newest version that never completed is an error; otherwise the
+    newest complete one is used (a resumed job rewrites what a stop left unfinished).
+    """
     versions = _versions(spark, path)
-    if versions and not versions[-1][2]:
+    if strict and versions and not versions[-1][2]:
         raise IncompleteTableError(f"{path}: version {versions[-1][0]} was never completed")
-    if not versions:
+    done = [v for v in versions if v[2]]
+    if not done:
         fs, hpath, _ = _fs(spark, path)
-        if fs.exists(hpath):
+        if strict and fs.exists(hpath):
             raise IncompleteTableError(f"{path} exists but holds no complete table")
         return None
-    return spark.read.parquet(versions[-1][1])
+    return done[-1][1]
+
+
+def saved_table(spark: SparkSession, path: str, strict: bool = True) -> DataFrame | None:
+    """The newest complete version of a saved table, or None when there is none yet."""
+    folder = latest_complete(spark, path, strict)
+    return spark.read.parquet(folder) if folder else None
+
+
+def child_tables(spark: SparkSession, root: str) -> list[str]:
+    """Newest complete version folder of every saved table directly under ``root``."""
+    fs, hpath, _ = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        if status.isDirectory():
+            folder = latest_complete(spark, status.getPath().toString(), strict=False)
+            if folder:
+                out.append(folder)
+    return sorted(out)
 
 
 def save_table(
-    df: DataFrame, path: str, overwrite: bool = False, partition_by: list[str] | None = None
+    df: DataFrame, path: str, overwrite: bool = False, partition_by: list[str] | None = None,
+    resume: bool = False,
 ) -> tuple[DataFrame, bool]:
     """Write ``df`` under ``path`` unless a complete table is already there.
 
     Returns the table as read back from storage, so later stages start from the saved
-    files instead of recomputing the lineage, and whether this call wrote it.
+    files instead of recomputing the lineage, and whether this call wrote it. With
+    ``resume``, an unfinished newest version is not an error: a new version is written.
     """
     spark = df.sparkSession
-    existing = saved_table(spark, path)
+    if resume:
+        versions = _versions(spark, path)
+        newest_done = bool(versions) and versions[-1][2]
+        existing = spark.read.parquet(versions[-1][1]) if newest_done else None
+    else:
+        existing = saved_table(spark, path)
     if existing is not None and not overwrite:
         return existing, False
     number = (_versions(spark, path) or [(0, "", True)])[-1][0] + 1
