@@ -52,12 +52,16 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), made)
 
 
-@F.pandas_udf("string")
-def nfc(text: pd.Series) -> pd.Series:
-    """Unicode NFC form of each value (Spark SQL has no normalisation function)."""
+def _nfc_batch(text: pd.Series) -> pd.Series:
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
 
 
+def nfc(text: Column) -> Column:
+    """Unicode NFC form of each value, through an Arrow-batched pandas UDF (Spark SQL has
+    no normalisation function). The UDF is created on use, once a session exists."""
+    return F.pandas_udf(_nfc_batch, "string")(text)
+
+
 def _number(field: str) -> Column:
     text = F.col(f"t_{field}")
     return F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
