@@ -2,44 +2,49 @@
 
 Lines arrive in ingestion order, with re-delivered copies and lines days late. A line's
 net revenue depends on every line of its order, so the unit of state is the order:
-Structured Streaming removes copies (state keyed by line) and keeps each order's gross
-total and paid total (state keyed by order) with exactly-once checkpoints. Each
-micro-batch emits the orders it changed; a ``foreachBatch`` sink appends them, and the
-days or customers they touch recomputed, to per-batch folders written once each, so a
-batch replayed after a restart changes nothing. Current results are the newest row per
-day or customer.
+Structured Streaming removes copies (state keyed by line) and keeps each order's distinct
+lines (state keyed by order, bounded by the order's size) with exactly-once checkpoints.
+Each micro-batch emits the orders it changed; a ``foreachBatch`` sink computes their lines'
+net revenue as batch enrichment does and appends them, and the days or customers they
+touch recomputed, to per-batch folders written once each, so a batch replayed after a
+restart changes nothing. Current results are the newest row per day or customer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.sources import exports as ex
 from storelens.sources.sinks import child_tables, save_table
 
 
-def order_totals(lines: DataFrame) -> DataFrame:
-    """Streaming per-order state: customer, order time, gross over distinct lines, paid."""
+def order_state(lines: DataFrame) -> DataFrame:
+    """Streaming per-order state: the order's distinct lines (an order has a bounded number
+    of lines), emitted again whenever a new line of the order arrives."""
+    line = F.struct(
+        "line_id", "user_id", "order_date",
+        (F.col("amount") * F.col("unit_price")).alias("gross"), "total_basket",
+    )
     return (
         lines.dropDuplicates(["line_id"])
         .groupBy("order_id")
-        .agg(
-            F.max("user_id").alias("user_id"),
-            F.max("order_date").alias("order_date"),
-            F.sum(F.col("amount") * F.col("unit_price")).alias("order_gross"),
-            F.max("total_basket").alias("paid"),
-        )
+        .agg(F.collect_list(line).alias("lines"))
     )
 
 
-def order_net(orders: DataFrame) -> DataFrame:
-    """An order's net revenue: the paid total when its gross is positive, else 0 (the net
-    revenue of its lines adds up to exactly that)."""
-    return orders.withColumn(
-        "net", F.when(F.col("order_gross") > 0, F.col("paid")).otherwise(F.lit(0.0))
+def line_net(orders: DataFrame, batch_id: int) -> DataFrame:
+    """Net revenue of every line of the changed orders, exactly as in batch enrichment:
+    the line's gross share of the order's gross times the paid total, 0 when the order's
+    gross is not positive."""
+    rows = orders.select("order_id", F.explode("lines").alias("l")).select("order_id", "l.*")
+    gross = F.sum("gross").over(Window.partitionBy("order_id"))
+    net = F.when(gross > 0, F.col("gross") / gross * F.col("total_basket")).otherwise(F.lit(0.0))
+    return rows.select(
+        "order_id", "line_id", "user_id", "order_date", net.alias("net"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
     )
 
 
@@ -54,6 +59,12 @@ def _log(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.parquet(*folders)
 
 
+def _current_lines(log: DataFrame) -> DataFrame:
+    """Lines of the newest version of every order in the order log."""
+    newest = log.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, ["order_id", "batch_id"], "left_semi")
+
+
 def _latest(log: DataFrame, key: str) -> DataFrame:
     """Newest version of each key in an append-only log with a ``batch_id`` column."""
     values = [c for c in log.columns if c not in (key, "batch_id")]
@@ -61,7 +72,10 @@ def _latest(log: DataFrame, key: str) -> DataFrame:
     return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-_ORDERS = "order_id bigint, user_id bigint, order_date timestamp_ntz, net double, batch_id bigint"
+_ORDERS = (
+    "order_id bigint, line_id bigint, user_id bigint, order_date timestamp_ntz, net double, "
+    "batch_id bigint"
+)
 
 
 def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str):
@@ -81,22 +95,19 @@ def run_daily_revenue(lines: DataFrame, out_dir: str) -> None:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = order_net(batch).select(
-            "order_id", "user_id", "order_date", "net", F.lit(batch_id).cast("long").alias("batch_id")
-        )
-        save_table(changed, _batch_folder(orders_root, batch_id), resume=True)
-        orders = _latest(_log(spark, orders_root, _ORDERS), "order_id").filter(
+        changed, _ = save_table(line_net(batch, batch_id), _batch_folder(orders_root, batch_id), resume=True)
+        current = _current_lines(_log(spark, orders_root, _ORDERS)).filter(
             F.col("order_date").isNotNull()
         ).withColumn("order_day", F.to_date("order_date"))
         days = changed.filter(F.col("order_date").isNotNull()).select(
             F.to_date("order_date").alias("order_day")
         ).distinct()
-        totals = orders.join(days, "order_day").groupBy("order_day").agg(
+        totals = current.join(days, "order_day").groupBy("order_day").agg(
             F.sum("net").alias("daily_revenue")
         ).withColumn("batch_id", F.lit(batch_id).cast("long"))
         save_table(totals, _batch_folder(days_root, batch_id), resume=True)
 
-    _run(order_totals(lines), "update", sink, f"{out_dir}/_checkpoint")
+    _run(order_state(lines), "update", sink, f"{out_dir}/_checkpoint")
 
 
 def daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -108,24 +119,24 @@ def daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_customer_activity(lines: DataFrame, out_dir: str) -> None:
     """Keep each customer's last order time, order count and net spend current."""
     orders_root, users_root = f"{out_dir}/orders", f"{out_dir}/customers"
-    dated = lines.filter(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+
+    def dated(df: DataFrame) -> DataFrame:
+        return df.filter(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = order_net(batch).select(
-            "order_id", "user_id", "order_date", "net", F.lit(batch_id).cast("long").alias("batch_id")
-        )
-        save_table(changed, _batch_folder(orders_root, batch_id), resume=True)
-        orders = _latest(_log(spark, orders_root, _ORDERS), "order_id")
-        users = changed.select("user_id").distinct()
-        current = orders.join(users, "user_id").groupBy("user_id").agg(
+        changed, _ = save_table(line_net(batch, batch_id), _batch_folder(orders_root, batch_id), resume=True)
+        users = dated(changed).select("user_id").distinct()
+        current = dated(_current_lines(_log(spark, orders_root, _ORDERS))).join(users, "user_id")
+        totals = current.groupBy("user_id").agg(
             F.max("order_date").alias("last_order_date"),
-            F.count(F.lit(1)).alias("orders"),
+            F.count_distinct("order_id").alias("orders"),
             F.sum("net").alias("net_spend"),
         ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        save_table(current, _batch_folder(users_root, batch_id), resume=True)
+        save_table(totals, _batch_folder(users_root, batch_id), resume=True)
 
-    _run(order_totals(dated), "update", sink, f"{out_dir}/_checkpoint")
+    # Guest and undated lines stay in the state: they count in their order's gross.
+    _run(order_state(lines), "update", sink, f"{out_dir}/_checkpoint")
 
 
 def customer_activity(spark: SparkSession, out_dir: str) -> DataFrame:
