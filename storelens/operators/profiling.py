@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators.ranking import running_total
+from storelens.runtime import cut_lineage
 
 NUMERIC = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType,
            T.DecimalType)
@@ -59,62 +60,68 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def profile_describe(df: DataFrame) -> DataFrame:
     """count, null_count, mean, sample std, min, exact q25/median/q75 and max per numeric
-    column (in schema order); nulls are left out of every statistic but null_count."""
+    column (in schema order); nulls are left out of every statistic but null_count.
+
+    The moments come from one aggregate over the table (one row of scalars). Quartiles
+    come from the value histogram: its running counts locate the values at the positions
+    around q*(count-1), which are the only histogram rows that reach the driver.
+    """
     columns = numeric_columns(df)
-    values = _long_values(df, columns)
-    basic = values.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    hist = (
-        values.filter(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    cum = running_total(hist, ["value"], "_n", by=["column_name"], name="_upto")
-    cum = cum.withColumn("_from", F.col("_upto") - F.col("_n"))
-    # Positions (0-based) that each quartile needs: floor and ceil of q*(count-1). The
-    # counts are one number per column, so the positions are literals and the histogram is
-    # only filtered, never joined.
-    counts = {r.column_name: r["count"] for r in basic.select("column_name", "count").collect()}
-    ends = [
-        (c, name, q * (n - 1), at)
+    spark = df.sparkSession
+    if not columns:
+        return spark.createDataFrame([], _DESCRIBE_SCHEMA)
+    aggs = []
+    for i, c in enumerate(columns):
+        x = F.col(f"`{c}`").cast("double")
+        aggs += [
+            F.count(x).alias(f"n{i}"), F.count_if(x.isNull()).alias(f"z{i}"),
+            F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
+            F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
+        ]
+    moments = df.agg(*aggs).first()
+    counts = {c: moments[f"n{i}"] for i, c in enumerate(columns)}
+    # Positions (0-based) each quartile needs: floor and ceil of q*(count-1).
+    ends = sorted({
+        (c, at)
         for c, n in counts.items() if n
-        for name, q in QUARTILES.items()
-        for at in sorted({math.floor(q * (n - 1)), math.ceil(q * (n - 1))})
-    ]
-    if not ends:
-        return _describe_rows(basic, None, columns)
-    hit = F.lit(False)
-    for c, _, _, at in ends:
-        hit = hit | ((F.col("column_name") == c) & (F.col("_from") <= at) & (F.lit(at) < F.col("_upto")))
-    ends_df = df.sparkSession.createDataFrame(ends, "column_name string, q string, pos double, _at long")
-    located = F.broadcast(ends_df).join(cum.filter(hit), "column_name").filter(
-        (F.col("_from") <= F.col("_at")) & (F.col("_at") < F.col("_upto"))
-    )
-    quart = located.groupBy("column_name", "q", "pos").agg(
-        F.min("value").alias("_lo"), F.max("value").alias("_hi")
-    ).select(
-        "column_name", "q",
-        (F.col("_lo") + (F.col("pos") - F.floor("pos")) * (F.col("_hi") - F.col("_lo"))).alias("v"),
-    )
-    wide = quart.groupBy("column_name").pivot("q", list(QUARTILES)).agg(F.first("v"))
-    return _describe_rows(basic, wide, columns)
-
-
-def _describe_rows(basic: DataFrame, wide: DataFrame | None, columns: list[str]) -> DataFrame:
-    if wide is None:
-        wide = basic.select("column_name", *[F.lit(None).cast("double").alias(q) for q in QUARTILES])
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return (
-        basic.join(wide, "column_name", "left")
-        .orderBy(order)
-        .select(
-            "column_name", F.col("count").cast("long"), F.col("null_count").cast("long"),
-            "mean", "std", "min", "q25", "median", "q75", "max",
+        for q in QUARTILES.values()
+        for at in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))
+    })
+    found: dict[tuple[str, int], float] = {}
+    if ends:
+        hist = cut_lineage(
+            _long_values(df, columns).filter(F.col("value").isNotNull())
+            .groupBy("column_name", "value")
+            .agg(F.count(F.lit(1)).alias("_n"))
         )
-    )
+        cum = running_total(hist, ["value"], "_n", by=["column_name"], name="_upto")
+        cum = cum.withColumn("_from", F.col("_upto") - F.col("_n"))
+        hit = F.lit(False)
+        for c, at in ends:
+            hit = hit | ((F.col("column_name") == c) & (F.col("_from") <= at) & (F.lit(at) < F.col("_upto")))
+        for row in cum.filter(hit).collect():
+            for c, at in ends:
+                if c == row.column_name and row._from <= at < row._upto:
+                    found[(c, at)] = row.value
+    rows = []
+    for i, c in enumerate(columns):
+        n = counts[c]
+        quart = []
+        for q in QUARTILES.values():
+            if not n:
+                quart.append(None)
+                continue
+            pos = q * (n - 1)
+            lo, hi = found[(c, math.floor(pos))], found[(c, math.ceil(pos))]
+            quart.append(lo + (pos - math.floor(pos)) * (hi - lo))
+        rows.append((
+            c, n, moments[f"z{i}"], moments[f"m{i}"], moments[f"s{i}"], moments[f"lo{i}"],
+            *quart, moments[f"hi{i}"],
+        ))
+    return spark.createDataFrame(rows, _DESCRIBE_SCHEMA)
+
+
+_DESCRIBE_SCHEMA = (
+    "column_name string, count bigint, null_count bigint, mean double, std double, min double, "
+    "q25 double, median double, q75 double, max double"
+)

@@ -35,4 +35,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder so a lost executor does not
     force recomputation from the raw tables, and later stages plan from a short lineage."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persisted first, so the checkpoint write reuses the computed partitions instead of
+    # evaluating the plan a second time; the cache is dropped once the files exist.
+    df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
