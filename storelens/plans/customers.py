@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storelens.operators import clustering as cl
 from storelens.operators import rfm as rf
 from storelens.operators.revenue import enrich_revenue
+from storelens.plans.revenue import ENRICHED_LINES_SQL
 from storelens.runtime import cut_lineage
 from storelens.sources.tables import read_order_lines
 
@@ -161,3 +162,121 @@ def customer_segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame
         "user_id", "Recency", "Frequency", "Monetary", "R_score", "F_score", "M_score",
         "RFM_Score", "RFM_Sum", "Segment", "Cluster_KMeans",
     )
+
+
+# The same customer results stated in SQL over the enriched lines.
+_RFM_SQL = f"""
+with e as ({ENRICHED_LINES_SQL}),
+d as (select * from e where user_id is not null and order_date is not null),
+s as (select max(order_date) + interval 24 hours as snapshot from d),
+m as (
+  select user_id, max(order_date) as last_order, count(distinct order_id) as Frequency,
+         sum(net_revenue) as Monetary
+  from d group by user_id
+)
+select user_id,
+       cast((epoch_us(s.snapshot) - epoch_us(last_order)) // 86400000000 as bigint) as Recency,
+       cast(Frequency as bigint) as Frequency, cast(Monetary as double) as Monetary
+from m, s
+"""
+
+SNAPSHOT_DATE_SQL = """
+select max(order_date) + interval 24 hours as snapshot, count(distinct line_id) as lines
+from order_lines where user_id is not null and order_date is not null
+"""
+
+RFM_METRICS_SQL = _RFM_SQL
+
+_SCORED_SQL = f"""
+with r as ({_RFM_SQL}),
+edges as (select quantile_cont(Recency, [0.2, 0.4, 0.6, 0.8]) as e from r),
+ranked as (
+  select r.*, row_number() over (order by Frequency, user_id) as rf,
+         row_number() over (order by Monetary, user_id) as rm, count(*) over () as n
+  from r
+),
+scored as (
+  select user_id, Recency, Frequency, Monetary,
+         cast(5 - (cast(Recency > e[1] as int) + cast(Recency > e[2] as int)
+                   + cast(Recency > e[3] as int) + cast(Recency > e[4] as int)) as int) as R_score,
+         cast(case when n = 1 then 1 else greatest(1, (5 * (rf - 1) + n - 2) // (n - 1)) end
+              as int) as F_score,
+         cast(case when n = 1 then 1 else greatest(1, (5 * (rm - 1) + n - 2) // (n - 1)) end
+              as int) as M_score
+  from ranked, edges
+)
+select *, cast(R_score as varchar) || cast(F_score as varchar) || cast(M_score as varchar)
+          as RFM_Score,
+       cast(R_score + F_score + M_score as int) as RFM_Sum
+from scored
+"""
+
+RECENCY_SCORE_SQL = f"select user_id, Recency, R_score from ({_SCORED_SQL})"
+
+FREQUENCY_MONETARY_SCORES_SQL = f"select user_id, F_score, M_score from ({_SCORED_SQL})"
+
+RFM_COMPOSITE_SQL = (
+    f"select user_id, R_score, F_score, M_score, RFM_Score, RFM_Sum from ({_SCORED_SQL})"
+)
+
+_COMPACT_SEGMENT_SQL = """
+case when R_score >= 4 and F_score >= 4 then 'Champions'
+     when R_score >= 4 and F_score = 3 then 'Loyal & Potential'
+     when R_score >= 4 then 'New & Promising'
+     when R_score = 3 and F_score >= 3 then 'Loyal & Potential'
+     when R_score = 3 then 'Others'
+     when F_score >= 3 then 'At Risk'
+     else 'Lost' end
+"""
+
+_DETAILED_SEGMENT_SQL = """
+case when R_score = 5 and F_score = 1 then 'New Customers'
+     when R_score >= 4 and F_score >= 4 then 'Champions'
+     when R_score = 4 and F_score = 1 then 'Promising'
+     when R_score >= 4 then 'Potential'
+     when R_score = 3 and F_score >= 4 then 'Loyal'
+     when R_score = 3 then 'Need Attention'
+     when F_score >= 3 then 'At Risk'
+     else 'Hibernating/Lost' end
+"""
+
+RFM_SEGMENTS_COMPACT_SQL = f"""
+select user_id, R_score, F_score, M_score, {_COMPACT_SEGMENT_SQL} as Segment from ({_SCORED_SQL})
+"""
+
+RFM_SEGMENTS_DETAILED_SQL = f"""
+select user_id, R_score, F_score, M_score, {_DETAILED_SEGMENT_SQL} as Segment
+from ({_SCORED_SQL})
+"""
+
+SEGMENT_PROFILE_SQL = f"""
+with s as (select *, {_COMPACT_SEGMENT_SQL} as Segment from ({_SCORED_SQL})),
+p as (
+  select Segment, avg(Recency) as Avg_Recency, avg(Frequency) as Avg_Frequency,
+         avg(Monetary) as Avg_Monetary, count(*) as Customer_Count
+  from s group by Segment
+)
+select Segment, cast(row_number() over (order by Customer_Count desc, Segment) as int) as rank,
+       Avg_Recency, Avg_Frequency, Avg_Monetary, Customer_Count
+from p
+"""
+
+RFM_LOG_FEATURES_SQL = f"""
+select user_id, cast(Recency as double) as Recency, ln(1 + Frequency) as Frequency_log,
+       ln(1 + Monetary) as Monetary_log
+from ({_RFM_SQL}) where Monetary > -1
+"""
+
+STANDARDIZE_FEATURES_SQL = f"""
+with f as ({RFM_LOG_FEATURES_SQL}),
+s as (
+  select avg(Recency) as mr, stddev_pop(Recency) as sr, avg(Frequency_log) as mf,
+         stddev_pop(Frequency_log) as sf, avg(Monetary_log) as mm, stddev_pop(Monetary_log) as sm
+  from f
+)
+select user_id,
+       case when sr > 0 then (Recency - mr) / sr else 0.0 end as Recency_z,
+       case when sf > 0 then (Frequency_log - mf) / sf else 0.0 end as Frequency_z,
+       case when sm > 0 then (Monetary_log - mm) / sm else 0.0 end as Monetary_z
+from f, s
+"""

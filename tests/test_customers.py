@@ -14,6 +14,32 @@ from storelens.operators import rfm as rf
 from storelens.operators.kmeans import kmeans_runs
 from storelens.operators.revenue import enrich_revenue
 from storelens.operators.sampling import sample_exact, shuffle_rows, stratified_sample, stratum_quotas
+from storelens.plans import customers as q
+from tests.compare import assert_same, duckdb_frame
+
+SQL_CASES = [
+    (q.snapshot_date, q.SNAPSHOT_DATE_SQL, None),
+    (q.rfm_metrics, q.RFM_METRICS_SQL, ["user_id"]),
+    (q.recency_score, q.RECENCY_SCORE_SQL, ["user_id"]),
+    (q.frequency_monetary_scores, q.FREQUENCY_MONETARY_SCORES_SQL, ["user_id"]),
+    (q.rfm_composite, q.RFM_COMPOSITE_SQL, ["user_id"]),
+    (q.rfm_segments_compact, q.RFM_SEGMENTS_COMPACT_SQL, ["user_id"]),
+    (q.rfm_segments_detailed, q.RFM_SEGMENTS_DETAILED_SQL, ["user_id"]),
+    (q.segment_profile, q.SEGMENT_PROFILE_SQL, ["Segment"]),
+    (q.rfm_log_features, q.RFM_LOG_FEATURES_SQL, ["user_id"]),
+    (q.standardize_features, q.STANDARDIZE_FEATURES_SQL, ["user_id"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,key", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_sql(spark, sf001, query, sql, key):
+    assert_same(query(spark, sf001), duckdb_frame(sf001, sql), key)
+
+
+@pytest.mark.parametrize("query,sql,key", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_sql_on_odd_rows(spark, data_root, query, sql, key):
+    odd = f"{data_root}/odd"
+    assert_same(query(spark, odd), duckdb_frame(odd, sql), key)
 
 
 def _rfm(spark, rows):
