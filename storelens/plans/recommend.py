@@ -68,3 +68,43 @@ def recommend_similar_for_carts(spark: SparkSession, tables_dir: str, k: int = 1
     return rc.recommend_similar_for_carts(
         read_carts(spark, tables_dir), item_similarity(spark, tables_dir), k
     )
+
+
+# The same results in SQL, by brute force: the dense centred matrix and its column products.
+USER_ITEM_INTERACTIONS_SQL = """
+select distinct user_id, category4 as item, 1 as purchased
+from order_lines where user_id is not null and category4 is not null
+"""
+
+CENTER_USER_ITEMS_SQL = f"""
+with x as ({USER_ITEM_INTERACTIONS_SQL}),
+items as (select distinct item from x),
+users as (select user_id, count(*) as k from x group by user_id),
+n as (select count(*) as n_items from items)
+select u.user_id, t.item,
+       (case when x.user_id is null then 0 else 1 end) - u.k / n.n_items as value
+from users u cross join items t cross join n
+left join x on x.user_id = u.user_id and x.item = t.item
+"""
+
+ITEM_SIMILARITY_SQL = f"""
+with c as ({CENTER_USER_ITEMS_SQL}),
+dots as (
+  select a.item, b.item as other_item, sum(a.value * b.value) as dot
+  from c a join c b on a.user_id = b.user_id group by all
+),
+norms as (select item, sqrt(dot) as norm from dots where item = other_item)
+select d.item, d.other_item,
+       case when na.norm > 0 and nb.norm > 0 then d.dot / (na.norm * nb.norm) else 0.0 end
+         as similarity
+from dots d join norms na on na.item = d.item join norms nb on nb.item = d.other_item
+"""
+
+# Ties are taken at nine decimals, below which the two computations may round apart.
+SIMILAR_ITEMS_SQL = f"""
+select item, cast(rank as int) as rank, other_item, similarity from (
+  select *, row_number() over (partition by item
+                               order by round(similarity, 9) desc, other_item) as rank
+  from ({ITEM_SIMILARITY_SQL}) where item <> other_item
+) where rank <= 10
+"""

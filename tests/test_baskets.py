@@ -12,6 +12,8 @@ from storelens.operators import baskets as bk
 from storelens.operators import mining as mn
 from storelens.operators import recommend as rc
 from storelens.operators import similarity as sm
+from storelens.plans import recommend as rq
+from tests.compare import assert_same, duckdb_frame
 
 
 def _baskets(spark, rows):
@@ -104,3 +106,43 @@ def test_adjusted_cosine_matches_dense(spark):
     assert all(abs(r["sum(value)"]) < 1e-12 for r in centred)
     top = sm.similar_items(sm.item_similarity(inter), k=1).collect()
     assert {(r.item, r.other_item) for r in top} == {("A", "B"), ("B", "A"), ("C", "B")}
+
+
+SIMILARITY_CASES = [
+    (rq.user_item_interactions, rq.USER_ITEM_INTERACTIONS_SQL, ["user_id", "item"]),
+    (rq.center_user_items, rq.CENTER_USER_ITEMS_SQL, ["user_id", "item"]),
+    (rq.item_similarity, rq.ITEM_SIMILARITY_SQL, ["item", "other_item"]),
+    (rq.similar_items, rq.SIMILAR_ITEMS_SQL, ["item", "rank"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,key", SIMILARITY_CASES, ids=[c[0].__name__ for c in SIMILARITY_CASES])
+def test_similarity_matches_brute_force_sql(spark, sf001, query, sql, key):
+    assert_same(query(spark, sf001), duckdb_frame(sf001, sql), key)
+
+
+def test_similarity_matches_brute_force_sql_on_odd_rows(spark, data_root):
+    odd = f"{data_root}/odd"
+    assert_same(rq.item_similarity(spark, odd), duckdb_frame(odd, rq.ITEM_SIMILARITY_SQL),
+                ["item", "other_item"])
+
+
+def test_co_purchase_counts_span_tiles_and_chunks(spark, monkeypatch):
+    # Tiny tiles and chunks so one task crosses several of each.
+    monkeypatch.setattr(sm, "TILE", 2)
+    monkeypatch.setattr(sm, "CHUNK", 3)
+    rows = [(u, x) for u in range(1, 12) for x in "ABCDE" if (u * ord(x)) % 3 != 0]
+    inter = spark.createDataFrame(rows, "user_id long, item string").withColumn("purchased", F.lit(1))
+    index, n_items = sm.item_index(inter)
+    names = {r.idx: r.item for r in index.collect()}
+    got = {(names[r.i], names[r.j]): r.c_ij
+           for r in sm.co_purchase_counts(inter, index, n_items).collect()}
+    bought = {}
+    for u, x in rows:
+        bought.setdefault(u, set()).add(x)
+    want = {}
+    for items in bought.values():
+        for a in items:
+            for b in items:
+                want[(a, b)] = want.get((a, b), 0) + 1
+    assert got == want
