@@ -165,3 +165,33 @@ def rules_by_region(
     for p in parts:
         out = out.unionByName(p)
     return out
+
+
+# The basket preparation steps stated in SQL.
+BUILD_BASKETS_SQL = """
+with lines as (select distinct on (line_id) * from order_lines order by line_id)
+select order_id, list(category4 order by category4) as items, cast(count(*) as int) as n_lines
+from lines where category4 is not null group by order_id
+"""
+
+MULTI_ITEM_BASKETS_SQL = f"select * from ({BUILD_BASKETS_SQL}) where n_lines > 1"
+
+ITEM_FREQUENCIES_SQL = f"""
+select item, count(*) as occurrences, count(distinct order_id) as n_baskets
+from (select order_id, unnest(items) as item from ({MULTI_ITEM_BASKETS_SQL}))
+group by item
+"""
+
+TOP_ITEMS_SQL = f"""
+select item, cast(rank as int) as rank, occurrences from (
+  select *, row_number() over (order by occurrences desc, item) as rank
+  from ({ITEM_FREQUENCIES_SQL})
+) where rank <= 500
+"""
+
+PRUNE_BASKETS_SQL = f"""
+with entries as (select order_id, unnest(items) as item from ({MULTI_ITEM_BASKETS_SQL}))
+select order_id, list(item order by item) as items, cast(count(*) as int) as n_lines
+from entries where item in (select item from ({TOP_ITEMS_SQL}))
+group by order_id having count(*) > 1
+"""

@@ -12,6 +12,7 @@ from storelens.operators import baskets as bk
 from storelens.operators import mining as mn
 from storelens.operators import recommend as rc
 from storelens.operators import similarity as sm
+from storelens.plans import baskets as bq
 from storelens.plans import recommend as rq
 from tests.compare import assert_same, duckdb_frame
 
@@ -146,3 +147,19 @@ def test_co_purchase_counts_span_tiles_and_chunks(spark, monkeypatch):
             for b in items:
                 want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+PREPARATION_CASES = [
+    (bq.build_baskets, bq.BUILD_BASKETS_SQL, ["order_id"]),
+    (bq.multi_item_baskets, bq.MULTI_ITEM_BASKETS_SQL, ["order_id"]),
+    (bq.item_frequencies, bq.ITEM_FREQUENCIES_SQL, ["item"]),
+    (bq.top_items, bq.TOP_ITEMS_SQL, ["item"]),
+    (bq.prune_baskets, bq.PRUNE_BASKETS_SQL, ["order_id"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,key", PREPARATION_CASES, ids=[c[0].__name__ for c in PREPARATION_CASES])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_basket_preparation_matches_sql(spark, data_root, tables, query, sql, key):
+    folder = f"{data_root}/{tables}"
+    assert_same(query(spark, folder), duckdb_frame(folder, sql), key)
