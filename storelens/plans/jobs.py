@@ -108,3 +108,9 @@ def run_all_stages(
 
     counts = [(name, saved_table(spark, f"{out}/{name}").count()) for name in TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+STRATUM_COUNTS_SQL = """
+with lines as (select distinct on (line_id) * from order_lines order by line_id)
+select order_year, count(*) as n_lines from lines group by order_year
+"""

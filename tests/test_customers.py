@@ -178,3 +178,12 @@ def test_samples_exact_and_layout_free(spark):
     assert pos == list(range(1, 1001))
     assert sample_exact(df, "line_id", 5000).count() == 1000
     assert strat.select(F.count_distinct("line_id")).first()[0] == 100
+
+
+def test_stratum_counts_match_sql(spark, data_root):
+    from storelens.plans import jobs
+
+    for tables in ("sf0.01", "odd"):
+        folder = f"{data_root}/{tables}"
+        assert_same(jobs.stratum_counts(spark, folder),
+                    duckdb_frame(folder, jobs.STRATUM_COUNTS_SQL), ["order_year"])
