@@ -56,7 +56,7 @@ def _log(spark: SparkSession, root: str, schema: str) -> DataFrame:
     folders = child_tables(spark, root)
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def _current_lines(log: DataFrame) -> DataFrame:
@@ -76,6 +76,7 @@ _ORDERS = (
     "order_id bigint, line_id bigint, user_id bigint, order_date timestamp_ntz, net double, "
     "batch_id bigint"
 )
+_DAY_ORDERS = _ORDERS + ", order_day date"
 
 
 def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str):
@@ -90,19 +91,29 @@ def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], c
 
 
 def run_daily_revenue(lines: DataFrame, out_dir: str) -> None:
-    """Keep net revenue per order day current under ``out_dir`` until the input is drained."""
+    """Keep net revenue per order day current under ``out_dir`` until the input is drained.
+
+    The order log is partitioned by order day, and a batch reads back only the days its
+    changed orders touch: the newest version of an order holds all its lines, so it is
+    present in every day partition where the order has a line.
+    """
     orders_root, days_root = f"{out_dir}/orders", f"{out_dir}/days"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed, _ = save_table(line_net(batch, batch_id), _batch_folder(orders_root, batch_id), resume=True)
-        current = _current_lines(_log(spark, orders_root, _ORDERS)).filter(
-            F.col("order_date").isNotNull()
-        ).withColumn("order_day", F.to_date("order_date"))
-        days = changed.filter(F.col("order_date").isNotNull()).select(
-            F.to_date("order_date").alias("order_day")
-        ).distinct()
-        totals = current.join(days, "order_day").groupBy("order_day").agg(
+        net = line_net(batch, batch_id).withColumn("order_day", F.to_date("order_date"))
+        changed, _ = save_table(
+            net, _batch_folder(orders_root, batch_id), partition_by=["order_day"], resume=True
+        )
+        # The days one batch touches: at most the calendar days of the history.
+        days = sorted(
+            r.order_day for r in changed.filter(F.col("order_day").isNotNull())
+            .select("order_day").distinct().collect()
+        )
+        if not days:
+            return
+        log = _log(spark, orders_root, _DAY_ORDERS).filter(F.col("order_day").isin(days))
+        totals = _current_lines(log).groupBy("order_day").agg(
             F.sum("net").alias("daily_revenue")
         ).withColumn("batch_id", F.lit(batch_id).cast("long"))
         save_table(totals, _batch_folder(days_root, batch_id), resume=True)
