@@ -76,7 +76,7 @@ _ORDERS = (
     "order_id bigint, line_id bigint, user_id bigint, order_date timestamp_ntz, net double, "
     "batch_id bigint"
 )
-_DAY_ORDERS = _ORDERS + ", order_day date"
+_MONTH_ORDERS = _ORDERS + ", order_month_start date"
 
 
 def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str):
@@ -93,26 +93,36 @@ def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], c
 def run_daily_revenue(lines: DataFrame, out_dir: str) -> None:
     """Keep net revenue per order day current under ``out_dir`` until the input is drained.
 
-    The order log is partitioned by order day, and a batch reads back only the days its
-    changed orders touch: the newest version of an order holds all its lines, so it is
-    present in every day partition where the order has a line.
+    The order log is partitioned by order month, and a batch reads back only the months
+    its changed orders touch, then only their days: the newest version of an order holds
+    all its lines, so it is present wherever the order has a line. Months rather than days
+    keep the files per batch few.
     """
     orders_root, days_root = f"{out_dir}/orders", f"{out_dir}/days"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        net = line_net(batch, batch_id).withColumn("order_day", F.to_date("order_date"))
+        net = line_net(batch, batch_id).withColumn(
+            "order_month_start", F.trunc("order_date", "month")
+        )
         changed, _ = save_table(
-            net, _batch_folder(orders_root, batch_id), partition_by=["order_day"], resume=True
+            net, _batch_folder(orders_root, batch_id), partition_by=["order_month_start"],
+            resume=True,
         )
         # The days one batch touches: at most the calendar days of the history.
         days = sorted(
-            r.order_day for r in changed.filter(F.col("order_day").isNotNull())
-            .select("order_day").distinct().collect()
+            r.order_day for r in changed.filter(F.col("order_date").isNotNull())
+            .select(F.to_date("order_date").alias("order_day")).distinct().collect()
         )
         if not days:
             return
-        log = _log(spark, orders_root, _DAY_ORDERS).filter(F.col("order_day").isin(days))
+        months = sorted({d.replace(day=1) for d in days})
+        log = (
+            _log(spark, orders_root, _MONTH_ORDERS)
+            .filter(F.col("order_month_start").isin(months))
+            .withColumn("order_day", F.to_date("order_date"))
+            .filter(F.col("order_day").isin(days))
+        )
         totals = _current_lines(log).groupBy("order_day").agg(
             F.sum("net").alias("daily_revenue")
         ).withColumn("batch_id", F.lit(batch_id).cast("long"))
