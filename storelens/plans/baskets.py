@@ -195,3 +195,106 @@ select order_id, list(item order by item) as items, cast(count(*) as int) as n_l
 from entries where item in (select item from ({TOP_ITEMS_SQL}))
 group by order_id having count(*) > 1
 """
+
+
+def _itemsets_sql(baskets_sql: str, min_support: float = 0.02) -> str:
+    """Frequent item sets of the baskets of ``baskets_sql`` (order_id, items), level by
+    level: a set of size k+1 extends a frequent set of size k by a larger item, and each
+    level carries the baskets holding the set, so counts need no subset enumeration."""
+    return f"""
+with recursive
+b as (select distinct order_id, unnest(items) as item from ({baskets_sql})),
+n as (select count(distinct order_id) as n_baskets from b),
+sets(items, last_item, order_id) as (
+  select [item], item, order_id from (
+    select item, order_id, count(*) over (partition by item) as f from b
+  ) where f >= (select {min_support} * n_baskets from n)
+  union all
+  select items, last_item, order_id from (
+    select list_append(s.items, b.item) as items, b.item as last_item, s.order_id,
+           count(*) over (partition by list_append(s.items, b.item)) as f
+    from sets s join b on b.order_id = s.order_id and b.item > s.last_item
+  ) where f >= (select {min_support} * n_baskets from n)
+)
+select items, cast(len(items) as int) as size, count(*) as freq, any_value(n.n_baskets) as n_baskets,
+       count(*) / any_value(n.n_baskets) as support
+from sets, n group by items
+"""
+
+
+def _rules_sql(itemsets_sql: str, min_lift: float = 1.0) -> str:
+    """Every rule A -> S minus A over the frequent sets, with lift at least ``min_lift``."""
+    return f"""
+with f as ({itemsets_sql}),
+splits as (
+  select items, freq, n_baskets, unnest(range(1, (1 << size) - 1)) as mask from f where size >= 2
+),
+r as (
+  select list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) as antecedents,
+         list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 0) as consequents,
+         cast(freq as double) as n_s, cast(n_baskets as double) as n
+  from splits
+),
+m as (
+  select r.*, cast(fa.freq as double) as n_a, cast(fc.freq as double) as n_c
+  from r join f fa on fa.items = r.antecedents join f fc on fc.items = r.consequents
+),
+x as (
+  select antecedents, consequents, n_a / n as a, n_c / n as c, n_s / n as s,
+         n_s / n_a as confidence, (n_s * n) / (n_a * n_c) as lift
+  from m
+)
+select antecedents, consequents, a as antecedent_support, c as consequent_support,
+       s as support, confidence, lift, s - a * c as leverage,
+       case when confidence < 1 then (1 - c) / (1 - confidence) end as conviction,
+       case when greatest(s * (1 - a), a * (c - s)) <> 0
+            then (s - a * c) / greatest(s * (1 - a), a * (c - s)) else 0.0 end as zhang,
+       s / (a + c - s) as jaccard
+from x where lift >= {min_lift}
+"""
+
+
+FREQUENT_ITEMSETS_SQL = _itemsets_sql(MULTI_ITEM_BASKETS_SQL)
+
+ASSOCIATION_RULES_SQL = _rules_sql(FREQUENT_ITEMSETS_SQL)
+
+ITEM_POPULARITY_SQL = f"select items[1] as item, support from ({FREQUENT_ITEMSETS_SQL}) where size = 1"
+
+TOP_ITEMSETS_SQL = f"""
+select cast(rank as int) as rank, label, support_pct, freq from (
+  select array_to_string(items, ' + ') as label, 100.0 * support as support_pct, freq,
+         row_number() over (order by support desc, array_to_string(items, ' + ')) as rank
+  from ({FREQUENT_ITEMSETS_SQL})
+) where rank <= 10
+"""
+
+TOP_RULES_BY_LIFT_SQL = f"""
+select cast(rank as int) as rank, antecedents, consequents, support, confidence, lift from (
+  select *, row_number() over (order by lift desc, array_to_string(antecedents, ' + '),
+                                        array_to_string(consequents, ' + ')) as rank
+  from ({ASSOCIATION_RULES_SQL})
+) where rank <= 10
+"""
+
+TOP_RULES_BY_CONFIDENCE_SQL = f"""
+select cast(rank as int) as rank, antecedents, consequents, support, confidence, lift from (
+  select *, row_number() over (order by confidence desc, lift desc,
+                                        array_to_string(antecedents, ' + '),
+                                        array_to_string(consequents, ' + ')) as rank
+  from ({ASSOCIATION_RULES_SQL})
+) where rank <= 10
+"""
+
+BASKET_RULES_JOB_SQL = f"""
+select antecedents, consequents, antecedent_support, consequent_support, support, confidence, lift
+from ({_rules_sql(_itemsets_sql(PRUNE_BASKETS_SQL))})
+"""
+
+BASKET_FUNNEL_SQL = f"""
+select 1 as step_no, 'baskets' as step, (select count(*) from ({BUILD_BASKETS_SQL})) as count
+union all select 2, 'multi_line_baskets', (select count(*) from ({MULTI_ITEM_BASKETS_SQL}))
+union all select 3, 'top_items', (select count(*) from ({TOP_ITEMS_SQL}))
+union all select 4, 'pruned_baskets', (select count(*) from ({PRUNE_BASKETS_SQL}))
+union all select 5, 'itemsets', (select count(*) from ({_itemsets_sql(PRUNE_BASKETS_SQL)}))
+union all select 6, 'rules', (select count(*) from ({_rules_sql(_itemsets_sql(PRUNE_BASKETS_SQL))}))
+"""

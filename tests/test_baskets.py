@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from storelens.operators import mining as mn
 from storelens.operators import recommend as rc
 from storelens.operators import similarity as sm
 from storelens.plans import baskets as bq
+from storelens.sources.tables import ORDER_LINE_COLUMNS
 from storelens.plans import recommend as rq
 from tests.compare import assert_same, duckdb_frame
 
@@ -163,3 +165,47 @@ PREPARATION_CASES = [
 def test_basket_preparation_matches_sql(spark, data_root, tables, query, sql, key):
     folder = f"{data_root}/{tables}"
     assert_same(query(spark, folder), duckdb_frame(folder, sql), key)
+
+
+MINING_CASES = [
+    (bq.frequent_itemsets, bq.FREQUENT_ITEMSETS_SQL, ["items"]),
+    (bq.association_rules, bq.ASSOCIATION_RULES_SQL, ["antecedents", "consequents"]),
+    (bq.item_popularity, bq.ITEM_POPULARITY_SQL, ["item"]),
+    (bq.top_itemsets, bq.TOP_ITEMSETS_SQL, ["rank"]),
+    (bq.top_rules_by_lift, bq.TOP_RULES_BY_LIFT_SQL, ["rank"]),
+    (bq.top_rules_by_confidence, bq.TOP_RULES_BY_CONFIDENCE_SQL, ["rank"]),
+    (bq.basket_rules_job, bq.BASKET_RULES_JOB_SQL, ["antecedents", "consequents"]),
+    (bq.basket_funnel, bq.BASKET_FUNNEL_SQL, ["step_no"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,key", MINING_CASES, ids=[c[0].__name__ for c in MINING_CASES])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_mining_matches_level_wise_sql(spark, data_root, tables, query, sql, key):
+    folder = f"{data_root}/{tables}"
+    assert_same(query(spark, folder), duckdb_frame(folder, sql), key)
+
+
+def test_level_wise_sql_finds_larger_sets(spark, tmp_path):
+    # Built baskets where a set of three items is frequent, so the SQL's recursion and the
+    # FP-Growth path both have to reach the third level.
+    rows, line = [], 0
+    baskets = [["A", "B", "C"]] * 4 + [["A", "B"], ["C", "D"], ["A", "D"], ["B", "C", "D"]]
+    for order, items in enumerate(baskets, start=1):
+        for item in items:
+            line += 1
+            rows.append((line, order, item))
+    df = spark.createDataFrame(rows, "line_id long, order_id long, category4 string").select(
+        *[F.col(c) if c in ("line_id", "order_id", "category4") else F.lit(None).cast(t).alias(c)
+          for c, t in ORDER_LINE_COLUMNS.items()]
+    )
+    df.write.parquet(str(tmp_path / "order_lines.parquet"))
+    folder = str(tmp_path)
+    sets = bq.frequent_itemsets(spark, folder, min_support=0.3)
+    assert sets.filter("size = 3").count() == 1
+    con = duckdb.connect()
+    con.execute(f"create view order_lines as select * from read_parquet('{folder}/order_lines.parquet')")
+    sql = bq._itemsets_sql(bq.MULTI_ITEM_BASKETS_SQL, 0.3)
+    assert_same(sets, con.execute(sql).df(), ["items"])
+    assert_same(mn.association_rules(sets), con.execute(bq._rules_sql(sql)).df(),
+                ["antecedents", "consequents"])
