@@ -280,3 +280,13 @@ select user_id,
        case when sm > 0 then (Monetary_log - mm) / sm else 0.0 end as Monetary_z
 from f, s
 """
+
+SEGMENT_MONTHLY_REVENUE_SQL = f"""
+with e as ({ENRICHED_LINES_SQL}),
+d as (select * from e where user_id is not null and order_date is not null),
+seg as (select user_id, {_COMPACT_SEGMENT_SQL} as Segment from ({_SCORED_SQL}))
+select Segment, cast(date_trunc('month', order_date) as date) as month,
+       sum(net_revenue) as net_revenue, count(distinct user_id) as active_customers,
+       count(distinct order_id) as orders
+from d join seg using (user_id) group by all
+"""

@@ -108,3 +108,70 @@ select item, cast(rank as int) as rank, other_item, similarity from (
   from ({ITEM_SIMILARITY_SQL}) where item <> other_item
 ) where rank <= 10
 """
+
+_CART_ENTRIES_SQL = """
+select distinct cart_id, item from (select cart_id, unnest(items) as item from carts)
+where item is not null
+"""
+
+RECOMMEND_FOR_CARTS_SQL = f"""
+with rules as ({bq.ASSOCIATION_RULES_SQL}),
+pop as ({bq.ITEM_POPULARITY_SQL}),
+entries as ({_CART_ENTRIES_SQL}),
+fired as (
+  select e.cart_id, unnest(r.consequents) as item,
+         0.5 * r.lift + 0.4 * r.confidence + 0.1 * r.support as score
+  from entries e join rules r on list_contains(r.antecedents, e.item)
+),
+ruled as (
+  select f.cart_id, f.item, max(f.score) as score, 'rule' as source
+  from fired f anti join entries e on e.cart_id = f.cart_id and e.item = f.item
+  group by f.cart_id, f.item
+),
+fallback as (
+  select c.cart_id, p.item, 0.05 * p.support as score, 'popularity' as source
+  from carts c cross join pop p
+  where not exists (select 1 from entries e where e.cart_id = c.cart_id and e.item = p.item)
+    and not exists (select 1 from ruled r where r.cart_id = c.cart_id and r.item = p.item)
+)
+select cart_id, cast(rank as int) as rank, item, score, source from (
+  select *, row_number() over (partition by cart_id order by score desc, item) as rank
+  from (select * from ruled union all select * from fallback)
+) where rank <= 8
+"""
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""
+with recs as ({RECOMMEND_FOR_CARTS_SQL}),
+ordered as (
+  select *, row_number() over (order by confidence desc, lift desc,
+                                        array_to_string(antecedents, ' + '),
+                                        array_to_string(consequents, ' + ')) as o
+  from ({bq.ASSOCIATION_RULES_SQL})
+),
+per_item as (
+  select item, antecedents, lift, confidence, support from (
+    select *, row_number() over (partition by item order by o) as first_rule from (
+      select unnest(list_distinct(consequents)) as item, antecedents, lift, confidence, support, o
+      from ordered
+    )
+  ) where first_rule = 1
+)
+select r.cart_id, r.rank, r.item, p.antecedents, p.lift, p.confidence, p.support
+from recs r left join per_item p on p.item = r.item
+"""
+
+RECOMMEND_SIMILAR_FOR_CARTS_SQL = f"""
+with sim as ({ITEM_SIMILARITY_SQL}),
+entries as ({_CART_ENTRIES_SQL}),
+cands as (
+  select e.cart_id, s.other_item as item, max(s.similarity) as score
+  from entries e join sim s on s.item = e.item group by all
+),
+outside as (
+  select c.* from cands c anti join entries e on e.cart_id = c.cart_id and e.item = c.item
+)
+select cart_id, cast(rank as int) as rank, item, score from (
+  select *, row_number() over (partition by cart_id order by round(score, 9) desc, item) as rank
+  from outside
+) where rank <= 10
+"""

@@ -209,3 +209,17 @@ def test_level_wise_sql_finds_larger_sets(spark, tmp_path):
     assert_same(sets, con.execute(sql).df(), ["items"])
     assert_same(mn.association_rules(sets), con.execute(bq._rules_sql(sql)).df(),
                 ["antecedents", "consequents"])
+
+
+CART_CASES = [
+    (rq.recommend_for_carts, rq.RECOMMEND_FOR_CARTS_SQL),
+    (rq.explain_recommendations, rq.EXPLAIN_RECOMMENDATIONS_SQL),
+    (rq.recommend_similar_for_carts, rq.RECOMMEND_SIMILAR_FOR_CARTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CART_CASES, ids=[c[0].__name__ for c in CART_CASES])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_cart_recommendations_match_sql(spark, data_root, tables, query, sql):
+    folder = f"{data_root}/{tables}"
+    assert_same(query(spark, folder), duckdb_frame(folder, sql), ["cart_id", "rank"])

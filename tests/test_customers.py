@@ -28,6 +28,7 @@ SQL_CASES = [
     (q.segment_profile, q.SEGMENT_PROFILE_SQL, ["Segment"]),
     (q.rfm_log_features, q.RFM_LOG_FEATURES_SQL, ["user_id"]),
     (q.standardize_features, q.STANDARDIZE_FEATURES_SQL, ["user_id"]),
+    (q.segment_monthly_revenue, q.SEGMENT_MONTHLY_REVENUE_SQL, ["Segment", "month"]),
 ]
 
 
