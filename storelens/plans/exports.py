@@ -103,3 +103,32 @@ NORMALIZE_EXPORT_DATES_SQL = _CHECKED_SQL + """
 select row_number() over (order by d, export_row) as rank, export_row, cast(d as timestamp) as order_date
 from r where d is not null
 """
+
+# Columns an export replaces, and the categories it replaces only when it has them.
+_TAKEN_COLUMNS = [
+    "order_id", "user_id", "order_date", "order_year", "order_month", "amount", "unit_price",
+    "total_basket", "category4", "branch_region",
+]
+_MERGED_COLUMNS = [
+    "order_id", "user_id", "order_date", "order_year", "order_month", "amount", "unit_price",
+    "total_basket", "category1", "category2", "category3", "category4", "branch_region",
+]
+_MERGED_SQL = ",\n       ".join(
+    f"case when w.line_id is not null then w.{c} else l.{c} end as {c}" if c in _TAKEN_COLUMNS
+    else f"case when w.line_id is not null then coalesce(w.{c}, l.{c}) else l.{c} end as {c}"
+    for c in _MERGED_COLUMNS
+)
+
+UPSERT_EXPORT_LINES_SQL = f"""
+with lines as (select distinct on (line_id) * from order_lines order by line_id),
+v as ({INGEST_LINE_EXPORTS_SQL}),
+w as (
+  select * from v
+  qualify row_number() over (partition by line_id order by exported_at desc, export_row desc) = 1
+)
+select coalesce(w.line_id, l.line_id) as line_id,
+       {_MERGED_SQL},
+       case when w.line_id is not null then w.exported_at else l.ingested_at end as ingested_at,
+       case when w.line_id is not null then 'export' else 'lines' end as source
+from lines l full outer join w on w.line_id = l.line_id
+"""

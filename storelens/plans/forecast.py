@@ -135,3 +135,44 @@ select month_future, t_future, 'forecast', null, predicted_revenue from ({FORECA
 REVENUE_FORECAST_JOB_SQL = (
     f"select month, t, kind, actual, value as pred from ({FORECAST_TIMELINE_SQL})"
 )
+
+
+def _trend_forecast_sql(key: str) -> str:
+    """Per value of ``key`` (null its own series): the six forecast months with that
+    series' test RMSE and R^2."""
+    return f"""
+with e as ({ENRICHED_LINES_SQL}),
+m as (select {key} as k, cast(date_trunc('month', order_date) as date) as month,
+             sum(net_revenue) as net_revenue
+      from e where order_date is not null group by all),
+s as (select *, cast(row_number() over (partition by k order by month) - 1 as bigint) as t,
+             count(*) over (partition by k) as n from m),
+h as (select *, case when t >= n - (case when n > 12 then 6 else greatest(1, n // 5) end)
+                     then 'test' else 'train' end as split from s),
+f0 as (select k, regr_slope(net_revenue, t) as slope, regr_intercept(net_revenue, t) as intercept,
+              avg(net_revenue) as mean, count(*) as n_train
+       from h where split = 'train' group by k),
+f as (select k, case when n_train = 1 then mean else intercept end as intercept,
+             case when n_train = 1 then 0.0 else slope end as slope from f0),
+p as (select h.k, h.split, h.net_revenue as actual,
+             pow(h.net_revenue - (f.intercept + f.slope * h.t), 2) as sq
+      from h join f on h.k is not distinct from f.k),
+tm as (select k, sqrt(avg(sq)) as test_rmse, sum(sq) as ss_res,
+              var_pop(actual) * count(*) as ss_tot
+       from p where split = 'test' group by k),
+l as (select k, max(month) as last_month, max(t) as last_t from s group by k)
+select l.k as {key}, cast(l.last_month + to_months(r.h) as date) as month_future,
+       cast(l.last_t + r.h as bigint) as t_future,
+       f.intercept + f.slope * (l.last_t + r.h) as predicted_revenue,
+       tm.test_rmse,
+       case when tm.ss_tot > 0 then 1 - tm.ss_res / tm.ss_tot
+            when tm.ss_tot is not null then 0.0 end as test_r2
+from l join f on l.k is not distinct from f.k
+left join tm on l.k is not distinct from tm.k
+cross join range(1, 7) r(h)
+"""
+
+
+REGIONAL_TREND_FORECAST_SQL = _trend_forecast_sql("branch_region")
+
+CATEGORY_TREND_FORECAST_SQL = _trend_forecast_sql("category1")

@@ -64,3 +64,17 @@ def test_one_train_month_and_no_model(spark):
     assert fc.forecast_revenue(_indexed(spark, [7]), fc.fit_trend(one)).count() == 0
     with pytest.raises(ValueError):
         fc.forecast_revenue(_indexed(spark, [7]), fc.fit_trend(one), horizon=0)
+
+
+@pytest.mark.parametrize(
+    "query,sql,key",
+    [
+        (q.regional_trend_forecast, q.REGIONAL_TREND_FORECAST_SQL, ["branch_region", "month_future"]),
+        (q.category_trend_forecast, q.CATEGORY_TREND_FORECAST_SQL, ["category1", "month_future"]),
+    ],
+    ids=["regional", "category"],
+)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_keyed_forecasts_match_sql(spark, data_root, tables, query, sql, key):
+    folder = f"{data_root}/{tables}"
+    assert_same(query(spark, folder), duckdb_frame(folder, sql), key)
