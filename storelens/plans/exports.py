@@ -41,7 +41,7 @@ def upsert_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Validation rules in SQL (DuckDB regular expressions), shared by the statements below.
-_CHECKED_SQL = r"""
+CHECKED_EXPORTS_SQL = r"""
 with t as (
   select *,
     regexp_replace(line_ref, '^\s+|\s+$', '', 'g') as t_line_ref,
@@ -79,13 +79,13 @@ with t as (
 )
 """
 
-QUARANTINE_LINE_EXPORTS_SQL = _CHECKED_SQL + """
+QUARANTINE_LINE_EXPORTS_SQL = CHECKED_EXPORTS_SQL + """
 select export_row, batch_no, reason, line_ref, order_ref, customer_ref, Order_Date, qty,
        unit_price, basket_total, item
 from r where reason is not null
 """
 
-INGEST_LINE_EXPORTS_SQL = _CHECKED_SQL + r"""
+INGEST_LINE_EXPORTS_SQL = CHECKED_EXPORTS_SQL + r"""
 , s as (select *, list_transform(string_split(t_path, '>'), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) as parts from r where reason is null)
 select export_row, batch_no, exported_at, cast(t_line_ref as bigint) as line_id,
        cast(t_order_ref as bigint) as order_id, cast(t_customer_ref as bigint) as user_id,
@@ -99,7 +99,7 @@ select export_row, batch_no, exported_at, cast(t_line_ref as bigint) as line_id,
 from s
 """
 
-NORMALIZE_EXPORT_DATES_SQL = _CHECKED_SQL + """
+NORMALIZE_EXPORT_DATES_SQL = CHECKED_EXPORTS_SQL + """
 select row_number() over (order by d, export_row) as rank, export_row, cast(d as timestamp) as order_date
 from r where d is not null
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import profiling as pf
-from storelens.sources.tables import read_order_lines
+from storelens.sources.tables import ORDER_LINE_COLUMNS, read_order_lines
 
 
 def profile_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +33,10 @@ PROFILE_DESCRIBE_SQL = "\nunion all\n".join(
 from order_lines"""
     for c in _NUMERIC
 )
+
+PROFILE_COLUMNS_SQL = "\nunion all\n".join(
+    f"""select '{c}' as column_name, {i} as position, '{t}' as spark_type,
+       count(*) - count({c}) as null_count
+from order_lines"""
+    for i, (c, t) in enumerate(ORDER_LINE_COLUMNS.items(), start=1)
+)

@@ -51,3 +51,11 @@ def test_export_validation_counts(spark, sf001, tmp_path):
         assert row.records == row.valid + row.quarantined
         assert row.distinct_lines == v.get(batch, (0, 0))[1]
     assert sum(r.records for r in got.values()) == valid.count() + bad.count()
+
+
+def test_stream_final_states_match_sql(spark, data_root, tmp_path):
+    tables = f"{data_root}/odd"
+    activity = streams.stream_customer_activity(spark, tables, str(tmp_path / "activity"))
+    assert_same(activity, duckdb_frame(tables, streams.STREAM_CUSTOMER_ACTIVITY_SQL), ["user_id"])
+    checked = streams.stream_export_validation(spark, tables, str(tmp_path / "checked"))
+    assert_same(checked, duckdb_frame(tables, streams.STREAM_EXPORT_VALIDATION_SQL), ["batch_no"])
