@@ -136,11 +136,14 @@ def rules_by_region(
 ) -> DataFrame:
     """Rules mined separately within each store region's multi-line baskets.
 
-    One FP-Growth fit per region; the region list is a small dimension.
+    One FP-Growth fit per region; the region list is a small dimension. An order whose
+    lines name different regions belongs to the region of its lowest line id.
     """
     lines = read_order_lines(spark, tables_dir)
     region_of = (
-        bk.lines_by_order(lines).groupBy("order_id").agg(F.first("branch_region").alias("branch_region"))
+        bk.lines_by_order(lines).groupBy("order_id")
+        .agg(F.min(F.struct("line_id", "branch_region")).alias("_r"))
+        .select("order_id", F.col("_r.branch_region").alias("branch_region"))
     )
     regional = bk.multi_item_baskets(bk.build_baskets(lines)).join(region_of, "order_id")
     regional = regional.persist()
@@ -298,3 +301,53 @@ union all select 4, 'pruned_baskets', (select count(*) from ({PRUNE_BASKETS_SQL}
 union all select 5, 'itemsets', (select count(*) from ({_itemsets_sql(PRUNE_BASKETS_SQL)}))
 union all select 6, 'rules', (select count(*) from ({_rules_sql(_itemsets_sql(PRUNE_BASKETS_SQL))}))
 """
+
+RULES_BY_REGION_SQL = """
+with recursive
+lines as (select distinct on (line_id) * from order_lines order by line_id),
+region as (
+  select order_id, min({'l': line_id, 'r': branch_region}).r as g from lines group by order_id
+),
+entries as (select order_id, category4 as item from lines where category4 is not null),
+multi as (select order_id from entries group by order_id having count(*) > 1),
+b as (
+  select distinct e.order_id, r.g, e.item
+  from entries e join multi using (order_id) join region r using (order_id)
+),
+n as (select g, count(distinct order_id) as n_baskets from b group by g),
+sets(g, items, last_item, order_id) as (
+  select g, [item], item, order_id from (
+    select b.*, count(*) over (partition by b.g, b.item) as f, n.n_baskets
+    from b join n on n.g is not distinct from b.g
+  ) where f >= 0.02 * n_baskets
+  union all
+  select g, items, last_item, order_id from (
+    select s.g, list_append(s.items, b.item) as items, b.item as last_item, s.order_id,
+           count(*) over (partition by s.g, list_append(s.items, b.item)) as f, n.n_baskets
+    from sets s join b on b.order_id = s.order_id and b.item > s.last_item
+    join n on n.g is not distinct from s.g
+  ) where f >= 0.02 * n_baskets
+),
+f as (
+  select s.g, s.items, len(s.items) as size, count(*) as freq, any_value(n.n_baskets) as n_baskets
+  from sets s join n on n.g is not distinct from s.g group by s.g, s.items
+),
+splits as (
+  select g, items, freq, n_baskets, unnest(range(1, (1 << size) - 1)) as mask
+  from f where size >= 2
+),
+r as (
+  select g, list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) as antecedents,
+         list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 0) as consequents,
+         cast(freq as double) as n_s, cast(n_baskets as double) as n, n_baskets
+  from splits
+),
+m as (
+  select r.*, cast(fa.freq as double) as n_a, cast(fc.freq as double) as n_c
+  from r join f fa on fa.g is not distinct from r.g and fa.items = r.antecedents
+  join f fc on fc.g is not distinct from r.g and fc.items = r.consequents
+)
+select g as branch_region, antecedents, consequents, n_baskets, n_s / n as support,
+       n_s / n_a as confidence, (n_s * n) / (n_a * n_c) as lift
+from m where (n_s * n) / (n_a * n_c) >= 1.0
+"""

@@ -223,3 +223,10 @@ CART_CASES = [
 def test_cart_recommendations_match_sql(spark, data_root, tables, query, sql):
     folder = f"{data_root}/{tables}"
     assert_same(query(spark, folder), duckdb_frame(folder, sql), ["cart_id", "rank"])
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_rules_by_region_match_sql(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    assert_same(bq.rules_by_region(spark, folder), duckdb_frame(folder, bq.RULES_BY_REGION_SQL),
+                ["branch_region", "antecedents", "consequents"])
