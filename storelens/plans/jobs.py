@@ -114,3 +114,26 @@ STRATUM_COUNTS_SQL = """
 with lines as (select distinct on (line_id) * from order_lines order by line_id)
 select order_year, count(*) as n_lines from lines group by order_year
 """
+
+# Quotas for n lines: rounded shares, with the remainder passed down the strata by size.
+STRATUM_QUOTAS_SQL = f"""
+with c as ({STRATUM_COUNTS_SQL}),
+t as (
+  select *, sum(n_lines) over () as total,
+         least(5000000, sum(n_lines) over ()) as m
+  from c
+),
+b as (select *, cast(round(n_lines / total * m) as bigint) as base from t),
+r as (
+  select *, m - sum(base) over () as rest,
+         coalesce(sum(n_lines - base) over (order by n_lines desc, order_year
+                  rows between unbounded preceding and 1 preceding), 0) as used_up,
+         coalesce(sum(base) over (order by n_lines desc, order_year
+                  rows between unbounded preceding and 1 preceding), 0) as used_down
+  from b
+)
+select order_year, n_lines,
+       cast(base + case when rest >= 0 then least(greatest(rest - used_up, 0), n_lines - base)
+                        else -least(greatest(-rest - used_down, 0), base) end as bigint) as quota
+from r
+"""

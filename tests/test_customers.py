@@ -188,3 +188,5 @@ def test_stratum_counts_match_sql(spark, data_root):
         folder = f"{data_root}/{tables}"
         assert_same(jobs.stratum_counts(spark, folder),
                     duckdb_frame(folder, jobs.STRATUM_COUNTS_SQL), ["order_year"])
+        assert_same(jobs.stratum_quotas(spark, folder),
+                    duckdb_frame(folder, jobs.STRATUM_QUOTAS_SQL), ["order_year"])
