@@ -76,7 +76,25 @@ _ORDERS = (
     "order_id bigint, line_id bigint, user_id bigint, order_date timestamp_ntz, net double, "
     "batch_id bigint"
 )
-_MONTH_ORDERS = _ORDERS + ", order_month_start date"
+
+
+def _month_folders(spark: SparkSession, root: str, months: list) -> list[str]:
+    """The ``order_month_start`` folders of the given months in the newest complete version
+    of every batch under ``root``, found with one glob. Each batch folder is a partitioned
+    table of its own, so the month folders are read directly rather than discovered."""
+    current = set(child_tables(spark, root))
+    if not current or not months:
+        return []
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(
+        f"{root}/*/*/order_month_start={{{','.join(m.isoformat() for m in months)}}}"
+    )
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return sorted(
+        st.getPath().toString() for st in found
+        if st.isDirectory() and st.getPath().getParent().toString() in current
+    )
 
 
 def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str):
@@ -117,12 +135,11 @@ def run_daily_revenue(lines: DataFrame, out_dir: str) -> None:
         if not days:
             return
         months = sorted({d.replace(day=1) for d in days})
+        paths = _month_folders(spark, orders_root, months)
         log = (
-            _log(spark, orders_root, _MONTH_ORDERS)
-            .filter(F.col("order_month_start").isin(months))
-            .withColumn("order_day", F.to_date("order_date"))
-            .filter(F.col("order_day").isin(days))
-        )
+            spark.read.schema(_ORDERS).parquet(*paths) if paths
+            else spark.createDataFrame([], _ORDERS)
+        ).withColumn("order_day", F.to_date("order_date")).filter(F.col("order_day").isin(days))
         totals = _current_lines(log).groupBy("order_day").agg(
             F.sum("net").alias("daily_revenue")
         ).withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -59,3 +59,17 @@ def test_stream_final_states_match_sql(spark, data_root, tmp_path):
     assert_same(activity, duckdb_frame(tables, streams.STREAM_CUSTOMER_ACTIVITY_SQL), ["user_id"])
     checked = streams.stream_export_validation(spark, tables, str(tmp_path / "checked"))
     assert_same(checked, duckdb_frame(tables, streams.STREAM_EXPORT_VALIDATION_SQL), ["batch_no"])
+
+
+def test_daily_revenue_over_many_batches_matches_batch(spark, data_root, tmp_path):
+    # The odd rows split into four files by arrival time: each file is one micro-batch, so
+    # orders, copies and late lines spread over batches and earlier days change again.
+    tables = f"{data_root}/odd"
+    folder = tmp_path / "tables"
+    lines = spark.read.parquet(f"{tables}/order_lines.parquet")
+    lines.repartitionByRange(4, "ingested_at").write.parquet(str(folder / "order_lines.parquet"))
+    out = str(tmp_path / "daily")
+    upkeep.run_daily_revenue(stream_order_lines(spark, str(folder), files_per_batch=1), out)
+    assert len([p for p in (tmp_path / "daily" / "orders").iterdir()]) == 4
+    assert_same(upkeep.daily_revenue(spark, out), duckdb_frame(tables, rv.REVENUE_BY_DAY_SQL),
+                ["order_day"])
