@@ -10,3 +10,10 @@ def read_columns(spark: SparkSession, tables: str, name: str, **types: str) -> D
     """The named columns of one table, cast to the given types; other columns aren't read."""
     table = spark.read.parquet(f"{tables}/{name}.parquet")
     return table.select(*(F.col(c).cast(t).alias(c) for c, t in types.items()))
+
+
+def sample_labels(labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """At most ``rows`` labelled ids, those with the smallest hashes, marked for broadcasting:
+    their number is the proof of their size. Rows without an id or a label are left out."""
+    known = labels.select("doc_id", label).dropna()
+    return F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id", label).limit(rows))
