@@ -15,7 +15,8 @@ PIECE = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE[65:91] = _BYTE[97:123]
+_FOLDED = _BYTE.copy()
+_FOLDED[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _PLACE = _rng.integers(1, 2**63, WIDTH, dtype=np.uint64) | np.uint64(1)
@@ -31,6 +32,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def range_sums(data: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
+    """Running sums of at most PIECE bytes, from which any range's hash follows."""
+    return np.concatenate(([np.uint64(0)], np.cumsum(values[data] * _POWERS[: len(data)], dtype=np.uint64)))
+
+
+def hashes_of_ranges(sums: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges, the same wherever the bytes stand."""
+    return (sums[stop] - sums[first]) * _INVERSE[first]
+
+
 def word_hashes(data: np.ndarray) -> np.ndarray:
     """A hash for each word of a text given as UTF-8 bytes."""
     found, start, inside = [], 0, False
@@ -42,8 +53,7 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
         piece = data[start:end]
         edges = np.diff(np.concatenate(([True], _SPACE[piece], [True])).view(np.int8))
         first, stop = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-        sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE[piece] * _POWERS[: len(piece)], dtype=np.uint64)))
-        hashes = mix((sums[stop] - sums[first]) * _INVERSE[first]) if len(first) else sums[:0]
+        hashes = mix(hashes_of_ranges(range_sums(piece, _FOLDED), first, stop))
         if inside and len(first) and first[0] == 0:  # the rest of a word longer than a piece
             found[-1][-1:] = mix(found[-1][-1:] * _PLACE[0] + hashes[0])
             hashes = hashes[1:]
