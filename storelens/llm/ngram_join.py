@@ -25,7 +25,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -44,61 +45,70 @@ FREQUENT = 1 / 1000
 GROUP = 1000
 BLOCK = 256
 
-_SEEDS = np.random.default_rng(7).integers(1, 2**63, LEADERS, dtype=np.uint64)
+SURVEY = "doc_id long, set_id long, n_shingles long, least array<long>, shingle long, texts long"
 
-SKETCH = "set_id long, n_shingles long, least array<long>"
 
+def set_name(s: np.ndarray) -> int | None:
+    """The id of a set, from all of its hashes; none for the empty set."""
+    if len(s) == 0:
+        return None
+    return int(mix(s[:1] ^ np.bitwise_xor.reduce(mix(s)) + np.uint64(len(s))).view(np.int64)[0])
 
-def sketch(text):
-    """Column of a set's id, size and least hashes; the id is null for an empty set."""
 
-    @F.arrow_udf(SKETCH)
-    def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            rows = []
-            for t in texts:
-                s = shingles(t.as_py())
-                if len(s):
-                    name = int(mix(s[:1] ^ np.bitwise_xor.reduce(mix(s)) + np.uint64(len(s))).view(np.int64)[0])
-                    least = [int(mix(s ^ x).min().view(np.int64)) for x in _SEEDS]
-                    rows.append({"set_id": name, "n_shingles": len(s), "least": least})
-                else:
-                    rows.append({"set_id": None, "n_shingles": 0, "least": None})
-            kind = pa.struct({"set_id": pa.int64(), "n_shingles": pa.int64(), "least": pa.list_(pa.int64())})
-            yield pa.array(rows, kind)
+def set_id(text: str) -> Column:
+    @F.arrow_udf("long")
+    def names(texts: pa.Array) -> pa.Array:
+        return pa.array([set_name(shingles(t.as_py())) for t in texts], pa.int64())
 
-    return sketches(text)
+    return names.asNondeterministic()(text)  # else a filter on it would compute it twice
 
 
-def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that a task meets in many of its texts, with their number."""
+def least_hashes(s: np.ndarray) -> list[int]:
+    """The least hash of each of LEADERS equal shares of all hashes, if the set has any there."""
+    share = s % np.uint64(LEADERS)
+    return [int(s[i].view(np.int64)) for i in {int(np.argmax(share == k)) for k in range(LEADERS)}]
+
+
+def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document (doc_id, text) with its set's id, size and least hashes; then a
+    row for each shingle that the task met in many texts, with their number."""
     held, size, texts = [], 0, 0
     known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    kinds = {"doc_id": pa.int64(), "set_id": pa.int64(), "n_shingles": pa.int64(), "least": pa.list_(pa.int64()), "shingle": pa.int64(), "texts": pa.int64()}
+
+    def rows(**columns) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.record_batch({k: pa.array(columns[k], t) if k in columns else pa.nulls(n, t) for k, t in kinds.items()})
 
     def fold() -> tuple[np.ndarray, np.ndarray]:
         values, times = np.unique(np.concatenate([known, *held]), return_inverse=True)
         total = np.bincount(times, np.concatenate([counts, np.ones(len(times) - len(known))]), len(values))
-        few = max(2, texts * FREQUENT / 2)
-        return values[total >= few], total[total >= few].astype(np.int64)
+        many = total >= max(2, texts * FREQUENT / 2)
+        return values[many], total[many].astype(np.int64)
 
     for batch in batches:
-        for text in batch.column(0):
+        names, sizes, least = [], [], []
+        for text in batch.column("text"):
             s = shingles(text.as_py())
+            names.append(set_name(s))
+            sizes.append(len(s))
+            least.append(least_hashes(s) if len(s) else None)
             held.append(s)
             texts, size = texts + 1, size + len(s)
             if size > 4_000_000:
                 known, counts = fold()
                 held, size = [], 0
+        yield rows(doc_id=batch.column("doc_id"), set_id=names, n_shingles=sizes, least=least)
     known, counts = fold()
-    yield pa.record_batch({"shingle": known.view(np.int64), "texts": counts})
+    yield rows(shingle=known.view(np.int64), texts=counts)
 
 
-def frequent_shingles(texts: DataFrame) -> np.ndarray:
+def frequent_shingles(surveyed: DataFrame) -> np.ndarray:
     """Sorted hashes of the shingles in at least the FREQUENT share of texts. An average text
     of n shingles allows n / FREQUENT of them, whatever the number of texts."""
-    counts = texts.select("text").mapInArrow(often, "shingle long, texts long").groupBy("shingle")
-    least = max(20, texts.count() * FREQUENT)
-    kept = counts.agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least).select("shingle").toPandas()
+    least = max(20, surveyed.where("shingle is null").count() * FREQUENT)
+    counts = surveyed.where("shingle is not null").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    kept = counts.where(F.col("texts") >= least).select("shingle").toPandas()
     return np.sort(kept["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -224,19 +234,21 @@ def group_by_text(docs: DataFrame) -> DataFrame:
     reach from the row.
     """
     spark = docs.sparkSession
-    own = docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
-    rows = cut_lineage(own)
-    named = docs.where("text is not null").select(sketch("text")["set_id"].alias("set_id"), "text")
-    sets = named.where("set_id is not null").dropDuplicates(["set_id"]).persist()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    surveyed = cut_lineage(docs.select("doc_id", "text").mapInArrow(survey, SURVEY))
+    rows = surveyed.where("shingle is null").select("doc_id", "set_id", "n_shingles", "least")
+    # Kept on disk, dealt by set: all joins below find the texts where they are.
+    named = docs.where("text is not null").select(set_id("text").alias("set_id"), "text")
+    sets = named.where("set_id is not null").dropDuplicates(["set_id"]).repartition(parts, "set_id")
+    sets = sets.persist(StorageLevel.DISK_ONLY)
     sketches = rows.where("set_id is not null").dropDuplicates(["set_id"])
 
     links = cut_lineage(verified(leader_pairs(sketches), sets))
     groups = components(links)
     grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     entries = grouped.select("set_id", F.coalesce("root", "set_id").alias("grp"), "text").mapInArrow(
-        index_entries(frequent_shingles(sets)), "shingle long, size int, place int, set_id long, grp long"
+        index_entries(frequent_shingles(surveyed)), "shingle long, size int, place int, set_id long, grp long"
     )
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lists = entries.repartition(parts, "shingle").sortWithinPartitions("shingle", "size")
     more = lists.mapInPandas(candidates, "a long, b long").distinct()
     roots = components(links.union(verified(more, sets)))
