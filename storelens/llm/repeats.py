@@ -28,8 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.shingles import PIECE, hashes_of_ranges, mix, range_sums
-from storelens.llm.tables import read_columns
-from storelens.runtime import cut_lineage
+from storelens.llm.tables import read_columns, saved
 
 LENGTH = 100
 GRAM = 40
@@ -170,14 +169,15 @@ def repeats(texts: DataFrame) -> DataFrame:
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = texts.mapInArrow(suffixes, "lead long, around int, doc long, place long")
     dealt = dealt.repartitionByRange(buckets, "lead", "around", "doc", "place")
-    compared = cut_lineage(dealt.mapInPandas(compare_suffixes, "doc long, place long, whole boolean"))
+    compared = saved(dealt.mapInPandas(compare_suffixes, "doc long, place long, whole boolean"), "repeated-anchors")
 
     version = F.shiftright("place", 48).cast("int").alias("version")
     unclear = compared.where("not whole").groupBy("doc", version).agg(F.collect_list("place").alias("places"))
     single = texts.join(unclear, ["doc", "version"]).select("doc", "version", "text", "places")
     single = single.mapInArrow(windows, "lead long, doc long, place long")
     single = single.repartitionByRange(buckets, "lead", "doc", "place")
-    found = cut_lineage(single.mapInPandas(compare_windows, "lead long, doc long, place long, edge boolean"))
+    found = single.mapInPandas(compare_windows, "lead long, doc long, place long, edge boolean")
+    found = saved(found, "repeated-windows")
 
     edges = found.where("edge")
     first = edges.groupBy("lead").agg(F.min(F.struct("doc", "place")).alias("first"))
@@ -186,11 +186,12 @@ def repeats(texts: DataFrame) -> DataFrame:
     return places.union(later).groupBy("doc", version).agg(F.collect_list("place").alias("places"))
 
 
-def cut(text: Column | str, places: Column | str) -> Column:
+def cut(text: Column | str, places: Column | str, characters: bool = False) -> Column:
     """What is left of a text without the windows of the given places: a struct of n_bytes,
-    n_removed, n_spans (removed runs) and kept (binary)."""
+    n_removed, n_spans (removed runs) and kept. What is kept is binary, or with ``characters``
+    a string, without characters that lose some of their bytes."""
 
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    @F.pandas_udf(f"n_bytes long, n_removed long, n_spans long, kept {'string' if characters else 'binary'}")
     def remove(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, held in batches:
             rows = []
@@ -205,19 +206,20 @@ def cut(text: Column | str, places: Column | str) -> Column:
                 spans = int(gone[0]) + np.count_nonzero(gone[1:] & ~gone[:-1])
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
                 rows.append((len(data), len(data) - len(kept), spans, kept))
-            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+            found = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+            yield found.assign(kept=[k.decode("utf-8", "ignore") for k in found["kept"]]) if characters else found
 
     return remove(text, places)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     """All rows and columns of ``docs`` (doc_id, text and others) and a column ``cut`` with
     what is left of each text."""
     own = {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)), "version": F.shiftrightunsigned(F.xxhash64("text"), 49)}
     keyed = docs.select(F.struct("*").alias("row"), *(c.cast("long" if k == "doc" else "int").alias(k) for k, c in own.items()))
     texts = keyed.where("row.text != ''").select("doc", "version", F.col("row.text").alias("text"))
     joined = keyed.join(repeats(texts), ["doc", "version"], "left")
-    return joined.select("row", cut("row.text", "places").alias("cut")).select("row.*", "cut")
+    return joined.select("row", cut("row.text", "places", characters).alias("cut")).select("row.*", "cut")
 
 
 def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
@@ -229,8 +231,8 @@ def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents without repeated passages, all columns kept, ``n_chars`` brought up to
-    date. Characters that lose some of their bytes go; a text that is repeated whole is empty."""
-    left = without_repeats(docs)
-    kept = F.when(F.col("cut.n_removed") > 0, F.try_validate_utf8(F.col("cut.kept").cast("string")))
-    return left.select(*(F.coalesce(kept, "text").alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    """The documents without passages that occur earlier, all rows and columns kept. A text
+    that is repeated whole becomes empty; ``n_chars``, if there is one, follows the text."""
+    left, changed = without_repeats(docs, characters=True), F.col("cut.n_removed") > 0
+    new = {"text": F.col("cut.kept"), "n_chars": F.char_length("cut.kept")}
+    return left.select(*(F.when(changed, new[c]).otherwise(F.col(c)).cast(t).alias(c) if c in new else F.col(c) for c, t in docs.dtypes))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.runtime import new_run_folder
+
 
 def read_columns(spark: SparkSession, tables: str, name: str, **types: str) -> DataFrame:
     """The named columns of one table, cast to the given types; other columns aren't read."""
@@ -17,3 +19,24 @@ def sample_labels(labels: DataFrame, label: str, rows: int) -> DataFrame:
     their number is the proof of their size. Rows without an id or a label are left out."""
     known = labels.select("doc_id", label).dropna()
     return F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id", label).limit(rows))
+
+
+#: Lets Spark delete a query's shuffle files as soon as the query ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """The table written to the shared folder and read again, so that Spark knows its size when
+    it chooses a join, lost executors take nothing with them, and what was shuffled to make it
+    no longer fills their disks."""
+    spark, folder = df.sparkSession, new_run_folder(df.sparkSession, label)
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP)
+        else:
+            spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(folder)
