@@ -147,14 +147,27 @@ def decode(ids: Column | str, path: str) -> Column:
     return text(ids)
 
 
+def default_vocabulary() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, tables: str, path: str | None = None) -> DataFrame:
+    """The documents with their token ids (column ``ids``), their number (``n_tokens``), and as
+    text what the ids decode to. A column of docs with one of these names is replaced."""
+    path = path or default_vocabulary()
+    coded = docs.withColumn("ids", encode("text", path))
+    return coded.withColumns({"text": decode("ids", path), "n_tokens": F.size("ids").cast("long")})
+
+
 def token_digests(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Encodes every document and decodes the ids again.
 
     Returns doc_id, n_tokens and SHA-256 digests of the comma-joined ids and of the decoded
     text, one row per row of ``documents``; a null text counts as empty. ``path`` is a
-    tokenizer file, by default the one in the folder that TOKENIZER_DIR names.
+    tokenizer file.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    path = path or default_vocabulary()
     docs = read_columns(spark, tables, "documents", doc_id="long", text="string")
     coded = docs.select("doc_id", encode(F.coalesce("text", F.lit("")), path).alias("ids"))
     return coded.select("doc_id", "ids", decode("ids", path).alias("decoded")).select(

@@ -8,8 +8,10 @@ those are indexed. Index lists and answers are kept short by the relations betwe
   least hashes. A set that is linked with its leader takes over the leader's answers: inside a
   group nothing more is compared.
 * Lists of the index are read in blocks sorted by size and position. A block is skipped if its
-  sets are too large, or the shingle stands too late in them, to reach the similarity; pairs
-  within one group are skipped too. What is left is compared exactly.
+  sets are too large, or the shingle stands at too different places in them, to reach the
+  similarity; pairs within one group are skipped too.
+* A twentieth more of each set is indexed than one common shingle needs, so pairs must meet in
+  that many lists. Those that do are compared exactly.
 
 Shingles that many documents share come last in the order, so that they are hardly indexed;
 their number is bounded by the share of documents that they must occur in.
@@ -25,15 +27,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from storelens.llm.graph import components
 from storelens.llm.shingles import mix, shingles
-from storelens.llm.tables import read_columns
-from storelens.runtime import cut_lineage
+from storelens.llm.tables import read_columns, saved
 
 #: Similarity as a fraction: sets link from 4/5 on.
 TOP, BOTTOM = 4, 5
@@ -45,7 +45,18 @@ FREQUENT = 1 / 1000
 GROUP = 1000
 BLOCK = 256
 
-SURVEY = "doc_id long, set_id long, n_shingles long, least array<long>, shingle long, texts long"
+
+def spare(size):
+    """Shingles of a set that are indexed beyond the first ones, at least one."""
+    return np.maximum(1, size // 20)
+
+
+SURVEY = "doc_id long, text_id long, set_id long, n_shingles long, least array<long>, shingle long, texts long"
+
+
+def text_id(text: str) -> Column:
+    """Tells apart rows of one doc_id."""
+    return F.xxhash64(text)
 
 
 def set_name(s: np.ndarray) -> int | None:
@@ -70,11 +81,11 @@ def least_hashes(s: np.ndarray) -> list[int]:
 
 
 def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document (doc_id, text) with its set's id, size and least hashes; then a
+    """A row for each document (doc_id, text_id, text) with its set's id, size and least hashes; then a
     row for each shingle that the task met in many texts, with their number."""
     held, size, texts = [], 0, 0
     known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    kinds = {"doc_id": pa.int64(), "set_id": pa.int64(), "n_shingles": pa.int64(), "least": pa.list_(pa.int64()), "shingle": pa.int64(), "texts": pa.int64()}
+    kinds = {"doc_id": pa.int64(), "text_id": pa.int64(), "set_id": pa.int64(), "n_shingles": pa.int64(), "least": pa.list_(pa.int64()), "shingle": pa.int64(), "texts": pa.int64()}
 
     def rows(**columns) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
@@ -98,7 +109,7 @@ def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size > 4_000_000:
                 known, counts = fold()
                 held, size = [], 0
-        yield rows(doc_id=batch.column("doc_id"), set_id=names, n_shingles=sizes, least=least)
+        yield rows(doc_id=batch.column("doc_id"), text_id=batch.column("text_id"), set_id=names, n_shingles=sizes, least=least)
     known, counts = fold()
     yield rows(shingle=known.view(np.int64), texts=counts)
 
@@ -121,7 +132,7 @@ def index_entries(frequent: np.ndarray):
                 part, found, sizes = batch.slice(start, 2000), [], []
                 for text in part.column("text"):
                     s = shingles(text.as_py())
-                    n = len(s) - -(-len(s) * TOP // BOTTOM) + 1
+                    n = len(s) - -(-len(s) * TOP // BOTTOM) + int(spare(len(s)))
                     if len(frequent):
                         common = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                         s = np.concatenate([s[~common], s[common]])
@@ -144,40 +155,41 @@ def index_entries(frequent: np.ndarray):
 def list_pairs(size: np.ndarray, place: np.ndarray, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the pairs in one index list, sorted by size, that may be similar enough and
     are of different groups."""
-    rest = size - place  # shingles from this one on
-    blocks = range(0, len(size), BLOCK)
-    most = [rest[b : b + BLOCK].max() for b in blocks]
-    for a in range(0, len(size), BLOCK):
-        x = slice(a, a + BLOCK)
-        for k in range(a // BLOCK, len(most)):
-            b = k * BLOCK
-            if size[b] * TOP > size[x][-1] * BOTTOM:
+    rest = size - place  # common shingles are among those before and those from this one on
+    blocks = [slice(b, b + BLOCK) for b in range(0, len(size), BLOCK)]
+    before, after = ([v[x].max() for x in blocks] for v in (place, rest))
+    for k, x in enumerate(blocks):
+        for m, y in enumerate(blocks[k:], k):
+            if size[y.start] * TOP > size[x][-1] * BOTTOM:
                 break  # this block's sets are too large, and so are all later ones
-            if min(most[a // BLOCK], most[k]) * (TOP + BOTTOM) < TOP * (size[a] + size[b]):
-                continue  # the shingle stands too late in them
-            y = slice(b, b + BLOCK)
-            both = size[x][:, None] + size[y][None, :]
-            near = np.minimum(rest[x][:, None], rest[y][None, :]) * (TOP + BOTTOM) >= TOP * both
-            near &= group[x][:, None] != group[y][None, :]
-            i, j = np.nonzero(np.triu(near, 1) if a == b else near)
-            yield i + a, j + b
+            most = min(before[k], before[m]) + min(after[k], after[m])
+            if most * (TOP + BOTTOM) < TOP * (size[x.start] + size[y.start]):
+                continue  # the shingle stands at too different places
+            common = np.minimum(place[x][:, None], place[y]) + np.minimum(rest[x][:, None], rest[y])
+            near = common * (TOP + BOTTOM) >= TOP * (size[x][:, None] + size[y])
+            near &= group[x][:, None] != group[y]
+            i, j = np.nonzero(np.triu(near, 1) if k == m else near)
+            yield i + x.start, j + y.start
 
 
 def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of sets from index lists; the input is sorted by shingle and size."""
+    """Pairs of sets from index lists, sorted by shingle and size: the number of lists that
+    they met in, and how many they need."""
     rest: pd.DataFrame | None = None
 
     def pairs(part: pd.DataFrame) -> pd.DataFrame:
         shingle, sets = part["shingle"].to_numpy(), part["set_id"].to_numpy()
         size, place = part["size"].to_numpy(np.int64), part["place"].to_numpy(np.int64)
-        group, found = part["grp"].to_numpy(), [np.zeros((0, 2), np.int64)]
+        group, found = part["grp"].to_numpy(), [np.zeros((0, 3), np.int64)]
         edges = np.flatnonzero(np.diff(shingle)) + 1
         starts, ends = np.concatenate([[0], edges]), np.concatenate([edges, [len(shingle)]])
         changes = np.concatenate([[0], np.cumsum(group[1:] != group[:-1])])
         for a, b in zip(*((x[changes[ends - 1] > changes[starts]]) for x in (starts, ends)), strict=True):
             for i, j in list_pairs(size[a:b], place[a:b], group[a:b]):
-                found.append(np.sort(np.column_stack([sets[a + i], sets[a + j]]), axis=1))
-        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+                x, y, need = sets[a + i], sets[a + j], spare(size[a + i])  # the smaller set's
+                found.append(np.column_stack([np.minimum(x, y), np.maximum(x, y), need]))
+        pairs, met = np.unique(np.concatenate(found), axis=0, return_counts=True)
+        return pd.DataFrame(pairs, columns=["a", "b", "need"]).assign(met=met)
 
     for batch in batches:
         part = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
@@ -229,40 +241,55 @@ def leader_pairs(sketches: DataFrame) -> DataFrame:
 def group_by_text(docs: DataFrame) -> DataFrame:
     """Links documents of similar texts and follows the links.
 
-    Takes doc_id and text; returns one row per input row: doc_id, n_shingles, set_id (equal
-    for equal sets, null for empty ones) and component_id, the smallest doc_id that links
-    reach from the row.
+    Takes doc_id and text; returns one row per input row: doc_id, text_id (a hash of the text),
+    n_shingles, root (equal for all rows that links connect, null for empty sets) and
+    component_id, the smallest doc_id that links reach from the row.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    surveyed = cut_lineage(docs.select("doc_id", "text").mapInArrow(survey, SURVEY))
-    rows = surveyed.where("shingle is null").select("doc_id", "set_id", "n_shingles", "least")
-    # Kept on disk, dealt by set: all joins below find the texts where they are.
+    surveyed = saved(docs.select("doc_id", text_id("text").alias("text_id"), "text").mapInArrow(survey, SURVEY), "shingle-sets")
+    rows = surveyed.where("shingle is null").drop("shingle", "texts")
     named = docs.where("text is not null").select(set_id("text").alias("set_id"), "text")
-    sets = named.where("set_id is not null").dropDuplicates(["set_id"]).repartition(parts, "set_id")
-    sets = sets.persist(StorageLevel.DISK_ONLY)
-    sketches = rows.where("set_id is not null").dropDuplicates(["set_id"])
+    sets = saved(named.where("set_id is not null").dropDuplicates(["set_id"]), "distinct-texts")
 
-    links = cut_lineage(verified(leader_pairs(sketches), sets))
-    groups = components(links)
+    sketches = rows.where("set_id is not null").dropDuplicates(["set_id"])
+    links = saved(verified(saved(leader_pairs(sketches), "leaders"), sets), "leader-links")
+    groups = saved(components(links), "leader-groups")
     grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     entries = grouped.select("set_id", F.coalesce("root", "set_id").alias("grp"), "text").mapInArrow(
         index_entries(frequent_shingles(surveyed)), "shingle long, size int, place int, set_id long, grp long"
     )
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = entries.repartition(parts, "shingle").sortWithinPartitions("shingle", "size")
-    more = lists.mapInPandas(candidates, "a long, b long").distinct()
-    roots = components(links.union(verified(more, sets)))
-    sets.unpersist()
+    met = lists.mapInPandas(candidates, "a long, b long, need long, met long").groupBy("a", "b")
+    more = saved(met.agg(F.sum("met").alias("met"), F.max("need").alias("need")).where("met >= need"), "candidates")
+    roots = components(links.union(saved(verified(more.select("a", "b"), sets), "links")))
 
     members = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     members = members.withColumn("root", F.coalesce("root", "set_id"))
     least = members.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return members.join(least, "root", "left").select(
-        "doc_id", "n_shingles", "set_id", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_id", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Groups of near-duplicate documents: doc_id, n_shingles, component_id and set_id."""
+    """Groups of near-duplicate documents: doc_id, n_shingles and component_id."""
     docs = read_columns(spark, tables, "documents", doc_id="long", text="string")
-    return group_by_text(docs).select("doc_id", "n_shingles", "component_id", "set_id")
+    return group_by_text(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def drop_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """One document of each group of similar ones, that with the smallest doc_id, all columns
+    kept. Documents without words are in no group and stay."""
+    key = [F.col("doc_id").cast("long").alias("doc_id"), "text"]
+    found = saved(group_by_text(docs.select(*key)).where("root is not null"), "groups")
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("first"), F.count("*").alias("n"))
+    others = found.join(first.where("n > 1"), "root").select(
+        "doc_id", "text_id", (F.struct(F.col("doc_id").isNull(), "doc_id", "text_id") == F.col("first")).alias("stays")
+    )
+    # Copies of a whole row have the same id and text: they are told apart only at the end.
+    state = others.groupBy("doc_id", "text_id").agg(F.max("stays").alias("stays"), F.count("*").alias("copies"))
+    state = saved(state.where("not stays or copies > 1").withColumnsRenamed({"doc_id": "_id", "text_id": "_text"}), "others")
+    same = docs["doc_id"].cast("long").eqNullSafe(state["_id"]) & (text_id("text") == state["_text"])
+    alone = docs.join(state, same, "left_anti")
+    copied = docs.join(state.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return alone.unionByName(copied)
