@@ -30,8 +30,10 @@ from storelens.llm.tables import read_columns, sample_labels
 
 #: Labelled documents that a model learns from, at most.
 TRAINING_ROWS = 20_000
-#: Share of words or n-grams that are expected to mark toxic text, and how purely they do.
-MARKER_SHARE, MARKER_PURITY = 1e-5, 0.98
+#: Shares of words or n-grams that are expected to mark toxic text, and to follow copied texts.
+MARKER_SHARE, COPIED_SHARE = 1e-5, 5e-5
+#: Toxic uses of a marker for each clean one, about.
+MARKER_PURITY = 200
 TOXIC_FROM = 0.3
 
 #: Letters that a digit or symbol may stand for.
@@ -192,15 +194,25 @@ class ToxicityModel:
         return score
 
 
+def log_factorial(n: Column) -> Column:
+    """By Gosper's formula, within 0.03 from 0 on."""
+    return n * F.log(F.greatest(n, F.lit(1e-9))) - n + F.log((2 * n + 1 / 3) * math.pi) / 2
+
+
+def log_likelihood(toxic: Column, clean: Column, purity: int) -> Column:
+    """Log-probability of the counts if the share of toxic ones follows Beta(purity, 1)."""
+    return math.log(purity) + log_factorial(toxic + purity - 1) + log_factorial(clean) - log_factorial(toxic + clean + purity)
+
+
 def marks(base: float) -> Column:
     """Probability that something is a marker of toxic text, by Bayes' rule from its counts in
-    toxic and clean text, when ordinary things are found in toxic text at the rate ``base``."""
-    odds = (
-        math.log(MARKER_SHARE)
-        + F.col("toxic") * math.log(MARKER_PURITY / base)
-        + F.col("clean") * math.log((1 - MARKER_PURITY) / (1 - base))
-    )
-    return 1 / (1 + F.exp(-odds))
+    toxic and clean text. Ordinary things are found in toxic text at the rate ``base``, but some
+    at any rate: those in texts that were copied with and without toxic parts."""
+    toxic, clean = F.col("toxic").cast("double"), F.col("clean").cast("double")
+    marker = log_likelihood(toxic, clean, MARKER_PURITY) + math.log(MARKER_SHARE)
+    copied = log_likelihood(toxic, clean, 1) + math.log(COPIED_SHARE)
+    ordinary = toxic * math.log(base) + clean * math.log(1 - base)
+    return 1 / (1 + F.exp(ordinary - marker) + F.exp(copied - marker))
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
