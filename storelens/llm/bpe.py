@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storelens.llm.tables import read_columns
+from storelens.llm.tables import read_columns, use_small_batches
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -156,6 +156,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tables: str, path: st
     """The documents with their token ids (column ``ids``), their number (``n_tokens``), and as
     text what the ids decode to. A column of docs with one of these names is replaced."""
     path = path or default_vocabulary()
+    use_small_batches(spark)
     coded = docs.withColumn("ids", encode("text", path))
     return coded.withColumns({"text": decode("ids", path), "n_tokens": F.size("ids").cast("long")})
 

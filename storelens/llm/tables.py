@@ -8,8 +8,19 @@ from pyspark.sql import functions as F
 from storelens.runtime import new_run_folder
 
 
+#: Texts are long: batches of Spark's usual 64 MB would take a Python task several times that.
+BATCH_SIZE = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bounds what a Python task gets at once, unless the session has a bound of its own."""
+    if spark.conf.get(BATCH_SIZE[0], None) is None:
+        spark.conf.set(*BATCH_SIZE)
+
+
 def read_columns(spark: SparkSession, tables: str, name: str, **types: str) -> DataFrame:
     """The named columns of one table, cast to the given types; other columns aren't read."""
+    use_small_batches(spark)
     table = spark.read.parquet(f"{tables}/{name}.parquet")
     return table.select(*(F.col(c).cast(t).alias(c) for c, t in types.items()))
 
@@ -30,6 +41,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     it chooses a join, lost executors take nothing with them, and what was shuffled to make it
     no longer fills their disks."""
     spark, folder = df.sparkSession, new_run_folder(df.sparkSession, label)
+    use_small_batches(spark)
     before = spark.conf.get(CLEANUP, None)
     spark.conf.set(CLEANUP, "true")
     try:
