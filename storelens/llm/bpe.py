@@ -4,8 +4,8 @@ A merge can only join two neighbouring bytes if some vocabulary token holds them
 side. Where a text has a byte pair that no token holds, a token boundary is certain, so the
 text is cut there, every fragment is encoded alone and the ids are concatenated. Cuts are
 taken before spaces that follow a visible character, because the tokenizer's splitting rule
-starts a new piece there too. Fragments repeat a lot, so each distinct one is encoded once
-per task.
+starts a new piece there too. Fragments repeat a lot, so a worker remembers
+those that it has encoded.
 
 Nulls: a null text gives null ids, null ids give a null text. An empty text has no ids.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ from storelens.llm.tables import read_columns, use_small_batches
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 #: Memory bounds; neither changes a result. Longer texts are encoded in segments of about
-#: SEGMENT characters, ending at a certain cut. A task forgets its fragments at CACHED.
+#: SEGMENT characters, ending at a certain cut. A worker forgets its fragments at CACHED.
 SEGMENT = 1 << 20
-CACHED = 400_000
+CACHED = 100_000
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -107,13 +108,25 @@ class FragmentEncoder:
         return b"".join(out)
 
 
+@lru_cache(maxsize=1)
+def fragment_encoder(path: str) -> FragmentEncoder:
+    """Kept by a Python worker for its next tasks."""
+    return FragmentEncoder(path)
+
+
+@lru_cache(maxsize=1)
+def token_table(path: str) -> pa.Array:
+    """The bytes of every token, by id, and no bytes for a last id."""
+    return pa.array([*token_bytes(Tokenizer.from_file(path)), b""], pa.large_binary())
+
+
 def encode(text: Column | str, path: str) -> Column:
     """Token ids (array<int>) of a text column, equal to encoding each whole text with the
     tokenizer file at ``path`` without adding special tokens."""
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = FragmentEncoder(path)
+        encoder = fragment_encoder(path)
         for texts in batches:
             found = [None if t is None else encoder.encode(t) for t in texts.to_pylist()]
             ends = np.cumsum([0, *(len(x or b"") // 4 for x in found)], dtype=np.int32)
@@ -130,8 +143,8 @@ def decode(ids: Column | str, path: str) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = [*token_bytes(Tokenizer.from_file(path)), b""]
-        tokens, nothing = pa.array(table, pa.large_binary()), len(table) - 1
+        tokens = token_table(path)
+        nothing = len(tokens) - 1
         for lists in batches:
             texts = []
             for row in lists:
