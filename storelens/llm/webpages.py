@@ -5,8 +5,8 @@ Pages of a host are filled into the same template. Its elements show in how ofte
 * Every element has an occurrence vector, its number on each page of the host. Elements with
   equal vectors form an equivalence class. A class is valid if its elements stand once on each
   page that has them, and on at least half of all pages.
-* The class of the page as a whole is the template; the other valid classes nest in it as
-  optional fragments. Elements that repeat or are rare belong to the slot around them.
+* The classes of the whole page and of its article are the template; the other valid classes
+  nest in it as optional fragments. Elements that repeat or are rare belong to the slot around them.
 * The slot of the article is extracted. Within it, slots and fragments are left out that hold
   mostly links or the same text on every page, and so is whatever its name marks as a menu,
   notice, advert, form or comment.
@@ -204,13 +204,14 @@ def templates(pages: DataFrame) -> DataFrame:
     counts = saved(counts, "page-elements")
     whole = counts.where("element = 0").select("host", F.col("pages").alias("all_pages"), F.col("varies").alias("page_varies"))
     valid = counts.join(whole, "host").where("element != 0 and total = pages and 2 * pages >= all_pages")
-    main = valid.where("kind >= 2").groupBy("host").agg(F.max_by(F.struct("element", "varies"), F.struct("kind", "pages", "chars", "element")).alias("main"))
+    main = valid.where("kind >= 2").groupBy("host").agg(F.max_by(F.struct("element", "varies", "vector"), F.struct("kind", "pages", "chars", "element")).alias("main"))
 
-    # Elements on every page bound slots of their own; other classes are judged as a whole.
-    slot = F.when(F.col("pages") == F.col("all_pages"), F.col("element"))
+    # The page's and the article's class bound slots of their own; others are judged as a whole.
+    slot = F.when((F.col("pages") == F.col("all_pages")) | (F.col("vector") == F.col("main.vector")), F.col("element"))
     outer = F.max_by(F.struct("element", "kind", "chars", "links", "varies"), F.struct("chars", "element")).alias("outer")
-    classes = valid.where(F.col("pages") >= SUPPORT).groupBy("host", "page_varies", "pages", "vector", slot.alias("slot")).agg(outer)
-    judged = classes.join(main, "host", "left").select("host", "outer.*", "main", F.coalesce("main.varies", "page_varies").alias("main_varies"))
+    varies = F.coalesce("main.varies", "page_varies").alias("main_varies")
+    shown = valid.where(F.col("pages") >= SUPPORT).join(main, "host", "left")
+    judged = shown.groupBy("host", varies, "pages", "vector", slot.alias("slot")).agg(outer).select("host", "main_varies", "outer.*")
     idle = ((F.col("kind") == 0) & (2 * F.col("links") > F.col("chars"))) | (~F.col("varies") & F.col("main_varies"))
     dropped = judged.where(idle & (F.col("chars") > 0)).groupBy("host").agg(F.collect_set("element").alias("dropped"))
     return whole.select("host").join(main.select("host", F.col("main.element").alias("main")), "host", "left").join(dropped, "host", "left")
