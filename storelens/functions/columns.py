@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,3 +43,29 @@ def small_table_rank(order: Sequence[Column], partition: Sequence[str | Column]
 def sum_or_zero(c: str | Column) -> Column:
     """A sum that is 0 rather than null over no values."""
     return F.coalesce(F.sum(col_of(c)), F.lit(0.0))
+
+
+def safe_names(values: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """A column name for each value that any table format and query can hold: letters, digits
+    and underscores, and different from all others without regard to case."""
+    used, names = {t.lower() for t in taken}, []
+    for value in values:
+        base = re.sub(r"\W+", "_", value).strip("_") or "item"
+        name, n = base, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{base}_{n}"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def pivot_items(entries: DataFrame, key: str, present: Column, absent: Column) -> DataFrame:
+    """One row per ``key`` and one column per distinct ``item``, ``present`` where they occur
+    together. Columns are named after the items; each keeps its item's exact name in its
+    metadata, as ``item``. The items must be a catalogue that fits into a schema."""
+    values = sorted(r.item for r in entries.select("item").distinct().collect())
+    wide = entries.groupBy(key).pivot("item", values).agg(F.max(present)).toDF(key, *map(str, range(len(values))))
+    named = zip(safe_names(values, [key]), values, strict=True)
+    cells = [F.coalesce(F.col(str(i)), absent).alias(n, metadata={"item": v}) for i, (n, v) in enumerate(named)]
+    return wide.select(key, *cells)

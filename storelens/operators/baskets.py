@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import pivot_items
+
 from storelens.functions.columns import small_table_rank
 
 
@@ -90,11 +92,7 @@ def distinct_items(baskets: DataFrame) -> DataFrame:
 
 
 def encode_baskets_wide(baskets: DataFrame) -> DataFrame:
-    """One boolean column per item, one row per basket (an export of the presence matrix).
-
-    Pivot values are the distinct items, a catalogue-sized list.
-    """
-    entries = baskets.select("order_id", F.explode(F.array_distinct("items")).alias("item"))
-    values = sorted(r.item for r in entries.select("item").distinct().collect())
-    wide = entries.groupBy("order_id").pivot("item", values).agg(F.max(F.lit(True)))
-    return wide.fillna(False, subset=values) if values else wide
+    """One boolean column per item, one row per basket: an export of the presence matrix
+    (see :func:`storelens.functions.columns.pivot_items`)."""
+    entries = baskets.select("order_id", F.explode("items").alias("item"))
+    return pivot_items(entries, "order_id", F.lit(True), F.lit(False))

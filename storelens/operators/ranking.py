@@ -1,70 +1,19 @@
 """A global rank 1..n that never funnels all rows through one task.
 
 ``row_number()`` over a window without ``partitionBy`` sorts every row in a single task.
-Here the sort key is split into contiguous ranges instead:
-
-1. a bounded sample of sort keys (a few hundred per range) fixes range bounds, as Spark's
-   own range partitioner does; only those bounds reach the driver;
-2. each row gets its range number from a binary-search CASE expression (codegen'd,
-   O(log ranges) comparisons of struct keys);
-3. rows are numbered inside each range by a window partitioned by the range, and each
-   range's offset is the running count of the ranges before it, taken from a table with
-   one row per range (broadcast; its size is the number of ranges, which this operator
-   chooses).
-
-Bounds only affect balance, never the result. The result depends only on the data: it is
-the same for any partitioning of the input.
+Here Spark deals the rows to partitions by ranges of the sort key. Each row keeps the number
+of its partition, rows are numbered inside each one, and a table with one row per partition
+holds how many come before it. The ranks depend only on the data, not on the partitions.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 20_000
-SAMPLE_PER_RANGE = 20
-
-
-def _key_struct(df: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-
-
-def _literal_struct(values: Sequence, types: Sequence) -> Column:
-    return F.struct(
-        *[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(values, types))]
-    )
-
-
-def _range_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of bounds <= key, for a key already known to be >= bounds[:lo]."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _range_of(key, bounds, lo, mid)).otherwise(
-        _range_of(key, bounds, mid + 1, hi)
-    )
-
-
-def range_bounds(
-    df: DataFrame, keys: Sequence[str], n_rows: int, rows_per_range: int = ROWS_PER_RANGE,
-    seed: int = 17,
-) -> list[tuple]:
-    """Sort-key bounds splitting ``df`` into ranges of about ``rows_per_range`` rows."""
-    n_ranges = min(MAX_RANGES, math.ceil(n_rows / rows_per_range))
-    if n_ranges <= 1:
-        return []
-    fraction = min(1.0, SAMPLE_PER_RANGE * n_ranges / n_rows)
-    sample = [tuple(r) for r in df.select(*keys).sample(False, fraction, seed).collect()]
-    sample = sorted(s for s in sample if all(v is not None for v in s))
-    if not sample:
-        return []
-    step = len(sample) / n_ranges
-    picked = [sample[min(len(sample) - 1, int(step * i))] for i in range(1, n_ranges)]
-    return sorted(set(picked))
+from storelens.runtime import cut_lineage
 
 
 def running_total(
@@ -73,7 +22,6 @@ def running_total(
     weight: str | None = None,
     by: Sequence[str] = (),
     name: str = "rank",
-    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``name`` = running sum of ``weight`` (1 per row when None) in ascending order of
     ``keys`` within each group of ``by``; with no weight this is the rank 1..n.
@@ -81,49 +29,35 @@ def running_total(
     ``keys`` should make the order total (end with a unique key); rows equal in all keys
     get distinct ranks in an unspecified order. Null keys sort first. ``by`` must have few
     distinct values (strata, column names): the offset table has one row per group and
-    range. The input is scanned several times (count, sample, numbering), so pass a
-    materialised or cheap DataFrame.
+    partition.
     """
     by = list(by)
-    keys = list(keys)
-    w_col = F.lit(1).cast("long") if weight is None else F.col(weight)
+    amount = F.lit(1).cast("long") if weight is None else F.col(weight)
     order = [F.col(k).asc_nulls_first() for k in keys]
-    n_rows = df.count()
-    bounds = range_bounds(df, by + keys, n_rows, rows_per_range)
-    if not bounds:
-        w = (Window.partitionBy(*by) if by else Window).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return df.withColumn(name, F.sum(w_col).over(w))
-    types = [df.schema[c].dataType for c in by + keys]
-    bound_cols = [_literal_struct(b, types) for b in bounds]
-    keyed = df.withColumn("_range", _range_of(_key_struct(df, by + keys), bound_cols, 0, len(bounds)))
-    counts = keyed.groupBy(*by, "_range").agg(F.sum(w_col).alias("_n"))
-    before = (Window.partitionBy(*by) if by else Window).orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        *by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    dealt = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in by], *order)
+    # Written before it is read twice: the partitions must be the same both times.
+    dealt = cut_lineage(dealt.withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy(*by, "_range").agg(F.sum(amount).alias("_n")).select(
+        *[F.col(k).alias(f"_by_{k}") for k in by], F.col("_range").alias("_of"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
     inside = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    same = dealt["_range"] == offsets["_of"]
+    for k in by:
+        same &= dealt[k].eqNullSafe(offsets[f"_by_{k}"])
     return (
-        keyed.join(F.broadcast(offsets), [*by, "_range"])
-        .withColumn(name, F.col("_offset") + F.sum(w_col).over(inside))
-        .drop("_range", "_offset")
+        dealt.join(F.broadcast(offsets), same)
+        .withColumn(name, F.col("_offset") + F.sum(amount).over(inside))
+        .select(*df.columns, name)
     )
 
 
 def global_rank(
-    df: DataFrame,
-    keys: Sequence[str],
-    by: Sequence[str] = (),
-    name: str = "rank",
-    rows_per_range: int = ROWS_PER_RANGE,
+    df: DataFrame, keys: Sequence[str], by: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:
     """Rank 1..n in ascending order of ``keys`` within each group of ``by``
     (see :func:`running_total`)."""
-    return running_total(df, keys, None, by, name, rows_per_range).withColumn(
-        name, F.col(name).cast("long")
-    )
+    return running_total(df, keys, None, by, name).withColumn(name, F.col(name).cast("long"))

@@ -8,11 +8,14 @@ percentile edges (four numbers), frequency and monetary use the distributed glob
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import ceil_div, small_table_rank
 from storelens.operators.ranking import global_rank
+from storelens.runtime import cut_lineage
 
 RECENCY_QUANTILES = [0.2, 0.4, 0.6, 0.8]
 
@@ -29,28 +32,31 @@ def snapshot_time(enriched: DataFrame):
     return row.snapshot if row else None
 
 
-def _ntz_literal(value) -> Column:
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
 def rfm_metrics(enriched: DataFrame, snapshot=None) -> DataFrame:
     """Per customer: ``Recency`` (whole 24-hour periods from the last order to the
-    snapshot), ``Frequency`` (distinct orders) and ``Monetary`` (net revenue)."""
-    dated = dated_customer_lines(enriched)
-    if snapshot is None:
-        snapshot = snapshot_time(enriched)
-    orders = dated.groupBy("order_id", "user_id").agg(
-        F.max("order_date").alias("_last"), F.sum("net_revenue").alias("_net")
+    snapshot), ``Frequency`` (distinct orders) and ``Monetary`` (net revenue).
+
+    Without a ``snapshot`` it is 24 hours after the last order of all, taken from the
+    customers' own rows, so the lines are read once. Money is added up as decimals: equal
+    totals are equal, in whatever order Spark adds them.
+    """
+    orders = dated_customer_lines(enriched).groupBy("order_id", "user_id").agg(
+        F.max("order_date").alias("_last"),
+        F.sum(F.col("net_revenue").cast("decimal(38, 8)")).alias("_net"),
     )
-    per_user = orders.groupBy("user_id").agg(
+    per_user = cut_lineage(orders.groupBy("user_id").agg(
         F.max("_last").alias("_last"),
         F.count(F.lit(1)).alias("Frequency"),
         F.sum("_net").alias("Monetary"),
-    )
-    snap = _ntz_literal(snapshot) if snapshot is not None else F.lit(None).cast("timestamp_ntz")
+    ))
+    if snapshot is None:
+        last = per_user.agg(F.max("_last")).first()[0]
+        snapshot = last + timedelta(hours=24) if last else None
+    # Wall-clock times are subtracted as they are: no time zone can lengthen or shorten a day.
+    age = F.lit(snapshot.isoformat(sep=" ") if snapshot else None).cast("timestamp_ntz") - F.col("_last")
     return per_user.select(
         "user_id",
-        F.timestamp_diff("DAY", F.col("_last"), snap).cast("long").alias("Recency"),
+        F.extract(F.lit("DAY"), age).cast("long").alias("Recency"),
         F.col("Frequency").cast("long").alias("Frequency"),
         F.col("Monetary").cast("double").alias("Monetary"),
     )

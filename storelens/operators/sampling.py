@@ -52,9 +52,10 @@ def stratum_quotas(counts: DataFrame, n: int, by: str = "order_year") -> DataFra
     earlier = size_order.rowsBetween(Window.unboundedPreceding, -1)
     t = counts.withColumn("_total", F.sum("n_lines").over(everything))
     t = t.withColumn("_m", F.least(F.lit(n).cast("long"), F.col("_total")))
-    t = t.withColumn(
-        "_base", F.round(F.col("n_lines") / F.col("_total") * F.col("_m")).cast("long")
-    )
+    # In whole numbers, since a quotient of doubles can fall just below a half.
+    t = t.withColumn("_base", F.expr(
+        "cast((2 * cast(n_lines as decimal(19, 0)) * _m + _total) div (2 * _total) as long)"
+    ))
     t = t.withColumn("_rest", F.col("_m") - F.sum("_base").over(everything))
     t = t.withColumn("_room_up", F.col("n_lines") - F.col("_base"))
     t = t.withColumn("_room_down", F.col("_base"))
@@ -84,11 +85,3 @@ def stratified_sample(
         .filter(F.col("_pos") <= F.col("quota"))
         .drop("_h", "_pos", "quota")
     )
-
-
-def concat_samples(frames: Sequence[DataFrame]) -> DataFrame:
-    """UNION ALL of per-stratum samples, matching columns by name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -17,9 +17,8 @@ RFM_COLUMNS = ["user_id", "Recency", "Frequency", "Monetary"]
 
 
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """RFM metrics per customer, materialised once: scores, features and clusters all
-    read it several times."""
-    return cut_lineage(rf.rfm_metrics(enrich_revenue(read_order_lines(spark, tables_dir))))
+    """RFM metrics per customer of the whole line table."""
+    return rf.rfm_metrics(enrich_revenue(read_order_lines(spark, tables_dir)))
 
 
 def snapshot_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,24 +108,24 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.cluster_profile(rfm, assignments(rfm))
 
 
-def clustered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_order_lines(spark, tables_dir).dropDuplicates(["line_id"])
-    rfm = rf.rfm_metrics(enrich_revenue(lines))
-    return cl.attach_clusters(lines, assignments(cut_lineage(rfm)))
-
-
 def attach_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clustered_lines(spark, tables_dir).select(
+    lines = read_order_lines(spark, tables_dir).dropDuplicates(["line_id"])
+    return cl.attach_clusters(lines, assignments(customer_rfm(spark, tables_dir))).select(
         "line_id", "user_id", "category1", "branch_region", "Cluster_KMeans"
     )
 
 
+def _cluster_share(spark: SparkSession, tables_dir: str, dimension: str) -> DataFrame:
+    lines = read_order_lines(spark, tables_dir).dropDuplicates(["line_id"])
+    return cl.cluster_share(lines, assignments(customer_rfm(spark, tables_dir)), dimension)
+
+
 def cluster_region_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cl.cluster_share(clustered_lines(spark, tables_dir), "branch_region")
+    return _cluster_share(spark, tables_dir, "branch_region")
 
 
 def cluster_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cl.cluster_share(clustered_lines(spark, tables_dir), "category1")
+    return _cluster_share(spark, tables_dir, "category1")
 
 
 def top_regions_per_cluster(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -140,7 +139,7 @@ def top_categories_per_cluster(spark: SparkSession, tables_dir: str, k: int = 5)
 def segment_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue, active customers and orders per compact RFM segment and month."""
     enriched = enrich_revenue(read_order_lines(spark, tables_dir))
-    rfm = cut_lineage(rf.rfm_metrics(enriched))
+    rfm = rf.rfm_metrics(enriched)
     segments = rf.rfm_segments(rf.rfm_composite(rf.rfm_scores(rfm))).select("user_id", "Segment")
     dated = rf.dated_customer_lines(enriched)
     return (
@@ -171,7 +170,7 @@ d as (select * from e where user_id is not null and order_date is not null),
 s as (select max(order_date) + interval 24 hours as snapshot from d),
 m as (
   select user_id, max(order_date) as last_order, count(distinct order_id) as Frequency,
-         sum(net_revenue) as Monetary
+         sum(cast(net_revenue as decimal(38, 8))) as Monetary
   from d group by user_id
 )
 select user_id,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from storelens.operators import rfm as rf
 from storelens.operators import sampling as sp
 from storelens.operators import similarity as sm
 from storelens.runtime import cut_lineage, new_run_folder
-from storelens.sources.sinks import save_table, saved_table
+from storelens.sources.sinks import IncompleteTableError, save_table, saved_table
 from storelens.sources.tables import read_order_lines
 
 SAMPLE_COLUMNS = [
@@ -67,44 +70,51 @@ def run_all_stages(
     """
     out = (out_dir or new_run_folder(spark, "all-stages")).rstrip("/")
 
-    def save(name: str, df: DataFrame) -> DataFrame:
-        return save_table(df, f"{out}/{name}", resume=True)[0]
+    def save(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        try:
+            table = saved_table(spark, f"{out}/{name}")
+        except IncompleteTableError:
+            table = None
+        return save_table(build(), f"{out}/{name}", resume=True)[0] if table is None else table
 
-    enriched = save("enriched", rv.enrich_revenue(read_order_lines(spark, tables_dir))
+    enriched = save("enriched", lambda: rv.enrich_revenue(read_order_lines(spark, tables_dir))
                     .select(*rv.ENRICHED_COLUMNS))
-    suite = rv.revenue_report_suite(enriched)
+
+    # What several tables are made from is computed when the first of them is missing.
+    suite = cache(lambda: cut_lineage(rv.revenue_report_suite(enriched)))
+    rfm = cache(lambda: rf.rfm_metrics(enriched))
+    segmented = cache(lambda: cut_lineage(rf.rfm_segments(rf.rfm_composite(rf.rfm_scores(rfm())))))
+    features = cache(lambda: cut_lineage(cl.standardize_features(rf.rfm_log_features(rfm()))))
+    clusters = cache(lambda: cut_lineage(cl.kmeans_assign(features(), 3, kmeans_restarts)))
+
+    def forecast() -> DataFrame:
+        series = cut_lineage(fc.monthly_series(enriched))
+        split = fc.holdout_split(series)
+        model = fc.fit_trend(split)
+        timeline = fc.forecast_timeline(fc.predict_trend(split, model), fc.forecast_revenue(series, model))
+        return timeline.select("month", "t", "kind", "actual", F.col("value").alias("pred"))
+
+    def mined() -> DataFrame:
+        multi = cut_lineage(bk.multi_item_baskets(bk.build_baskets(enriched)))
+        return mn.frequent_itemsets(bk.prune_baskets(multi, bk.top_items(bk.item_frequencies(multi), 500)), 0.02)
+
     for report in rv.SUITE_REPORTS:
-        save(f"report_{report}", suite.filter(F.col("report") == report))
-
-    series = fc.monthly_series(enriched)
-    split = fc.holdout_split(series)
-    model = fc.fit_trend(split)
-    save("forecast", fc.forecast_timeline(fc.predict_trend(split, model),
-                                          fc.forecast_revenue(series, model))
-         .select("month", "t", "kind", "actual", F.col("value").alias("pred")))
-
-    multi = bk.multi_item_baskets(bk.build_baskets(enriched))
-    pruned = bk.prune_baskets(multi, bk.top_items(bk.item_frequencies(multi), 500))
-    itemsets = save("itemsets", mn.frequent_itemsets(pruned, 0.02))
-    save("rules", mn.association_rules(itemsets, 1.0).select(
+        save(f"report_{report}", lambda report=report: suite().filter(F.col("report") == report))
+    save("forecast", forecast)
+    itemsets = save("itemsets", mined)
+    save("rules", lambda: mn.association_rules(itemsets, 1.0).select(
         "antecedents", "consequents", "antecedent_support", "consequent_support", "support",
         "confidence", "lift",
     ))
-
-    save("similar_items", sm.similar_items(sm.item_similarity(sm.user_item_interactions(enriched)), 10))
-
-    rfm = cut_lineage(rf.rfm_metrics(enriched))
-    segmented = rf.rfm_segments(rf.rfm_composite(rf.rfm_scores(rfm)))
-    features = cut_lineage(cl.standardize_features(rf.rfm_log_features(rfm)))
-    clusters = cut_lineage(cl.kmeans_assign(features, 3, kmeans_restarts))
-    save("customers", segmented.join(clusters, "user_id", "left").select(
+    save("similar_items", lambda: sm.similar_items(sm.item_similarity(sm.user_item_interactions(enriched)), 10))
+    save("customers", lambda: segmented().join(clusters(), "user_id", "left").select(
         "user_id", "Recency", "Frequency", "Monetary", "R_score", "F_score", "M_score",
         "RFM_Score", "RFM_Sum", "Segment", "Cluster_KMeans",
     ))
-    save("segment_profile", rf.segment_profile(segmented))
-    save("elbow", spark.createDataFrame(cl.kmeans_elbow(features, range(1, 11), kmeans_restarts),
-                                        "k int, wcss double"))
-    save("cluster_profile", cl.cluster_profile(rfm, clusters))
+    save("segment_profile", lambda: rf.segment_profile(segmented()))
+    save("elbow", lambda: spark.createDataFrame(
+        cl.kmeans_elbow(features(), range(1, 11), kmeans_restarts), "k int, wcss double"))
+    save("cluster_profile", lambda: cl.cluster_profile(rfm(), clusters()))
 
     counts = [(name, saved_table(spark, f"{out}/{name}").count()) for name in TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -123,7 +133,7 @@ t as (
          least(5000000, sum(n_lines) over ()) as m
   from c
 ),
-b as (select *, cast(round(n_lines / total * m) as bigint) as base from t),
+b as (select *, cast((2 * n_lines * m + total) // (2 * total) as bigint) as base from t),
 r as (
   select *, m - sum(base) over () as rest,
          coalesce(sum(n_lines - base) over (order by n_lines desc, order_year

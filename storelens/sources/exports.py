@@ -28,7 +28,7 @@ TEXT_FIELDS = [
 ID_PATTERN = r"^[0-9]{1,18}$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Accepted date forms: YYYY-MM-DD HH:MM:SS, YYYY-MM-DDTHH:MM:SS, or YYYY-MM-DD (midnight).
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9]))?$"
 
 
 def trim_text(c: Column) -> Column:

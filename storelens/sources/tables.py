@@ -94,11 +94,14 @@ def read_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_line_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The legacy till export, read with its declared text schema."""
-    df = spark.read.schema(schema_of(LINE_EXPORT_COLUMNS)).parquet(
-        table_path(tables_dir, LINE_EXPORTS)
-    )
-    return check_columns(df, LINE_EXPORT_COLUMNS)
+    """The legacy till export, read with its declared text schema; a column that the file
+    lacks is an error, not a column of nulls."""
+    path = table_path(tables_dir, LINE_EXPORTS)
+    stored = spark.read.parquet(path).columns
+    missing = [c for c in LINE_EXPORT_COLUMNS if c not in stored]
+    if missing:
+        raise SchemaError(f"missing columns: {missing}")
+    return spark.read.schema(schema_of(LINE_EXPORT_COLUMNS)).parquet(path)
 
 
 def read_carts(spark: SparkSession, tables_dir: str) -> DataFrame:

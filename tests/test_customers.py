@@ -91,11 +91,12 @@ def test_rank_scores_follow_rank_quintiles(spark, n):
     assert [r.M_score for r in by_money] == _qcut_like(n)
 
 
-def test_rank_scores_many_ranges(spark):
-    rfm = _rfm(spark, [(i, 1, i % 3, float(i % 7)) for i in range(2000)])
+@pytest.mark.parametrize("partitions", [1, 7, 200])
+def test_ranks_do_not_depend_on_partitions(spark, partitions):
+    rfm = _rfm(spark, [(i, 1, i % 3, float(i % 7)) for i in range(2000)]).repartition(partitions)
     from storelens.operators.ranking import global_rank
 
-    ranked = global_rank(rfm, ["Frequency", "user_id"], rows_per_range=150).toPandas()
+    ranked = global_rank(rfm, ["Frequency", "user_id"]).toPandas()
     expected = rfm.toPandas().sort_values(["Frequency", "user_id"]).user_id.tolist()
     assert ranked.sort_values("rank").user_id.tolist() == expected
     assert sorted(ranked["rank"]) == list(range(1, 2001))
