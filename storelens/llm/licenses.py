@@ -52,25 +52,39 @@ def rarity(places: DataFrame) -> dict[str, int]:
     return {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}
 
 
-def starts(text: str, documents: dict[str, int]) -> Column:
-    """Word numbers at which a phrase starts: its rarest word is looked up, then the others at
-    their distances from it."""
-    phrase = text.split()
-    rarest = min(range(len(phrase)), key=lambda i: (documents.get(phrase[i], 0), i))
-    anchors = F.filter("places", lambda p: p["word"] == phrase[rarest])
-    at = F.transform(anchors, lambda p: p["at"] - rarest)
-    return F.filter(at, lambda a: F.forall(F.array(*(F.struct(F.lit(w).alias("w"), F.lit(i).alias("i")) for i, w in enumerate(phrase))), lambda x: F.array_contains("places", F.struct((a + x["i"]).alias("at"), x["w"].alias("word")))))
+def constant(words: list[tuple[int, str]]) -> Column:
+    return F.array(*(F.struct(F.lit(i).alias("at"), F.lit(w).alias("word")) for i, w in words))
+
+
+def pattern(label: str, text: str, key: str, documents: dict[str, int]) -> Column:
+    """A notice or phrase: the words of its key phrase by their distance from the start, its
+    rarest one first, and all of its words by their distance from the key phrase."""
+    phrase = [*enumerate(key.split())]
+    rarest = min(phrase, key=lambda p: (documents.get(p[1], 0), p[0]))
+    before = len(text[: text.index(key)].split())
+    return F.struct(
+        F.lit(label).alias("label"),
+        constant([rarest, *(p for p in phrase if p != rarest)]).alias("key"),
+        constant([(i - before, w) for i, w in enumerate(text.split())]).alias("words"),
+    )
+
+
+def stands(word: Column, start: Column) -> Column:
+    """Whether a pattern's word stands at its distance from a start."""
+    return F.array_contains("places", F.struct((start + word["at"]).alias("at"), word["word"].alias("word")))
 
 
-def likeness(text: str, key: str, documents: dict[str, int]) -> Column:
+def starts(pattern: Column) -> Column:
+    """Word numbers at which a key phrase starts: its rarest word is looked up, then the others
+    at their distances from it."""
+    rarest = F.get(pattern["key"], F.lit(0))
+    anchors = F.filter("places", lambda p: p["word"] == rarest["word"])
+    return F.filter(F.transform(anchors, lambda p: p["at"] - rarest["at"]), lambda a: F.forall(pattern["key"], lambda w: stands(w, a)))
+
+
+def likeness(pattern: Column) -> Column:
     """The largest share of a notice's words that stand at their places around its key phrase."""
-    notice = text.split()
-    before = text[: text.index(key)].split()
-    expected = F.array(*(F.struct(F.lit(w).alias("w"), F.lit(i - len(before)).alias("i")) for i, w in enumerate(notice)))
-    shares = F.transform(
-        starts(key, documents),
-        lambda a: F.size(F.filter(expected, lambda x: F.array_contains("places", F.struct((a + x["i"]).alias("at"), x["w"].alias("word"))))) / len(notice),
-    )
+    shares = F.transform(starts(pattern), lambda a: F.size(F.filter(pattern["words"], lambda w: stands(w, a))) / F.size(pattern["words"]))
     return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 
@@ -87,8 +101,10 @@ def scan(docs: DataFrame) -> DataFrame:
     )
     places = split.select("doc_id", (F.size("w") - blank.cast("int")).cast("long").alias("n_words"), found.alias("places"))
     documents = rarity(places)
-    phrases = F.array(*(F.struct(F.lit(label).alias("label"), starts(text, documents).alias("starts")) for text, label in PHRASES.items()))
-    notices = F.array(*(F.struct(F.lit(label).alias("label"), likeness(text, key, documents).alias("likeness")) for label, text, key in NOTICES))
+    phrases = F.array(*(pattern(label, text, text, documents) for text, label in PHRASES.items()))
+    notices = F.array(*(pattern(*notice, documents) for notice in NOTICES))
+    phrases = F.transform(phrases, lambda p: F.struct(p["label"].alias("label"), starts(p).alias("starts")))
+    notices = F.transform(notices, lambda p: F.struct(p["label"].alias("label"), likeness(p).alias("likeness")))
     return places.select("doc_id", "n_words", phrases.alias("phrases"), notices.alias("notices"))
 
 
