@@ -30,7 +30,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Memory bounds; neither changes a result. Longer texts are encoded in segments of about
 #: SEGMENT characters, ending at a certain cut. A worker forgets its fragments at CACHED.
 SEGMENT = 1 << 20
-CACHED = 200_000
+CACHED = 100_000
 
 
 def byte_of_symbol() -> dict[str, int]:

@@ -106,7 +106,7 @@ def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least.append(least_hashes(s) if len(s) else None)
             held.append(s)
             texts, size = texts + 1, size + len(s)
-            if size > 1_000_000:
+            if size > 500_000:
                 known, counts = fold()
                 held, size = [], 0
         yield rows(doc_id=batch.column("doc_id"), text_id=batch.column("text_id"), set_id=names, n_shingles=sizes, least=least)

@@ -52,7 +52,7 @@ EDGES = ".,;:!?\"'()[]{}*#%&_-|/\\<>=+~`^“”‘’«»…¿¡"
 LONGEST_WORD = 40
 #: Lengths of n-grams that can mark toxic text, with a mark at the word's start and end.
 SIZES = (4, 5, 6, 7)
-CACHED = 200_000
+CACHED = 100_000
 
 
 def ngrams(word: str, sizes: tuple[int, ...] = SIZES) -> set[str]:
