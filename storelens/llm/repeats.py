@@ -85,12 +85,12 @@ def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, docs = [], []
             for doc, version, text in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns), strict=True):
                 for gram, around, position, first, last in anchors(np.frombuffer(text.encode(), np.uint8)):
-                    found.append((gram, around >> np.uint64(33), place_of(position, first, last, version)))
+                    found.append((gram, around, place_of(position, first, last, version)))
                     docs.append(np.full(len(gram), doc))
             if found:
                 gram, around, place = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield pa.record_batch(
-                    {"lead": gram.view(np.int64), "around": around.astype(np.int32), "doc": np.concatenate(docs), "place": place}
+                    {"lead": gram.view(np.int64), "around": around.view(np.int64), "doc": np.concatenate(docs), "place": place}
                 )
 
 
@@ -167,7 +167,7 @@ def repeats(texts: DataFrame) -> DataFrame:
     """The places of all repeats by document: doc, version and places. ``texts`` has doc,
     version and text."""
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = texts.mapInArrow(suffixes, "lead long, around int, doc long, place long")
+    dealt = texts.mapInArrow(suffixes, "lead long, around long, doc long, place long")
     dealt = dealt.repartitionByRange(buckets, "lead", "around", "doc", "place")
     compared = saved(dealt.mapInPandas(compare_suffixes, "doc long, place long, whole boolean"), "repeated-anchors")
 

@@ -6,6 +6,8 @@ import hashlib
 import os
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -62,6 +64,20 @@ def test_repeats_leave_other_columns_and_odd_rows(spark):
     assert {(r["doc"], r["text"], r["n_chars"]) for r in kept.collect()} == {("a", text, 5), ("b", None, 0), ("c", "", 0), (None, "", 0)}
 
 
+def test_a_common_line_in_many_contexts_is_no_repeat():
+    # Made-up random bytes around one line, which leads all its windows.
+    rng = np.random.default_rng(1)
+    lines = rng.integers(97, 123, (4000, repeats.GRAM), np.uint8)
+    leads = [repeats.mix(repeats.hashes_of_ranges(repeats.range_sums(x), np.array([0]), np.array([repeats.GRAM])))[0] for x in lines]
+    contexts = rng.integers(97, 123, (250_000, 160), np.uint8)
+    contexts[:, 60:100] = lines[np.argmin(leads)]
+    texts = [part.tobytes().decode() for part in np.split(contexts, 50)]
+    rows = pa.record_batch({"doc": np.arange(50), "version": np.zeros(50, np.int64), "text": texts})
+    anchors = pd.concat(b.to_pandas() for b in repeats.suffixes(iter([rows])))
+    assert anchors["lead"].value_counts().iloc[0] > 200_000
+    assert not any(found["whole"].any() for found in repeats.compare_suffixes(iter([anchors])))
+
+
 def test_benchmark_items_are_found_by_containment(spark):
     item = words(6, 40)
     part = " ".join(item.split()[:34])
