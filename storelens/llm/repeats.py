@@ -13,8 +13,9 @@ fills many buckets is split like any other. Each bucket is sorted by multikey qu
   across bucket boundaries, the single windows are dealt, sorted and compared the same way.
 
 Earlier means a smaller doc_id, or an earlier start in the same document. Documents without an
-id come last. Rows that share an id are told apart by their texts; copies of such a row count
-as the same document. Null and empty texts have no bytes. Pieces are compared by 64-bit hashes.
+id come last. Rows that share an id are told apart by a 64-bit hash of their texts, the
+version; copies of such a row count as the same document, so each keeps what the document keeps.
+Null and empty texts have no bytes. Pieces are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -34,18 +35,21 @@ LENGTH = 100
 GRAM = 40
 LAST = 2**63 - 1
 
-#: A place is one number: 15 bits that tell apart texts of one id, the anchor's byte position,
-#: and how far before it the first and the last of its windows start (6 bits each).
+#: What names a document.
+KEY = ["doc", "version"]
+
+#: A place is one number: the anchor's byte position, and how far before it the first and the
+#: last of its windows start (6 bits each).
 _LOW = np.uint64(PIECE - 1)
 
 
-def place_of(position: np.ndarray, first: np.ndarray, last: np.ndarray, text: int) -> np.ndarray:
-    return (text << 48) + (position << 12) + ((position - first) << 6) + (position - last)
+def place_of(position: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return (position << 12) + ((position - first) << 6) + (position - last)
 
 
 def windows_of(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts of the first and the last window of each place."""
-    position = (place >> 12) & (2**36 - 1)
+    position = place >> 12
     return position - ((place >> 6) & 63), position - (place & 63)
 
 
@@ -82,16 +86,14 @@ def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchored suffixes of (doc, version, text)."""
     for batch in batches:
         for at in range(0, len(batch), 1000):
-            found, docs = [], []
+            found = []
             for doc, version, text in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns), strict=True):
                 for gram, around, position, first, last in anchors(np.frombuffer(text.encode(), np.uint8)):
-                    found.append((gram, around, place_of(position, first, last, version)))
-                    docs.append(np.full(len(gram), doc))
+                    key = (np.full(len(gram), k) for k in (doc, version))
+                    found.append((gram.view(np.int64), around.view(np.int64), *key, place_of(position, first, last)))
             if found:
-                gram, around, place = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.record_batch(
-                    {"lead": gram.view(np.int64), "around": around.view(np.int64), "doc": np.concatenate(docs), "place": place}
-                )
+                columns = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pa.record_batch(dict(zip(["lead", "around", *KEY, "place"], columns, strict=True)))
 
 
 def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,8 +108,8 @@ def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = starts[(starts >= offset) & (starts < offset + PIECE - LENGTH)]
                 if len(own):
                     hashes = mix(hashes_of_ranges(range_sums(piece), own - offset, own - offset + LENGTH))
-                    place = place_of(own, own, own, version.as_py())
-                    yield pa.record_batch({"lead": hashes.view(np.int64), "doc": np.full(len(own), doc.as_py()), "place": place})
+                    key = {k: np.full(len(own), v.as_py()) for k, v in zip(KEY, (doc, version), strict=True)}
+                    yield pa.record_batch({"lead": hashes.view(np.int64), **key, "place": place_of(own, own, own)})
 
 
 def multikey_order(*keys: np.ndarray) -> np.ndarray:
@@ -140,7 +142,7 @@ def sorted_bucket(batches: Iterator[pd.DataFrame], keys: list[str]) -> list[np.n
 
 def compare_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Anchors that repeat the one before them as a whole, and those to be looked at closely."""
-    lead, around, doc, place = sorted_bucket(batches, ["lead", "around", "doc", "place"])
+    lead, around, doc, version, place = sorted_bucket(batches, ["lead", "around", *KEY, "place"])
     if len(lead):
         same_lead = np.concatenate(([False], lead[1:] == lead[:-1]))
         whole = same_lead & np.concatenate(([False], around[1:] == around[:-1]))
@@ -148,42 +150,51 @@ def compare_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         differ = np.bincount(run, ~whole) > 1
         differ[[0, -1]] = True  # these may go on in the next bucket
         kept = whole | differ[run]
-        yield pd.DataFrame({"doc": doc[kept], "place": place[kept], "whole": whole[kept]})
+        yield pd.DataFrame({"doc": doc[kept], "version": version[kept], "place": place[kept], "whole": whole[kept]})
 
 
 def compare_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Windows that repeat an earlier one. The first window of a bucket, and the first one of
     its last run, are marked as its edges: only other buckets can tell."""
-    lead, doc, place = sorted_bucket(batches, ["lead", "doc", "place"])
+    lead, doc, version, place = sorted_bucket(batches, ["lead", *KEY, "place"])
     if len(lead):
         repeat = np.concatenate(([False], lead[1:] == lead[:-1]))
         edge = np.zeros(len(lead), bool)
         edge[[0, np.searchsorted(lead, lead[-1])]] = True
         kept = repeat | edge
-        yield pd.DataFrame({"lead": lead[kept], "doc": doc[kept], "place": place[kept], "edge": edge[kept]})
+        columns = {"lead": lead, "doc": doc, "version": version, "place": place, "edge": edge}
+        yield pd.DataFrame({k: v[kept] for k, v in columns.items()})
+
+
+def one_of_each(texts: DataFrame) -> DataFrame:
+    """``texts`` (doc, version and text) without copies of a row. They are few as a rule, so
+    only rows that have copies are grouped with their texts."""
+    copied = saved(texts.groupBy(KEY).agg(F.count("*").alias("n")).where("n > 1").select(KEY), "copied-rows")
+    return texts.join(copied, KEY, "left_anti").unionByName(texts.join(copied, KEY, "left_semi").dropDuplicates(KEY))
 
 
 def repeats(texts: DataFrame) -> DataFrame:
     """The places of all repeats by document: doc, version and places. ``texts`` has doc,
-    version and text."""
+    version and text, and no row twice."""
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = texts.mapInArrow(suffixes, "lead long, around long, doc long, place long")
-    dealt = dealt.repartitionByRange(buckets, "lead", "around", "doc", "place")
-    compared = saved(dealt.mapInPandas(compare_suffixes, "doc long, place long, whole boolean"), "repeated-anchors")
-
-    version = F.shiftright("place", 48).cast("int").alias("version")
-    unclear = compared.where("not whole").groupBy("doc", version).agg(F.collect_list("place").alias("places"))
-    single = texts.join(unclear, ["doc", "version"]).select("doc", "version", "text", "places")
-    single = single.mapInArrow(windows, "lead long, doc long, place long")
-    single = single.repartitionByRange(buckets, "lead", "doc", "place")
-    found = single.mapInPandas(compare_windows, "lead long, doc long, place long, edge boolean")
+    place = [*KEY, "place"]
+    dealt = texts.mapInArrow(suffixes, "lead long, around long, doc long, version long, place long")
+    dealt = dealt.repartitionByRange(buckets, "lead", "around", *place)
+    compared = dealt.mapInPandas(compare_suffixes, "doc long, version long, place long, whole boolean")
+    compared = saved(compared, "repeated-anchors")
+
+    unclear = compared.where("not whole").groupBy(KEY).agg(F.collect_list("place").alias("places"))
+    single = texts.join(unclear, KEY).select(*KEY, "text", "places")
+    single = single.mapInArrow(windows, "lead long, doc long, version long, place long")
+    single = single.repartitionByRange(buckets, "lead", *place)
+    found = single.mapInPandas(compare_windows, "lead long, doc long, version long, place long, edge boolean")
     found = saved(found, "repeated-windows")
 
     edges = found.where("edge")
-    first = edges.groupBy("lead").agg(F.min(F.struct("doc", "place")).alias("first"))
-    later = edges.join(first, "lead").where(F.struct("doc", "place") != F.col("first")).select("doc", "place")
-    places = compared.where("whole").select("doc", "place").union(found.where("not edge").select("doc", "place"))
-    return places.union(later).groupBy("doc", version).agg(F.collect_list("place").alias("places"))
+    first = edges.groupBy("lead").agg(F.min(F.struct(place)).alias("first"))
+    later = edges.join(first, "lead").where(F.struct(place) != F.col("first")).select(place)
+    places = compared.where("whole").select(place).union(found.where("not edge").select(place))
+    return places.union(later).groupBy(KEY).agg(F.collect_list("place").alias("places"))
 
 
 def cut(text: Column | str, places: Column | str, characters: bool = False) -> Column:
@@ -215,10 +226,10 @@ def cut(text: Column | str, places: Column | str, characters: bool = False) -> C
 def without_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     """All rows and columns of ``docs`` (doc_id, text and others) and a column ``cut`` with
     what is left of each text."""
-    own = {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)), "version": F.shiftrightunsigned(F.xxhash64("text"), 49)}
-    keyed = docs.select(F.struct("*").alias("row"), *(c.cast("long" if k == "doc" else "int").alias(k) for k, c in own.items()))
-    texts = keyed.where("row.text != ''").select("doc", "version", F.col("row.text").alias("text"))
-    joined = keyed.join(repeats(texts), ["doc", "version"], "left")
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc")
+    keyed = docs.select(F.struct("*").alias("row"), doc, F.xxhash64("text").alias("version"))
+    texts = keyed.where("row.text != ''").select(*KEY, F.col("row.text").alias("text"))
+    joined = keyed.join(repeats(one_of_each(texts)), KEY, "left")
     return joined.select("row", cut("row.text", "places", characters).alias("cut")).select("row.*", "cut")
 
 

@@ -78,6 +78,26 @@ def test_a_common_line_in_many_contexts_is_no_repeat():
     assert not any(found["whole"].any() for found in repeats.compare_suffixes(iter([anchors])))
 
 
+def test_copies_of_a_row_keep_their_text(spark):
+    text, other = words(10, 60), words(11, 60)
+    rows = [(1, text), (1, text), (1, other), (None, words(12, 60)), (None, words(12, 60)), (2, text)]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    left = sorted((r["doc_id"] or 0, bytes(r["cut"]["kept"]).decode()) for r in found)
+    assert left == sorted([(d or 0, t if d != 2 else "") for d, t in rows])
+
+
+def test_texts_without_an_id_are_told_apart(spark):
+    # Each text repeats a passage at a place of its own.
+    shared, n = words(13, 30), 1500
+    rows = [(0, shared), *((None, f"{words(100 + i, i % 40)} {i:04} {shared} {i:04}") for i in range(n))]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id is null").collect()
+    assert len(found) == n
+    for r in found:
+        before, kept = r["text"].split(shared)[0], bytes(r["cut"]["kept"]).decode()
+        # A few bytes beside the passage may be the same as in another text.
+        assert len(shared) <= r["cut"]["n_removed"] <= len(shared) + 16 and kept.startswith(before[:-8])
+
+
 def test_benchmark_items_are_found_by_containment(spark):
     item = words(6, 40)
     part = " ".join(item.split()[:34])
