@@ -14,7 +14,10 @@ those are indexed. Index lists and answers are kept short by the relations betwe
   that many lists. Those that do are compared exactly.
 
 Shingles that many documents share come last in the order, so that they are hardly indexed;
-their number is bounded by the share of documents that they must occur in.
+their number is bounded by the share of documents that they must occur in. Their lists are
+long, and serve only pairs that have nothing but frequent shingles in common: those whose
+shingles from this one on are enough for the similarity. For other pairs, the lists that they
+met in and their frequent shingles together must be enough.
 
 Texts that are null or without words have an empty set and are linked with nothing. Rows with
 equal texts are linked, whatever their ids; rows with a null id take part, but name no group.
@@ -44,6 +47,8 @@ FREQUENT = 1 / 1000
 #: A leader's group is dealt to several leaders, of about this many sets each.
 GROUP = 1000
 BLOCK = 256
+#: Pairs that a task holds before it passes them on, about.
+HELD = 1_000_000
 
 
 def spare(size):
@@ -124,18 +129,21 @@ def frequent_shingles(surveyed: DataFrame) -> np.ndarray:
 
 
 def index_entries(frequent: np.ndarray):
-    """Mapper from (set_id, group, text) to an entry for each of a set's first shingles."""
+    """Mapper from (set_id, group, text) to an entry for each of a set's first shingles, with
+    its place in the set, the set's size, and how many of its shingles are frequent."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 2000):
-                part, found, sizes = batch.slice(start, 2000), [], []
+                part, found, sizes, last = batch.slice(start, 2000), [], [], []
                 for text in part.column("text"):
                     s = shingles(text.as_py())
                     n = len(s) - -(-len(s) * TOP // BOTTOM) + int(spare(len(s)))
+                    last.append(0)
                     if len(frequent):
                         common = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                         s = np.concatenate([s[~common], s[common]])
+                        last[-1] = np.count_nonzero(common)
                     found.append(s[:n])
                     sizes.append(len(s))
                 lengths = [len(s) for s in found]
@@ -144,6 +152,7 @@ def index_entries(frequent: np.ndarray):
                         "shingle": np.concatenate(found).view(np.int64),
                         "size": np.repeat(np.array(sizes, np.int32), lengths),
                         "place": np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]),
+                        "frequent": np.repeat(np.array(last, np.int32), lengths),
                         "set_id": np.repeat(part.column("set_id").to_numpy(), lengths),
                         "grp": np.repeat(part.column("grp").to_numpy(), lengths),
                     }
@@ -152,19 +161,21 @@ def index_entries(frequent: np.ndarray):
     return entries
 
 
-def list_pairs(size: np.ndarray, place: np.ndarray, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def list_pairs(size: np.ndarray, place: np.ndarray, group: np.ndarray, frequent: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the pairs in one index list, sorted by size, that may be similar enough and
-    are of different groups."""
+    are of different groups. In the list of a frequent shingle, nothing before it is common."""
     rest = size - place  # common shingles are among those before and those from this one on
-    blocks = [slice(b, b + BLOCK) for b in range(0, len(size), BLOCK)]
-    before, after = ([v[x].max() for x in blocks] for v in (place, rest))
-    for k, x in enumerate(blocks):
-        for m, y in enumerate(blocks[k:], k):
-            if size[y.start] * TOP > size[x][-1] * BOTTOM:
-                break  # this block's sets are too large, and so are all later ones
-            most = min(before[k], before[m]) + min(after[k], after[m])
-            if most * (TOP + BOTTOM) < TOP * (size[x.start] + size[y.start]):
-                continue  # the shingle stands at too different places
+    place = np.zeros_like(place) if frequent else place
+    starts = np.arange(0, len(size), BLOCK)
+    least, largest = size[starts], size[np.minimum(starts + BLOCK, len(size)) - 1]
+    before, after = (np.maximum.reduceat(v, starts) for v in (place, rest))
+    for k, first in enumerate(starts):
+        stop = np.searchsorted(least * TOP, largest[k] * BOTTOM, "right")  # later blocks' sets are too large
+        most = np.minimum(before[k], before[k:stop]) + np.minimum(after[k], after[k:stop])
+        x = slice(first, first + BLOCK)
+        # In the other blocks the shingle stands at too different places, or too late.
+        for m in k + np.flatnonzero(most * (TOP + BOTTOM) >= TOP * (least[k] + least[k:stop])):
+            y = slice(starts[m], starts[m] + BLOCK)
             common = np.minimum(place[x][:, None], place[y]) + np.minimum(rest[x][:, None], rest[y])
             near = common * (TOP + BOTTOM) >= TOP * (size[x][:, None] + size[y])
             near &= group[x][:, None] != group[y]
@@ -174,31 +185,43 @@ def list_pairs(size: np.ndarray, place: np.ndarray, group: np.ndarray) -> Iterat
 
 def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs of sets from index lists, sorted by shingle and size: the number of lists that
-    they met in, and how many they need."""
+    they met in, and how many they need. A pair may come in several rows; the least need holds."""
     rest: pd.DataFrame | None = None
 
-    def pairs(part: pd.DataFrame) -> pd.DataFrame:
-        shingle, sets = part["shingle"].to_numpy(), part["set_id"].to_numpy()
-        size, place = part["size"].to_numpy(np.int64), part["place"].to_numpy(np.int64)
-        group, found = part["grp"].to_numpy(), [np.zeros((0, 3), np.int64)]
+    def counted(found: list[np.ndarray]) -> pd.DataFrame:
+        pairs, met = np.unique(np.concatenate(found), axis=0, return_counts=True)
+        return pd.DataFrame(pairs, columns=["a", "b", "need"]).assign(met=met)
+
+    def pairs(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        shingle, sets, group = (part[c].to_numpy() for c in ("shingle", "set_id", "grp"))
+        size, place, last = (part[c].to_numpy(np.int64) for c in ("size", "place", "frequent"))
+        found, held = [np.zeros((0, 3), np.int64)], 0
         edges = np.flatnonzero(np.diff(shingle)) + 1
         starts, ends = np.concatenate([[0], edges]), np.concatenate([edges, [len(shingle)]])
         changes = np.concatenate([[0], np.cumsum(group[1:] != group[:-1])])
         for a, b in zip(*((x[changes[ends - 1] > changes[starts]]) for x in (starts, ends)), strict=True):
-            for i, j in list_pairs(size[a:b], place[a:b], group[a:b]):
-                x, y, need = sets[a + i], sets[a + j], spare(size[a + i])  # the smaller set's
-                found.append(np.column_stack([np.minimum(x, y), np.maximum(x, y), need]))
-        pairs, met = np.unique(np.concatenate(found), axis=0, return_counts=True)
-        return pd.DataFrame(pairs, columns=["a", "b", "need"]).assign(met=met)
+            frequent = place[a] >= size[a] - last[a]
+            for i, j in list_pairs(size[a:b], place[a:b], group[a:b], frequent):
+                i, j = a + i, a + j
+                enough = -(-(size[i] + size[j]) * TOP // (TOP + BOTTOM))
+                need = np.minimum(spare(size[i]), enough - np.minimum(last[i], last[j]))  # the smaller set's
+                need = np.ones_like(need) if frequent else np.maximum(1, need)
+                found.append(np.column_stack([np.minimum(sets[i], sets[j]), np.maximum(sets[i], sets[j]), need]))
+                held += len(i)
+                if held > HELD:
+                    yield counted(found)
+                    found, held = [], 0
+        if found:
+            yield counted(found)
 
     for batch in batches:
         part = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         last = int(np.searchsorted(part["shingle"].to_numpy(), part["shingle"].iloc[-1]))
         rest = part.iloc[last:]
         if last:
-            yield pairs(part.iloc[:last])
+            yield from pairs(part.iloc[:last])
     if rest is not None:
-        yield pairs(rest)
+        yield from pairs(rest)
 
 
 @F.pandas_udf(BooleanType())
@@ -255,12 +278,12 @@ def group_by_text(docs: DataFrame) -> DataFrame:
     groups = saved(components(links), "leader-groups")
     grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     entries = grouped.select("set_id", F.coalesce("root", "set_id").alias("grp"), "text").mapInArrow(
-        index_entries(frequent_shingles(surveyed)), "shingle long, size int, place int, set_id long, grp long"
+        index_entries(frequent_shingles(surveyed)), "shingle long, size int, place int, frequent int, set_id long, grp long"
     )
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = entries.repartition(parts, "shingle").sortWithinPartitions("shingle", "size")
     met = lists.mapInPandas(candidates, "a long, b long, need long, met long").groupBy("a", "b")
-    more = saved(met.agg(F.sum("met").alias("met"), F.max("need").alias("need")).where("met >= need"), "candidates")
+    more = saved(met.agg(F.sum("met").alias("met"), F.min("need").alias("need")).where("met >= need"), "candidates")
     roots = components(links.union(saved(verified(more.select("a", "b"), sets), "links")))
 
     members = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -6,9 +6,12 @@ import math
 import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from storelens.llm import ngram_join, vectors
+from storelens.llm.shingles import shingles
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -57,6 +60,34 @@ def test_groups_equal_those_of_all_pairs(spark, texts):
     assert {r["doc_id"]: r["component_id"] for r in found} == smallest_reachable([*texts], linked)
 
 
+def pairs_to_compare(texts: list[str], frequent_from: int) -> set[tuple[int, int]]:
+    """Pairs of texts that the index proposes, if no text has a group."""
+    values, counts = np.unique(np.concatenate([shingles(t) for t in texts]), return_counts=True)
+    ids = np.arange(len(texts))
+    rows = pa.record_batch({"set_id": ids, "grp": ids, "text": texts})
+    entries = pd.concat(b.to_pandas() for b in ngram_join.index_entries(values[counts >= frequent_from])(iter([rows])))
+    found = pd.concat(ngram_join.candidates(iter([entries.sort_values(["shingle", "size"])])))
+    found = found.groupby(["a", "b"]).agg({"met": "sum", "need": "min"})
+    return {*found.index[found["met"] >= found["need"]]}
+
+
+def test_a_long_common_passage_alone_makes_no_pairs():
+    texts = [f"{sentence(50, 200)} {' '.join(f'own{i}x{k}' for k in range(34))}" for i in range(60)]
+    assert pairs_to_compare(texts, 20) == set()
+
+
+@pytest.mark.parametrize("frequent_from", [3, 20, 1000])
+def test_no_similar_pair_is_missed(frequent_from):
+    rng, texts = np.random.default_rng(6), []
+    for i in range(150):
+        kept = sentence(60 + i % 3, 150).split()[: rng.integers(130, 151)]
+        shared = sentence(70 + i % 20, int(rng.integers(0, 16))).split()
+        texts.append(" ".join([*shared, *kept, *(f"own{i}x{k}" for k in range(rng.integers(0, 12)))]))
+    sets = [shingle_set(t) for t in texts]
+    similar = {(a, b) for a in range(150) for b in range(a + 1, 150) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert len(similar) > 300 and similar <= pairs_to_compare(texts, frequent_from)
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     rows = [(d, t, d) for d, t in texts.items()] + [(11, "", 0), (None, texts[20], 1), (None, "alone here", 2), (20, texts[20], 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, set_id long")
