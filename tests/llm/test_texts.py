@@ -30,6 +30,14 @@ def test_encoding_equals_that_of_whole_texts(spark):
         assert found[i]["ids"] == ids
         assert found[i]["back"] == tokenizer.decode(ids, skip_special_tokens=False)
     assert found[99]["ids"] is None and found[99]["back"] is None
+    together = rows.select("id", bpe.encode_and_decode("text", path).alias("c")).select("id", "c.*").collect()
+    assert {r["id"]: (r["ids"], r["text"]) for r in together} == {i: (r["ids"], r["back"]) for i, r in found.items()}
+
+
+def test_any_list_of_ids_decodes(spark):
+    rows = spark.createDataFrame([([],), (None,), ([-1, 9**9, None, 39],), ([162, 39],)], "ids array<int>")
+    found = [r[0] for r in rows.coalesce(1).select(bpe.decode("ids", bpe.default_vocabulary())).collect()]
+    assert found == ["", None, "H", "\ufffdH"]
 
 
 def removed_bytes(texts: list[bytes]) -> list[bytes]:
