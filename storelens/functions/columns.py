@@ -18,6 +18,12 @@ def ratio_or_zero(num: Column, den: Column, scale: float = 1.0) -> Column:
     return F.when(den > 0, F.lit(scale) * num / den).otherwise(F.lit(0.0))
 
 
+def broadcast_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """Hints a broadcast of a table that is counted first and has at most ``rows`` rows; a
+    larger one is left to Spark's own choice of join. For tables that are cheap to count."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def ceil_div(a: Column, b: Column) -> Column:
     """Exact ceiling of a / b for integers a >= 0 and b > 0.
 
@@ -31,6 +37,11 @@ def dense_order(*cols: str | Column) -> list[Column]:
     return [col_of(c) for c in cols]
 
 
+def best_first(score: str | Column) -> Column:
+    """Descending order in which scores that differ only by rounding are ties."""
+    return F.round(col_of(score), 12).desc()
+
+
 def small_table_rank(order: Sequence[Column], partition: Sequence[str | Column] = ()) -> Column:
     """row_number over a window, for tables whose size is bounded by a dimension
     (months, categories, regions, clusters), never by the number of lines or customers."""

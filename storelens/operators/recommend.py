@@ -8,10 +8,13 @@ never holds an unbounded group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import small_table_rank
+from storelens.functions.columns import best_first, broadcast_small, small_table_rank
+from storelens.operators.mining import needed_count
 
 
 def cart_entries(carts: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def cart_entries(carts: DataFrame) -> DataFrame:
 
 
 def _top_k_per_cart(cands: DataFrame, k: int, extra: list[str]) -> DataFrame:
-    w = Window.partitionBy("cart_id").orderBy(F.col("score").desc(), F.col("item").asc())
+    w = Window.partitionBy("cart_id").orderBy(best_first("score"), F.col("item").asc())
     return (
         cands.withColumn("rank", F.row_number().over(w).cast("int"))
         .filter(F.col("rank") <= k)
@@ -52,16 +55,27 @@ def rule_scores(carts: DataFrame, rules: DataFrame) -> DataFrame:
 def recommend_for_carts(
     carts: DataFrame, rules: DataFrame, popularity: DataFrame, k: int = 8
 ) -> DataFrame:
-    """Up to k items per cart: rule scores first, then popular items at ``0.05*support``.
+    """Up to k items per cart: rule scores first, then popular items at ``0.05*support``."""
+    ruled = rule_scores(carts, rules).withColumn("source", F.lit("rule"))
+    excluded = cart_entries(carts).unionByName(ruled.select("cart_id", "item")).distinct()
+    fallback = popular_scores(carts, excluded, popularity, k)
+    return _top_k_per_cart(ruled.unionByName(fallback), k, ["source"])
+
+
+def recommend_popular_for_carts(carts: DataFrame, popularity: DataFrame, k: int = 8) -> DataFrame:
+    """Up to k items per cart: the most popular ones that aren't in it."""
+    return _top_k_per_cart(popular_scores(carts, cart_entries(carts), popularity, k), k, [])
+
+
+def popular_scores(
+    carts: DataFrame, excluded: DataFrame, popularity: DataFrame, k: int
+) -> DataFrame:
+    """At least the k most popular items of each cart that ``excluded`` doesn't name for it.
 
-    The fallback needs at most k popular items per cart that are neither in the cart nor
-    rule-scored. With popular items ranked 1..P, each cart takes ranks 1..(k + number of
-    its excluded items): exploded as a sequence and equi-joined on rank, so the candidate
-    list per cart is bounded without pairing every cart with every popular item.
+    With popular items ranked 1..P, each cart takes ranks 1..(k + number of its excluded
+    items): exploded as a sequence and equi-joined on rank, so the candidate list per cart is
+    bounded without pairing every cart with every popular item.
     """
-    entries = cart_entries(carts)
-    ruled = rule_scores(carts, rules).withColumn("source", F.lit("rule"))
-    excluded = entries.unionByName(ruled.select("cart_id", "item")).distinct()
     n_excluded = excluded.groupBy("cart_id").agg(F.count(F.lit(1)).alias("_x"))
     reach = carts.select("cart_id").join(n_excluded, "cart_id", "left").select(
         "cart_id",
@@ -74,12 +88,11 @@ def recommend_for_carts(
         (0.05 * F.col("support")).alias("score"),
         small_table_rank([F.col("support").desc(), F.col("item").asc()]).alias("_prank"),
     )
-    fallback = (
-        reach.join(ranked_pop, "_prank")
+    return (
+        reach.join(broadcast_small(ranked_pop), "_prank")
         .join(excluded, ["cart_id", "item"], "left_anti")
         .select("cart_id", "item", "score", F.lit("popularity").alias("source"))
     )
-    return _top_k_per_cart(ruled.unionByName(fallback), k, ["source"])
 
 
 def first_rule_per_item(rules: DataFrame) -> DataFrame:
@@ -106,13 +119,45 @@ def explain_recommendations(recs: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def recommend_similar_for_carts(carts: DataFrame, similarity: DataFrame, k: int = 10) -> DataFrame:
-    """Up to k items per cart scored by their highest similarity to a known cart item."""
-    entries = cart_entries(carts)
+    """Up to k items per cart scored by their highest similarity to a known cart item.
+
+    An item's list of similar items is needed only as far as its first k entries outside the
+    cart can reach: whatever comes later is beaten by k others.
+    """
+    w = Window.partitionBy("item").orderBy(best_first("similarity"), F.col("other_item").asc())
+    lists = similarity.filter(F.col("item") != F.col("other_item")).withColumn("_r", F.row_number().over(w))
+    held = carts.select("cart_id", F.array_compact(F.array_distinct("items")).alias("_cart"))
     cands = (
-        entries.join(similarity, "item")
-        .select("cart_id", F.col("other_item").alias("item"), "similarity")
-        .join(entries, ["cart_id", "item"], "left_anti")
-        .groupBy("cart_id", "item")
+        held.select("cart_id", "_cart", F.explode("_cart").alias("item"))
+        .join(lists, "item")
+        .filter((F.col("_r") <= k + F.size("_cart")) & ~F.array_contains("_cart", F.col("other_item")))
+        .groupBy("cart_id", F.col("other_item").alias("item"))
         .agg(F.max("similarity").alias("score"))
     )
     return _top_k_per_cart(cands, k, [])
+
+
+def rule_coverage(carts: DataFrame, itemsets: DataFrame, rules: DataFrame, min_supports: Sequence[float]) -> DataFrame:
+    """Per support threshold: all carts, those that some rule offers an item, and their share.
+
+    ``itemsets`` and ``rules`` are mined once, with the lowest threshold. The rules of a higher
+    one are those among them whose items occur together often enough, so each cart needs only
+    the most frequent rule that offers it anything; that is compared with all thresholds.
+    """
+    spark = carts.sparkSession
+    size = itemsets.select("n_baskets").first()
+    n = size.n_baskets if size else 0
+    # The most frequent rule from one item to another: at most one row per pair of items.
+    offers = rules.select(F.explode("antecedents").alias("item"), "consequents", F.round(F.col("support") * n).cast("long").alias("freq"))
+    offers = offers.select("item", "freq", F.explode("consequents").alias("offer")).groupBy("item", "offer").agg(F.max("freq").alias("freq"))
+    lists = offers.groupBy("item").agg(F.collect_list(F.struct("freq", "offer")).alias("offers"))
+    held = carts.select("cart_id", F.array_compact(F.array_distinct("items")).alias("_cart"))
+    outside = F.filter("offers", lambda o: ~F.array_contains("_cart", o["offer"]))
+    best = held.select("cart_id", "_cart", F.explode("_cart").alias("item")).join(lists, "item").groupBy("cart_id").agg(
+        F.max(F.array_max(outside)["freq"]).alias("freq")
+    )
+    needed = sorted({float(s): needed_count(s, n) for s in min_supports}.items())
+    reached = best.agg(*(F.count_if(F.col("freq") >= least).alias(str(i)) for i, (_, least) in enumerate(needed))).first()
+    total = carts.count()
+    rows = [(s, total, reached[i], reached[i] / total if total else None) for i, (s, _) in enumerate(needed)]
+    return spark.createDataFrame(rows, "min_support double, carts bigint, covered bigint, coverage double")

@@ -52,11 +52,10 @@ def rfm_metrics(enriched: DataFrame, snapshot=None) -> DataFrame:
     if snapshot is None:
         last = per_user.agg(F.max("_last")).first()[0]
         snapshot = last + timedelta(hours=24) if last else None
-    # Wall-clock times are subtracted as they are: no time zone can lengthen or shorten a day.
-    age = F.lit(snapshot.isoformat(sep=" ") if snapshot else None).cast("timestamp_ntz") - F.col("_last")
+    now = F.lit(snapshot.isoformat(sep=" ") if snapshot else None).cast("timestamp_ntz")
     return per_user.select(
         "user_id",
-        F.extract(F.lit("DAY"), age).cast("long").alias("Recency"),
+        days_between(F.col("_last"), now).alias("Recency"),
         F.col("Frequency").cast("long").alias("Frequency"),
         F.col("Monetary").cast("double").alias("Monetary"),
     )
@@ -79,20 +78,25 @@ def recency_score(rfm: DataFrame, edges: list[float] | None = None) -> DataFrame
     return rfm.withColumn("R_score", (F.lit(5) - below).cast("int"))
 
 
-def _rank_score(rank: Column, n: int) -> Column:
-    if n <= 1:
-        return F.lit(1)
-    return F.greatest(F.lit(1), ceil_div(F.lit(5) * (rank - F.lit(1)), F.lit(n - 1))).cast("int")
+def rank_score(rank: Column, n: Column) -> Column:
+    """Score 1..5 of rank r of n: max(1, ceil(5 (r-1) / (n-1))), in integer arithmetic."""
+    score = F.greatest(F.lit(1), ceil_div(F.lit(5) * (rank - F.lit(1)), n - F.lit(1)))
+    return F.when(n <= 1, F.lit(1)).otherwise(score).cast("int")
+
+
+def days_between(start: Column, end: Column) -> Column:
+    """Whole 24-hour periods. Wall-clock times are subtracted as they are: no time zone can
+    lengthen or shorten a day."""
+    return F.extract(F.lit("DAY"), end - start).cast("long")
 
 
 def frequency_monetary_scores(rfm: DataFrame) -> DataFrame:
-    """``F_score`` and ``M_score`` 1..5 from the customer's rank r of n (ties by user_id):
-    max(1, ceil(5 (r-1) / (n-1))), in integer arithmetic."""
-    n = rfm.count()
+    """``F_score`` and ``M_score`` 1..5 from the customer's rank (ties by user_id)."""
+    n = F.lit(rfm.count())
     ranked = global_rank(rfm, ["Frequency", "user_id"], name="_rf")
     ranked = global_rank(ranked, ["Monetary", "user_id"], name="_rm")
-    return ranked.withColumn("F_score", _rank_score(F.col("_rf"), n)).withColumn(
-        "M_score", _rank_score(F.col("_rm"), n)
+    return ranked.withColumn("F_score", rank_score(F.col("_rf"), n)).withColumn(
+        "M_score", rank_score(F.col("_rm"), n)
     ).drop("_rf", "_rm")
 
 

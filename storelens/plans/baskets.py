@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from storelens.operators import baskets as bk
 from storelens.operators import mining as mn
 from storelens.operators.sampling import sample_exact
+from storelens.runtime import cut_lineage
+from storelens.sources.sinks import ResultTables
 from storelens.sources.tables import read_order_lines
 
 
@@ -95,7 +97,7 @@ def mine_pruned(
 ) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
     """Item sets and rules over the baskets pruned to the ``top_n`` items, plus the
     intermediate tables of each preparation step."""
-    all_baskets = baskets(spark, tables_dir)
+    all_baskets = cut_lineage(baskets(spark, tables_dir))
     multi = bk.multi_item_baskets(all_baskets)
     keep = bk.top_items(bk.item_frequencies(multi), top_n)
     pruned = bk.prune_baskets(multi, keep)
@@ -109,16 +111,28 @@ def mine_pruned(
 
 
 def basket_rules_job(
-    spark: SparkSession, tables_dir: str, min_support: float = 0.02, min_lift: float = 1.0
+    spark: SparkSession, tables_dir: str, min_support: float = 0.02, min_lift: float = 1.0,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Rules over baskets restricted to the 500 most frequent items."""
-    _, rules, _ = mine_pruned(spark, tables_dir, 500, min_support, min_lift)
-    return rules.select(*RULE_COLUMNS)
+    """Rules over baskets restricted to the 500 most frequent items.
+
+    Writes ``itemsets`` with their counts, ``rules``, which are returned, and ``steps``, the
+    number of rows after each step.
+    """
+    out = ResultTables(spark, "basket-rules", out_dir)
+    itemsets, rules, steps = mine_pruned(spark, tables_dir, 500, min_support, min_lift)
+    out.save("itemsets", itemsets)
+    rules = out.save("rules", rules.select(*RULE_COLUMNS))
+    out.save("steps", step_counts(steps | {"rules": rules}))
+    return rules
 
 
 def basket_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts after each preparation and mining step, as one small table."""
-    _, _, steps = mine_pruned(spark, tables_dir)
+    return step_counts(mine_pruned(spark, tables_dir)[2])
+
+
+def step_counts(steps: dict[str, DataFrame]) -> DataFrame:
     parts = [
         df.agg(F.count(F.lit(1)).alias("count")).select(
             F.lit(i + 1).cast("int").alias("step_no"), F.lit(name).alias("step"), "count"
@@ -257,6 +271,11 @@ from x where lift >= {min_lift}
 """
 
 
+def association_rules_sql(min_support: float) -> str:
+    """The rules of all multi-line baskets for another support threshold."""
+    return _rules_sql(_itemsets_sql(MULTI_ITEM_BASKETS_SQL, min_support))
+
+
 FREQUENT_ITEMSETS_SQL = _itemsets_sql(MULTI_ITEM_BASKETS_SQL)
 
 ASSOCIATION_RULES_SQL = _rules_sql(FREQUENT_ITEMSETS_SQL)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from storelens.operators import clustering as cl
 from storelens.operators import rfm as rf
+from storelens.operators import snapshots as sn
 from storelens.operators.revenue import enrich_revenue
 from storelens.plans.revenue import ENRICHED_LINES_SQL
 from storelens.runtime import cut_lineage
+from storelens.sources.sinks import ResultTables
 from storelens.sources.tables import read_order_lines
 
 RFM_COLUMNS = ["user_id", "Recency", "Frequency", "Monetary"]
@@ -153,14 +155,39 @@ def segment_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def customer_segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per customer: RFM metrics, scores, compact segment and K-Means cluster (k = 3)."""
+def customer_segmentation_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_init: int = 10, seed: int = 42
+) -> DataFrame:
+    """Per customer: RFM metrics, scores, compact segment and K-Means cluster (k = 3).
+
+    Writes ``customers``, which is returned, ``segment_profile``, ``elbow`` (the sum of squares
+    for 1 to 10 clusters), ``assignments`` and ``cluster_profile``.
+    """
+    out = ResultTables(spark, "customer-segments", out_dir)
     rfm = customer_rfm(spark, tables_dir)
+    features = scaled_features(rfm)
+    clusters = out.save("assignments", cl.kmeans_assign(features, 3, n_init, seed))
     segmented = rf.rfm_segments(rf.rfm_composite(rf.rfm_scores(rfm)))
-    return segmented.join(assignments(rfm), "user_id", "left").select(
+    customers = out.save("customers", segmented.join(clusters, "user_id", "left").select(
         "user_id", "Recency", "Frequency", "Monetary", "R_score", "F_score", "M_score",
         "RFM_Score", "RFM_Sum", "Segment", "Cluster_KMeans",
-    )
+    ))
+    out.save("segment_profile", rf.segment_profile(customers))
+    out.save("cluster_profile", cl.cluster_profile(rfm, clusters))
+    elbow = cl.kmeans_elbow(features, range(1, 11), n_init, seed)
+    out.save("elbow", spark.createDataFrame(elbow, "k int, wcss double"))
+    return customers
+
+
+def segment_migration_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customers who moved from one segment to another, or stayed, in every quarter.
+
+    Writes ``segments``, every customer's segment as of the end of each quarter, and ``moves``,
+    which is returned.
+    """
+    out = ResultTables(spark, "segment-migration", out_dir)
+    segments = out.save("segments", sn.quarterly_segments(read_order_lines(spark, tables_dir)))
+    return out.save("moves", sn.segment_moves(segments))
 
 
 # The same customer results stated in SQL over the enriched lines.
@@ -289,3 +316,24 @@ select Segment, cast(date_trunc('month', order_date) as date) as month,
        count(distinct order_id) as orders
 from d join seg using (user_id) group by all
 """
+
+# Every quarter scores all customers anew from all lines before its end.
+SEGMENT_MIGRATION_JOB_SQL = f"""
+with d as (select * from order_lines where user_id is not null and order_date is not null),
+q as (select cast(unnest(generate_series(date_trunc('quarter', min(order_date)), date_trunc('quarter', max(order_date)),
+                                         interval 3 months)) as date) as quarter from d),
+m as (select quarter, user_id, max(order_date) as last_order, count(distinct order_id) as Frequency
+      from q join d on d.order_date < q.quarter + interval 3 months group by all),
+a as (select *, (epoch_us(max(last_order) over (partition by quarter)) + 86400000000 - epoch_us(last_order)) // 86400000000 as Recency,
+             row_number() over (partition by quarter order by Frequency, user_id) as rf, count(*) over (partition by quarter) as n
+      from m),
+e as (select quarter, quantile_cont(Recency, [0.2, 0.4, 0.6, 0.8]) as e from a group by quarter),
+s as (select quarter, user_id,
+             5 - len(list_filter(e.e, lambda x: x < Recency)) as R_score,
+             case when n = 1 then 1 else greatest(1, (5 * (rf - 1) + n - 2) // (n - 1)) end as F_score
+      from a join e using (quarter)),
+g as (select quarter, user_id, {_COMPACT_SEGMENT_SQL} as Segment from s)
+select g.quarter, p.Segment as from_segment, g.Segment as to_segment, count(*) as customers
+from g left join g p on p.user_id = g.user_id and p.quarter + interval 3 months = g.quarter
+group by all
+"""

@@ -6,10 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators import restate
 from storelens.operators.ranking import global_rank
-from storelens.operators.revenue import distinct_lines
+from storelens.operators.revenue import distinct_lines, enrich_revenue
 from storelens.operators.upsert import upsert_lines
+from storelens.plans.revenue import ENRICHED_LINES_SQL
+from storelens.runtime import cut_lineage
 from storelens.sources import exports as ex
+from storelens.sources.sinks import ResultTables
 from storelens.sources.tables import read_line_exports, read_order_lines
 
 
@@ -17,8 +21,14 @@ def checked_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.with_checks(read_line_exports(spark, tables_dir))
 
 
-def ingest_line_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ex.valid_lines(checked_exports(spark, tables_dir))
+def ingest_line_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed order lines from the valid export records.
+
+    Writes ``valid_lines``, which is returned, and the failing records as ``quarantine``.
+    """
+    out, checked = ResultTables(spark, "line-exports", out_dir), checked_exports(spark, tables_dir)
+    out.save("quarantine", ex.quarantined(checked))
+    return out.save("valid_lines", ex.valid_lines(checked))
 
 
 def quarantine_line_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,9 +45,37 @@ def normalize_export_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return global_rank(parsed, ["order_date", "export_row"]).select("rank", "export_row", "order_date")
 
 
-def upsert_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_export_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The order lines with the latest valid export of each line merged in.
+
+    Writes the merged ``lines``, the failing records as ``quarantine`` and, when both are
+    complete, ``applied_batches``. A run whose batches are all applied already returns the
+    merged lines as they are; otherwise the merge starts from the raw lines, so the result
+    depends on the exports alone and not on the runs that brought them in.
+    """
+    out, checked = ResultTables(spark, "merged-lines", out_dir), checked_exports(spark, tables_dir)
+    batches = checked.select("batch_no").distinct()
+    merged, applied = out.read("lines"), out.read("applied_batches")
+    if merged is not None and applied is not None and batches.join(applied, "batch_no", "left_anti").isEmpty():
+        return merged
+    out.save("quarantine", ex.quarantined(checked))
     lines = distinct_lines(read_order_lines(spark, tables_dir))
-    return upsert_lines(lines, ingest_line_exports(spark, tables_dir))
+    merged = out.save("lines", upsert_lines(lines, ex.valid_lines(checked)))
+    out.save("applied_batches", batches)
+    return merged
+
+
+def restate_revenue_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How the exports change net revenue per month and category.
+
+    Writes the restated ``enriched`` lines and the ``comparison``, which is returned.
+    """
+    out = ResultTables(spark, "restated-revenue", out_dir)
+    before = cut_lineage(enrich_revenue(read_order_lines(spark, tables_dir)))
+    valid = cut_lineage(ex.valid_lines(checked_exports(spark, tables_dir)))
+    touched = cut_lineage(restate.touched_orders(before, valid))
+    after = out.save("enriched", restate.restate_revenue(before, valid, touched))
+    return out.save("comparison", restate.revenue_changes(before, after))
 
 
 # Validation rules in SQL (DuckDB regular expressions), shared by the statements below.
@@ -132,3 +170,17 @@ select coalesce(w.line_id, l.line_id) as line_id,
        case when w.line_id is not null then 'export' else 'lines' end as source
 from lines l full outer join w on w.line_id = l.line_id
 """
+
+# A full recomputation: the merged table is enriched from scratch.
+RESTATE_REVENUE_JOB_SQL = f"""
+with b as (select order_year, order_month, l.category1, net_revenue
+           from ({ENRICHED_LINES_SQL}) e join (select distinct on (line_id) line_id, category1 from order_lines order by line_id) l using (line_id)),
+u as (select *, amount * unit_price as gross, sum(amount * unit_price) over (partition by order_id) as order_gross
+      from ({UPSERT_EXPORT_LINES_SQL})),
+a as (select *, case when order_gross > 0 then gross / order_gross * total_basket else 0.0 end as net_revenue from u)
+select order_year, order_month, category1, sum(b) as revenue_before, sum(a) as revenue_after, cast(sum(x) as bigint) as export_lines
+from (select order_year, order_month, category1, net_revenue as b, 0.0 as a, 0 as x from b
+      union all
+      select order_year, order_month, category1, 0.0, net_revenue, cast(source = 'export' as int) from a)
+group by all
+"""

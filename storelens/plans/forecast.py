@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from storelens.operators import forecast as fc
 from storelens.plans.revenue import ENRICHED_LINES_SQL, enriched_lines
+from storelens.runtime import cut_lineage
+from storelens.sources.sinks import ResultTables
+
+MODEL_SCOPES = {"all": None, "region": "branch_region", "category": "category1"}
 
 
 def _parts(spark: SparkSession, tables_dir: str):
-    series = fc.monthly_series(enriched_lines(spark, tables_dir))
+    """The series (a few dozen rows, stored so that the lines are read once), its split and model."""
+    series = cut_lineage(fc.monthly_series(enriched_lines(spark, tables_dir)))
     split = fc.holdout_split(series)
     model = fc.fit_trend(split)
     return series, split, model
@@ -55,11 +60,62 @@ def forecast_timeline(spark: SparkSession, tables_dir: str, horizon: int = 6) ->
     )
 
 
-def revenue_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Observed months with their fit and the six forecast months, in one table."""
-    return forecast_timeline(spark, tables_dir).select(
-        "month", "t", "kind", "actual", F.col("value").alias("pred")
-    )
+def _scores(predictions: DataFrame, by: list[str]) -> DataFrame:
+    """Train and test RMSE and test R^2 as one row per metric."""
+    rmse = fc.trend_rmse(predictions, by).select(*by, F.concat("split", F.lit("_rmse")).alias("metric"), F.col("rmse").alias("value"))
+    return rmse.unionByName(fc.trend_r2(predictions, by).select(*by, F.lit("test_r2").alias("metric"), F.col("r2").alias("value")))
+
+
+def revenue_forecast_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, horizon: int = 6
+) -> DataFrame:
+    """Observed months with their fit and the forecast months, in one table.
+
+    Writes ``series``, ``coefficients``, ``scores`` and ``forecast``, which is returned.
+    """
+    out = ResultTables(spark, "revenue-forecast", out_dir)
+    series, split, model = _parts(spark, tables_dir)
+    out.save("series", series)
+    model = out.save("coefficients", model)
+    fitted = fc.predict_trend(split, model)
+    out.save("scores", _scores(fitted, []))
+    timeline = fc.forecast_timeline(fitted, fc.forecast_revenue(series, model, horizon))
+    return out.save("forecast", timeline.select("month", "t", "kind", "actual", F.col("value").alias("pred")))
+
+
+def seasonal_forecast_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, horizon: int = 6
+) -> DataFrame:
+    """The plain trend beside one with a level per calendar month, for every observed month and
+    the forecast months.
+
+    Writes ``coefficients`` and ``scores`` of both models and ``forecast``, which is returned.
+    """
+    out = ResultTables(spark, "seasonal-forecast", out_dir)
+    series, split, trend = _parts(spark, tables_dir)
+    trend, seasonal = cut_lineage(trend), cut_lineage(fc.fit_seasonal(split))
+    terms = F.explode(F.array(*(F.struct(F.lit(t).alias("term"), F.col(t).alias("value")) for t in ("intercept", "slope"))))
+    levels = seasonal.select(F.concat(F.lit("month_"), F.lpad(F.col("month_no").cast("string"), 2, "0")).alias("term"), F.col("level").alias("value"))
+    slope = seasonal.select(F.lit("slope").alias("term"), F.col("slope").alias("value")).limit(1)
+    out.save("coefficients", trend.select(F.lit("trend").alias("model"), terms.alias("c")).select("model", "c.*").unionByName(
+        levels.unionByName(slope).withColumn("model", F.lit("seasonal"))))
+    timeline = fc.forecast_timeline(fc.predict_trend(split, trend), fc.forecast_revenue(series, trend, horizon))
+    both = fc.add_seasonal(timeline.withColumnRenamed("value", "trend"), seasonal)
+    forecast = out.save("forecast", both.select("month", "t", "kind", "actual", "trend", "seasonal"))
+    errors = [
+        forecast.filter(F.col("kind") != "forecast").select(
+            F.lit(name).alias("model"), F.col("kind").alias("split"), "actual", F.pow(F.col("actual") - F.col(name), 2).alias("sq_error"))
+        for name in ("trend", "seasonal")
+    ]
+    out.save("scores", _scores(errors[0].unionByName(errors[1]), ["model"]))
+    return forecast
+
+
+def save_trend_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trend coefficients and holdout scores of the chain, each region and each category, written
+    as ``models``; :func:`storelens.operators.forecast.forecast_from_models` forecasts from them."""
+    models = fc.trend_models(enriched_lines(spark, tables_dir), MODEL_SCOPES)
+    return ResultTables(spark, "trend-models", out_dir).save("models", models)
 
 
 def regional_trend_forecast(spark: SparkSession, tables_dir: str, horizon: int = 6) -> DataFrame:
@@ -176,3 +232,39 @@ cross join range(1, 7) r(h)
 REGIONAL_TREND_FORECAST_SQL = _trend_forecast_sql("branch_region")
 
 CATEGORY_TREND_FORECAST_SQL = _trend_forecast_sql("category1")
+
+# Both fits by normal sums: the seasonal slope comes from deviations within calendar months.
+SEASONAL_FORECAST_JOB_SQL = f"""
+with h as (select *, month(month) as m from ({HOLDOUT_SPLIT_SQL})),
+d as (select m, t, net_revenue, avg(t) over (partition by m) as mt, avg(net_revenue) over (partition by m) as my
+      from h where split = 'train'),
+g as (select sum((t - mt) * (net_revenue - my)) / nullif(sum((t - mt) * (t - mt)), 0) as g from d),
+l as (select distinct m, my - g * mt as level, g from d, g where g is not null)
+select p.month, p.t, p.kind, p.actual, p.value as trend, coalesce(l.level + l.g * p.t, p.value) as seasonal
+from ({FORECAST_TIMELINE_SQL}) p left join l on l.m = month(p.month)
+"""
+
+
+def _trend_model_sql(scope: str, key: str) -> str:
+    return f"""
+select * from (
+  with m as (select {key} as series, cast(date_trunc('month', order_date) as date) as month, sum(net_revenue) as y
+             from e where order_date is not null group by all),
+  s as (select *, row_number() over (partition by series order by month) - 1 as t, count(*) over (partition by series) as n from m),
+  h as (select *, t >= n - (case when n > 12 then 6 else greatest(1, n // 5) end) as test from s),
+  f as (select series, count(*) as n_train, case when count(*) = 1 then avg(y) else regr_intercept(y, t) end as intercept,
+               case when count(*) = 1 then 0.0 else regr_slope(y, t) end as slope
+        from h where not test group by series),
+  p as (select h.*, n_train, intercept, slope, pow(y - intercept - slope * t, 2) as sq
+        from h join f on f.series is not distinct from h.series)
+  select '{scope}' as scope, series, intercept, slope, n_train, count(*) filter (test) as n_test, max(month) as last_month,
+         max(t) as last_t, sqrt(avg(sq) filter (not test)) as train_rmse, sqrt(avg(sq) filter (test)) as test_rmse,
+         case when var_pop(y) filter (test) > 0 then 1 - avg(sq) filter (test) / var_pop(y) filter (test) else 0.0 end as test_r2
+  from p group by series, intercept, slope, n_train
+)
+"""
+
+
+SAVE_TREND_MODELS_SQL = f"with e as ({ENRICHED_LINES_SQL}) " + " union all ".join(
+    _trend_model_sql(scope, key or "cast(null as varchar)") for scope, key in MODEL_SCOPES.items()
+)

@@ -5,17 +5,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from collections.abc import Sequence
+
+from storelens.operators import backtest as bt
 from storelens.operators import baskets as bk
 from storelens.operators import mining as mn
 from storelens.operators import recommend as rc
 from storelens.operators import similarity as sm
 from storelens.operators.sampling import sample_exact
 from storelens.plans import baskets as bq
+from storelens.runtime import cut_lineage
+from storelens.sources.sinks import ResultTables
 from storelens.sources.tables import read_carts, read_order_lines
 
 
 def interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sm.user_item_interactions(bk.lines_by_order(read_order_lines(spark, tables_dir)))
+    return sm.user_item_interactions(read_order_lines(spark, tables_dir))
 
 
 def sample_users(spark: SparkSession, tables_dir: str, n: int = 50_000, seed: int = 42) -> DataFrame:
@@ -44,9 +49,16 @@ def similar_items(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return sm.similar_items(item_similarity(spark, tables_dir), k)
 
 
-def item_similarity_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Each item's k most similar items over all customers."""
-    return similar_items(spark, tables_dir, k)
+def item_similarity_job(
+    spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Each item's k most similar items over all customers.
+
+    Writes ``pairs``, the similarity of all items, and ``similar_items``, which is returned.
+    """
+    out = ResultTables(spark, "item-similarity", out_dir)
+    pairs = out.save("pairs", item_similarity(spark, tables_dir))
+    return out.save("similar_items", sm.similar_items(pairs, k))
 
 
 def recommend_for_carts(
@@ -60,8 +72,10 @@ def recommend_for_carts(
 
 
 def explain_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rules = bq.association_rules(spark, tables_dir)
-    return rc.explain_recommendations(recommend_for_carts(spark, tables_dir), rules)
+    itemsets = bq.frequent_itemsets(spark, tables_dir)
+    rules = cut_lineage(mn.association_rules(itemsets))
+    recs = rc.recommend_for_carts(read_carts(spark, tables_dir), rules, mn.item_popularity(itemsets))
+    return rc.explain_recommendations(recs, rules)
 
 
 def recommend_similar_for_carts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -70,6 +84,35 @@ def recommend_similar_for_carts(spark: SparkSession, tables_dir: str, k: int = 1
     )
 
 
+def cart_rule_coverage(
+    spark: SparkSession, tables_dir: str, min_supports: Sequence[float] = (0.005, 0.01, 0.02, 0.05)
+) -> DataFrame:
+    """Share of open carts that rules offer anything, per support threshold, from one mining run."""
+    itemsets = bq.frequent_itemsets(spark, tables_dir, min(min_supports))
+    rules = mn.association_rules(itemsets)
+    return rc.rule_coverage(read_carts(spark, tables_dir), itemsets, rules, min_supports)
+
+
+def recommender_backtest_job(
+    spark: SparkSession, tables_dir: str, ks: Sequence[int] = (3, 8, 10), min_support: float = 0.02,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """How often three recommenders find an item hidden from a basket of the latest month, having
+    learned from earlier months only. Writes ``scores``, which is returned."""
+    lines = read_order_lines(spark, tables_dir).filter("category4 is not null")
+    train, test = bt.split_latest_month(lines)
+    carts = cut_lineage(bt.hidden_item_carts(bk.build_baskets(test)))
+    itemsets = mn.frequent_itemsets(bk.multi_item_baskets(bk.build_baskets(train)), min_support)
+    popularity = mn.item_popularity(itemsets)
+    similarity = cut_lineage(sm.item_similarity(sm.user_item_interactions(train)))
+    recommended = {
+        "rules": rc.recommend_for_carts(carts, mn.association_rules(itemsets), popularity, max(ks)),
+        "similarity": rc.recommend_similar_for_carts(carts, similarity, max(ks)),
+        "popularity": rc.recommend_popular_for_carts(carts, popularity, max(ks)),
+    }
+    return ResultTables(spark, "recommender-backtest", out_dir).save("scores", bt.hit_rates(carts, recommended, ks))
+
+
 # The same results in SQL, by brute force: the dense centred matrix and its column products.
 USER_ITEM_INTERACTIONS_SQL = """
 select distinct user_id, category4 as item, 1 as purchased
@@ -175,3 +218,42 @@ select cart_id, cast(rank as int) as rank, item, score from (
   from outside
 ) where rank <= 10
 """
+
+# Every threshold mines its own rules; a cart is covered if one of them offers an item.
+CART_RULE_COVERAGE_SQL = " union all ".join(f"""
+select cast({s} as double) as min_support, count(*) as carts, count(r.cart_id) as covered,
+       case when count(*) > 0 then count(r.cart_id) / count(*) end as coverage
+from carts left join (
+  select distinct cart_id from carts join ({bq.association_rules_sql(s)})
+  on list_has_any(items, antecedents) and not list_has_all(items, consequents)
+) r using (cart_id)
+""" for s in (0.005, 0.01, 0.02, 0.05))
+
+# The recommenders' statements over the earlier months and the carts made from the latest one.
+RECOMMENDER_BACKTEST_JOB_SQL = f"""
+with named as (
+  select *, row(order_year, order_month) = max(row(order_year, order_month)) over () as latest
+  from order_lines where category4 is not null
+),
+cases as (
+  select a.order_id || ':' || a.category4 as cart_id, a.category4 as hidden, list(b.category4) as items
+  from (select distinct order_id, category4 from named where latest) a
+  join (select distinct order_id, category4 from named where latest) b on a.order_id = b.order_id and a.category4 <> b.category4
+  group by a.order_id, a.category4
+),
+found as (
+  select * from (
+    with order_lines as (select * from named where not latest), carts as (select cart_id, items from cases)
+    select 'rules' as recommender, cart_id, rank, item from ({RECOMMEND_FOR_CARTS_SQL.replace("rank <= 8", "rank <= 10")})
+    union all
+    select 'similarity', cart_id, rank, item from ({RECOMMEND_SIMILAR_FOR_CARTS_SQL})
+    union all
+    select 'popularity', cart_id, row_number() over (partition by cart_id order by support desc, item), item
+    from carts cross join ({bq.ITEM_POPULARITY_SQL}) where not list_contains(items, item)
+  )
+)
+select r.recommender, k.k, count(*) as cases, count(f.cart_id) as hits, count(f.cart_id) / count(*) as hit_rate
+from cases c cross join (values ('rules'), ('similarity'), ('popularity')) r(recommender) cross join (values (3), (8), (10)) k(k)
+left join found f on f.cart_id = c.cart_id and f.item = c.hidden and f.recommender = r.recommender and f.rank <= k.k
+group by all
+"""

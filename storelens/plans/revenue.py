@@ -7,24 +7,52 @@ tables; the test suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import small_table_rank
+from storelens.operators import audit
 from storelens.operators import revenue as rv
-from storelens.runtime import new_run_folder
-from storelens.sources.sinks import save_table
+from storelens.runtime import cut_lineage, new_run_folder
+from storelens.sources.sinks import ResultTables, save_table
 from storelens.sources.tables import read_order_lines
 
+log = logging.getLogger(__name__)
+
 
 def enriched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct order lines with gross, net and discount revenue."""
     return rv.enrich_revenue(read_order_lines(spark, tables_dir))
 
 
-def dedupe_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The validated order-line feed with one row per line (re-delivered copies removed)."""
-    return rv.distinct_lines(read_order_lines(spark, tables_dir))
+def dedupe_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The validated order-line feed with one row per line.
+
+    Writes ``lines`` and ``removed_copies``, the numbers of lines read, kept and removed, which
+    are counted while the lines are written.
+    """
+    out, read = ResultTables(spark, "distinct-lines", out_dir), Observation()
+    feed = read_order_lines(spark, tables_dir).observe(read, F.count(F.lit(1)).alias("n"))
+    lines = out.save("lines", rv.distinct_lines(feed))
+    kept = lines.count()
+    removed = read.get["n"] - kept
+    log.info("removed %d copies of %d order lines", removed, kept)
+    out.save("removed_copies", spark.createDataFrame([(read.get["n"], kept, removed)], "lines_read bigint, lines_kept bigint, copies_removed bigint"))
+    return lines
+
+
+def order_consistency_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orders and the rules that their lines break.
+
+    Writes ``findings`` and ``summary``: per rule, the orders checked and those that break it.
+    """
+    out = ResultTables(spark, "order-audit", out_dir)
+    checked = cut_lineage(audit.checked_orders(read_order_lines(spark, tables_dir)))
+    for row in out.save("summary", audit.summary(checked)).collect():
+        log.info("%s: %d of %d orders", row.rule, row.orders_broken, row.orders_checked)
+    return out.save("findings", audit.findings(checked))
 
 
 def enrich_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,8 +95,16 @@ def top_revenue_categories(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return rv.top_revenue_categories(enriched_lines(spark, tables_dir), k)
 
 
-def revenue_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rv.revenue_report_suite(enriched_lines(spark, tables_dir))
+def revenue_report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All revenue and discount reports from one pass over the enriched lines.
+
+    Writes ``all_reports``, which is returned, and one table per report (``report_day`` and so on).
+    """
+    out = ResultTables(spark, "revenue-reports", out_dir)
+    suite = out.save("all_reports", rv.revenue_report_suite(enriched_lines(spark, tables_dir)))
+    for report in rv.SUITE_REPORTS:
+        out.save(f"report_{report}", suite.filter(F.col("report") == report))
+    return suite
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -214,3 +250,25 @@ def enrich_and_save_revenue(
     path = target or new_run_folder(spark, "enriched")
     saved, _ = save_table(enrich_lines(spark, tables_dir), path, overwrite=overwrite)
     return saved
+
+# Every rule stated on its own over the lines of each order.
+ORDER_CONSISTENCY_AUDIT_SQL = """
+with lines as (select distinct on (line_id) * from order_lines order by line_id),
+n as (select order_id, count(*) as n_lines from lines group by order_id),
+values_of as (
+  select distinct order_id, 'mixed_customer' as rule, cast(user_id as varchar) as v from lines
+  union all select distinct order_id, 'mixed_date', cast(order_date as varchar) from lines
+  union all select distinct order_id, 'mixed_region', branch_region from lines
+  union all select distinct order_id, 'mixed_total', cast(total_basket as varchar) from lines
+),
+broken as (
+  select order_id, rule from values_of group by order_id, rule having count(*) > 1
+  union all
+  select distinct order_id, 'wrong_month' from lines
+  where year(order_date) <> order_year or month(order_date) <> order_month
+  union all
+  select order_id, 'paid_without_gross' from lines group by order_id
+  having not sum(amount * unit_price) > 0 and max(total_basket) > 0
+)
+select order_id, rule, n_lines from broken join n using (order_id)
+"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.runtime import new_run_folder
+
 _MARKER = "_SUCCESS"
 
 
@@ -104,3 +106,23 @@ def save_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
     return spark.read.parquet(folder), True
+
+
+class ResultTables:
+    """The result tables of a job, each under its own name in one folder.
+
+    Without a folder, each run gets a fresh one in the shared checkpoint folder. Run again with
+    the same folder, a job adds a new version of each table, and readers get the newest one.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, out_dir: str | None = None):
+        self.spark = spark
+        self.folder = (out_dir or new_run_folder(spark, job)).rstrip("/")
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table and return it as read back, so that nothing is computed twice."""
+        return save_table(df, f"{self.folder}/{name}", overwrite=True, resume=True)[0]
+
+    def read(self, name: str) -> DataFrame | None:
+        """The newest complete version of a table, or None."""
+        return saved_table(self.spark, f"{self.folder}/{name}", strict=False)
