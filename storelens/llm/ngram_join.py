@@ -4,9 +4,11 @@ Sets that overlap enough share a shingle among their first ones in any common or
 those are indexed. Index lists and answers are kept short by the relations between sets:
 
 * Equal sets count as one.
-* Each set is first compared with a few leaders, the smallest sets that share one of its
-  least hashes. A set that is linked with its leader takes over the leader's answers: inside a
-  group nothing more is compared.
+* Each set is first compared with a few leaders. They share one of its least hashes, and of all
+  sets that do, most of their other least hashes are common: they stand in the middle of their
+  copies. A set that is linked with its leader takes over the leader's answers: inside a group
+  nothing more is compared. Very many sets have several leaders; those that their own leader
+  doesn't link are then compared with the first of all.
 * Lists of the index are read in blocks sorted by size and position. A block is skipped if its
   sets are too large, or the shingle stands at too different places in them, to reach the
   similarity; pairs within one group are skipped too.
@@ -40,8 +42,8 @@ from storelens.llm.tables import read_columns, saved
 
 #: Similarity as a fraction: sets link from 4/5 on.
 TOP, BOTTOM = 4, 5
-#: Leaders that a set is compared with at most.
-LEADERS = 4
+#: Leaders that a set is compared with at most, and least hashes that show who should lead.
+LEADERS, WITNESSES = 4, 16
 #: A shingle in this share of documents is frequent.
 FREQUENT = 1 / 1000
 #: A leader's group is dealt to several leaders, of about this many sets each.
@@ -71,18 +73,29 @@ def set_name(s: np.ndarray) -> int | None:
     return int(mix(s[:1] ^ np.bitwise_xor.reduce(mix(s)) + np.uint64(len(s))).view(np.int64)[0])
 
 
-def set_id(text: str) -> Column:
-    @F.arrow_udf("long")
+def frequent_in(frequent: np.ndarray, s: np.ndarray) -> np.ndarray:
+    """Which of a set's hashes are frequent."""
+    if len(frequent) == 0:
+        return np.zeros(len(s), bool)
+    return frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
+
+
+def name_and_common(text: str, frequent: np.ndarray) -> Column:
+    """A struct of a text's ``set_id`` and of ``common``, the number of its frequent shingles."""
+
+    @F.arrow_udf("set_id long, common int")
     def names(texts: pa.Array) -> pa.Array:
-        return pa.array([set_name(shingles(t.as_py())) for t in texts], pa.int64())
+        sets = [shingles(t.as_py()) for t in texts]
+        common = [int(np.count_nonzero(frequent_in(frequent, s))) for s in sets]
+        return pa.StructArray.from_arrays([pa.array(map(set_name, sets), pa.int64()), pa.array(common, pa.int32())], ["set_id", "common"])
 
     return names.asNondeterministic()(text)  # else a filter on it would compute it twice
 
 
 def least_hashes(s: np.ndarray) -> list[int]:
-    """The least hash of each of LEADERS equal shares of all hashes, if the set has any there."""
-    share = s % np.uint64(LEADERS)
-    return [int(s[i].view(np.int64)) for i in {int(np.argmax(share == k)) for k in range(LEADERS)}]
+    """The least hash of each of WITNESSES equal shares of all hashes, if the set has any there."""
+    shares, first = np.unique(s % np.uint64(WITNESSES), return_index=True)
+    return s[first].view(np.int64).tolist()
 
 
 def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,12 +152,9 @@ def index_entries(frequent: np.ndarray):
                 for text in part.column("text"):
                     s = shingles(text.as_py())
                     n = len(s) - -(-len(s) * TOP // BOTTOM) + int(spare(len(s)))
-                    last.append(0)
-                    if len(frequent):
-                        common = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
-                        s = np.concatenate([s[~common], s[common]])
-                        last[-1] = np.count_nonzero(common)
-                    found.append(s[:n])
+                    common = frequent_in(frequent, s)
+                    last.append(np.count_nonzero(common))
+                    found.append(np.concatenate([s[~common], s[common]])[:n])
                     sizes.append(len(s))
                 lengths = [len(s) for s in found]
                 yield pa.record_batch(
@@ -244,21 +254,37 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(similar("x", "y")).select("a", "b")
 
 
-def leader_pairs(sketches: DataFrame) -> DataFrame:
-    """Each set with its leaders. Groups of more than GROUP sets have several leaders, which
-    are compared with the first one of all."""
-    keys = sketches.select("set_id", "n_shingles", F.posexplode("least").alias("k", "key"))
-    counts = keys.groupBy("k", "key").agg(F.count("*").alias("n")).where("n > 1")
-    dealt = keys.join(counts, ["k", "key"]).withColumn(
-        "deal", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / GROUP)).cast("int")
+def leader_pairs(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set with its leaders (a, b). Groups of more than GROUP sets have several leaders,
+    which are compared with the first one of all; ``later`` marks the pairs of other sets with
+    that one."""
+    keys = sketches.select("set_id", "n_shingles", F.explode("least").alias("key"))
+    counts = saved(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-hashes")
+    shared = keys.join(counts, "key").groupBy("set_id", "n_shingles").agg(
+        F.sum(F.log2("n")).alias("seen"), F.slice(F.array_sort(F.collect_list(F.struct(F.pmod("key", F.lit(WITNESSES)), "key", "n"))), 1, LEADERS).alias("keys")
     )
-    lead = F.min(F.struct("n_shingles", "set_id")).alias("lead")
-    leaders = dealt.groupBy("k", "key", "deal").agg(lead)
-    top = leaders.groupBy("k", "key").agg(F.min("lead").alias("top"))
-    own = dealt.join(leaders, ["k", "key", "deal"]).select("set_id", "n_shingles", "lead")
-    above = leaders.join(top, ["k", "key"]).select("lead.set_id", "lead.n_shingles", F.col("top").alias("lead"))
-    close = (F.col("lead.n_shingles") * BOTTOM >= F.col("n_shingles") * TOP) & (F.col("set_id") != F.col("lead.set_id"))
-    return own.union(above).where(close).select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")).distinct()
+    # Among copies with few changes all these hashes are often the same; frequent shingles decide.
+    rank = F.struct("seen", "common").alias("rank")
+    dealt = shared.join(sets.select("set_id", "common"), "set_id").select("set_id", "n_shingles", rank, F.explode("keys").alias("k")).select(
+        "set_id", "n_shingles", "rank", "k.key", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("k.n") / GROUP)).cast("int").alias("deal")
+    )
+    lead = F.max(F.struct("rank", "n_shingles", "set_id")).alias("lead")
+    leaders = dealt.groupBy("key", "deal").agg(lead)
+    top = leaders.groupBy("key").agg(F.max("lead").alias("top"))
+    own = dealt.join(leaders, ["key", "deal"]).select("set_id", "n_shingles", "lead", F.lit(False).alias("later"))
+    above = leaders.join(top, "key").select("lead.set_id", "lead.n_shingles", "top", F.lit(False))
+    rest = dealt.join(top, "key").select("set_id", "n_shingles", "top", F.lit(True))
+    size, other = F.col("n_shingles"), F.col("lead.n_shingles")
+    close = (F.least(size, other) * BOTTOM >= F.greatest(size, other) * TOP) & (F.col("set_id") != F.col("lead.set_id"))
+    pairs = own.union(above).union(rest).where(close)
+    return pairs.groupBy(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")).agg(F.min("later").alias("later"))
+
+
+def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are in different groups (node, root)."""
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("root").alias(f"of_{side}")), side, "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
 def group_by_text(docs: DataFrame) -> DataFrame:
@@ -270,15 +296,19 @@ def group_by_text(docs: DataFrame) -> DataFrame:
     """
     surveyed = saved(docs.select("doc_id", text_id("text").alias("text_id"), "text").mapInArrow(survey, SURVEY), "shingle-sets")
     rows = surveyed.where("shingle is null").drop("shingle", "texts")
-    named = docs.where("text is not null").select(set_id("text").alias("set_id"), "text")
+    frequent = frequent_shingles(surveyed)
+    named = docs.where("text is not null").select(name_and_common("text", frequent).alias("s"), "text").select("s.*", "text")
     sets = saved(named.where("set_id is not null").dropDuplicates(["set_id"]), "distinct-texts")
 
     sketches = rows.where("set_id is not null").dropDuplicates(["set_id"])
-    links = saved(verified(saved(leader_pairs(sketches), "leaders"), sets), "leader-links")
+    pairs = saved(leader_pairs(sketches, sets), "leaders")
+    links = saved(verified(pairs.where("not later").select("a", "b"), sets), "leader-links")
+    later = saved(apart(pairs.where("later"), components(links)), "later-leaders")
+    links = links.union(saved(verified(later, sets), "later-links"))
     groups = saved(components(links), "leader-groups")
     grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     entries = grouped.select("set_id", F.coalesce("root", "set_id").alias("grp"), "text").mapInArrow(
-        index_entries(frequent_shingles(surveyed)), "shingle long, size int, place int, frequent int, set_id long, grp long"
+        index_entries(frequent), "shingle long, size int, place int, frequent int, set_id long, grp long"
     )
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = entries.repartition(parts, "shingle").sortWithinPartitions("shingle", "size")
