@@ -3,8 +3,8 @@
 Insults are often written around filters: digits or symbols for letters, stretched letters,
 or letters set apart. Each disguised word is read as the output of a noisy channel: every
 written character has a few possible originals, and a Viterbi search picks the reading that a
-character language model of ordinary words finds likeliest. Restored words are then scored
-together with the plain ones.
+character language model finds likeliest, which is counted over all documents. Restored words
+are then scored together with the plain ones.
 
 Labelled documents teach two kinds of markers: words whose documents are marked toxic, and
 character n-grams whose different words occur in toxic documents only, which also catch forms
@@ -22,7 +22,9 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +50,13 @@ SPACED = re.compile(r"(?<!\S)\S(?:[ .\-_*]\S){3,}(?!\S)")
 STRETCHED = re.compile(r"(.)\1\1")
 RUNS = re.compile(r"(.)\1*", re.DOTALL)
 EDGES = ".,;:!?\"'()[]{}*#%&_-|/\\<>=+~`^“”‘’«»…¿¡"
-#: Longer tokens are no words and are read in pieces of this length.
+#: Longer tokens are no words: they are cut at punctuation, and then into pieces of this length
+#: that overlap by half.
 LONGEST_WORD = 40
+LONG_RUN = re.compile(r"(.)\1{3,}", re.DOTALL)
+BETWEEN_WORDS = re.compile(r"[^\w@$!|€+*(]+")
+#: Latin letters in lower case, for which trigrams are counted; others count as word ends.
+LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(c for c in map(chr, range(0xDF, 0x180)) if c.isalpha() and c == c.lower())
 #: Lengths of n-grams that can mark toxic text, with a mark at the word's start and end.
 SIZES = (4, 5, 6, 7)
 CACHED = 100_000
@@ -104,20 +111,35 @@ def restore(token: str, model: Callable[[str, str], float]) -> str:
     return max(best.values())[1].removesuffix("$")
 
 
+def pieces(token: str) -> Iterator[str]:
+    """The token itself, or the parts of one that is longer than any word. Stretched letters are
+    shortened first: they make no difference to what is read."""
+    token = LONG_RUN.sub(r"\1\1\1", token) if len(token) > LONGEST_WORD else token
+    parts = [token] if len(token) <= LONGEST_WORD else BETWEEN_WORDS.split(token)
+    for part in parts:
+        yield from (part[i : i + LONGEST_WORD] for i in range(0, max(1, len(part) - LONGEST_WORD // 2), LONGEST_WORD // 2))
+
+
 def plain_words(token: str) -> list[str]:
-    """The word in a written token without its punctuation, long ones in pieces."""
-    core = token.strip(EDGES + "$@")
-    return [core[i : i + LONGEST_WORD] for i in range(0, len(core), LONGEST_WORD)]
+    """The words in a written token without their punctuation."""
+    return [core for part in pieces(token) if (core := part.strip(EDGES + "$@"))]
 
 
 def disguised_words(token: str, model: Callable[[str, str], float]) -> list[str]:
     """What a token stands for if its spelling hides a word: letters mixed with digits or
     symbols, or letters stretched to three and more."""
-    core = token.strip(EDGES)
-    core = core.rstrip("$@") if core.endswith(("$$$", "@@@")) else core
-    if len(core) > LONGEST_WORD or not any(map(str.isalpha, core)):
-        return []
-    return [restore(core, model)] if not core.isalpha() or STRETCHED.search(core) else []
+    found = []
+    for part in pieces(token):
+        core = part.strip(EDGES)
+        core = core.rstrip("$@") if core.endswith(("$$$", "@@@")) else core
+        if any(map(str.isalpha, core)) and (not core.isalpha() or STRETCHED.search(core)):
+            found.append(restore(core, model))
+    return found
+
+
+def parts_of(read: str) -> set[str]:
+    """Every part of a reading that may be a word."""
+    return {read[a:b] for a in range(len(read)) for b in range(a + 4, min(a + 20, len(read)) + 1)}
 
 
 def spaced_words(text: str, model: Callable[[str, str], float]) -> set[str]:
@@ -126,8 +148,7 @@ def spaced_words(text: str, model: Callable[[str, str], float]) -> set[str]:
     for run in SPACED.finditer(text):
         letters = run[0][::2]
         for i in range(0, len(letters), LONGEST_WORD // 2):
-            read = restore(letters[i : i + LONGEST_WORD], model)
-            found |= {read[a:b] for a in range(len(read)) for b in range(a + 4, min(a + 20, len(read)) + 1)}
+            found |= parts_of(restore(letters[i : i + LONGEST_WORD], model))
     return found
 
 
@@ -143,23 +164,44 @@ def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame([(w, counts[0][w], counts[1][w], d) for w, d in first.items()], columns=["word", "clean", "toxic", "doc"])
 
 
+def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often letters follow each other in a task's texts. A word's start is written ^, its
+    end $."""
+    table, n = np.zeros(0x181, np.int64), len(LETTERS) + 1
+    table[[ord(c) for c in LETTERS]] = np.arange(1, n)
+    counts = np.zeros(n**3, np.int64)
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            for start in range(0, len(text), 1 << 20):
+                part = f" {text[start : start + (1 << 20)].lower()} "
+                c = table[np.minimum(np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32), 0x180)]
+                grams = (c[:-2] * n + c[1:-1]) * n + c[2:]
+                np.add.at(counts, grams[c[1:-1] > 0], 1)
+    kept, letters = np.flatnonzero(counts), LETTERS
+    names = [("^" + letters)[g // n**2] + letters[g // n % n - 1] + ("$" + letters)[g % n] for g in kept.tolist()]
+    yield pa.record_batch({"gram": pa.array(names, pa.string()), "n": counts[kept]})
+
+
+def corpus_trigrams(texts: DataFrame) -> dict[str, int]:
+    """Letter trigrams of a table's whole texts. Their number is bounded by the alphabet."""
+    counts = texts.select("text").where("text is not null").mapInArrow(count_trigrams, "gram string, n long")
+    return {r["gram"]: r["n"] for r in counts.groupBy("gram").agg(F.sum("n").alias("n")).collect()}
+
+
 def count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """By n-gram: the number of its words that clean text has, and a row for each document
-    that stands for words which only toxic text has. For trigrams, documents."""
-    clean, documents = Counter(), Counter()
+    that stands for words which only toxic text has."""
+    clean = Counter()
     toxic: set[tuple[str, int]] = set()
     for batch in batches:
-        for word, in_clean, in_toxic, doc in batch[["word", "clean", "toxic", "doc"]].itertuples(index=False, name=None):
+        for word, in_clean, doc in batch[["word", "clean", "doc"]].itertuples(index=False, name=None):
             if in_clean:
                 clean.update(ngrams(word))
             else:
                 toxic.update((g, doc) for g in ngrams(word))
-            for g in ngrams(word, (3,)):
-                documents[g] += in_clean + in_toxic
-    columns = ["gram", "doc", "clean", "documents"]
-    yield pd.DataFrame([(g, None, n, 0) for g, n in clean.items()], columns=columns).astype({"doc": "Int64"})
-    yield pd.DataFrame([(g, d, 0, 0) for g, d in toxic], columns=columns)
-    yield pd.DataFrame([(g, None, 0, n) for g, n in documents.items()], columns=columns).astype({"doc": "Int64"})
+    columns = ["gram", "doc", "clean"]
+    yield pd.DataFrame([(g, None, n) for g, n in clean.items()], columns=columns).astype({"doc": "Int64"})
+    yield pd.DataFrame([(g, d, 0) for g, d in toxic], columns=columns)
 
 
 class ToxicityModel:
@@ -178,6 +220,8 @@ class ToxicityModel:
             found = [*plain_words(token), *disguised_words(token, model)]
             marks = [self.words.get(w, 0.0) for w in found]
             marks += [grams[g] for w in found for g in ngrams(w, sizes) & grams.keys()]
+            if len(token) > LONGEST_WORD:  # words may run together in what isn't cut
+                marks += [self.words.get(w, 0.0) for f in found if len(f) > LONGEST_WORD // 2 for w in parts_of(f)]
             return max(marks, default=0.0)
 
         def score(text: str) -> float:
@@ -215,9 +259,10 @@ def marks(base: float) -> Column:
     return 1 / (1 + F.exp(ordinary - marker) + F.exp(copied - marker))
 
 
-def fit(labelled: DataFrame) -> ToxicityModel:
-    """Learns from all rows of a table with text and toxic (0 or 1). What reaches the driver is
-    bounded by the table's size: bound it with ``sample_labels``."""
+def fit(labelled: DataFrame, texts: DataFrame | None = None) -> ToxicityModel:
+    """Learns markers from all rows of a table with text and toxic (0 or 1), and how letters
+    follow each other from ``texts`` (the same table by default). The markers that reach the
+    driver are bounded by the labelled table's size: bound it with ``sample_labels``."""
     known = labelled.where("text is not null and toxic in (0, 1)")
     known = known.select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("doc"))
     words = known.mapInPandas(count_words, "word string, clean long, toxic long, doc long").groupBy("word")
@@ -225,17 +270,14 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     sums = words.select(F.sum("clean"), F.sum("toxic"), F.count_if(F.col("clean") == 0), F.count("*")).first()
     clean, toxic, only_toxic, all_words = (x or 0 for x in sums)
     marked = words.withColumn("marks", marks((toxic + 1) / (toxic + clean + 2))).where("marks >= 0.01")
-    grams = words.mapInPandas(count_ngrams, "gram string, doc long, clean long, documents long")
-    grams = grams.groupBy("gram", "doc").agg(F.sum("clean").alias("clean"), F.sum("documents").alias("documents"))
-    grams = grams.groupBy("gram").agg(
-        F.sum("clean").alias("clean"), F.count("doc").alias("toxic"), F.sum("documents").alias("documents")
-    )
-    grams = grams.withColumn("marks", marks((only_toxic + 1) / (all_words + 2)))
-    kept = grams.where("if(length(gram) = 3, documents > 0, marks >= 0.01)").collect()
+    grams = words.mapInPandas(count_ngrams, "gram string, doc long, clean long")
+    grams = grams.groupBy("gram", "doc").agg(F.sum("clean").alias("clean"))
+    grams = grams.groupBy("gram").agg(F.sum("clean").alias("clean"), F.count("doc").alias("toxic"))
+    grams = grams.withColumn("marks", marks((only_toxic + 1) / (all_words + 2))).where("marks >= 0.01")
     model = ToxicityModel(
         {r["word"]: r["marks"] for r in marked.collect()},
-        {r["gram"]: r["marks"] for r in kept if len(r["gram"]) > 3},
-        {r["gram"]: r["documents"] for r in kept if len(r["gram"]) == 3},
+        {r["gram"]: r["marks"] for r in grams.collect()},
+        corpus_trigrams(labelled if texts is None else texts),
     )
     words.unpersist()
     return model
@@ -262,7 +304,7 @@ def trained_model(spark: SparkSession, tables: str) -> ToxicityModel:
     """The model of the labelled documents outside the held-out quarter."""
     labels = read_columns(spark, tables, "labels", doc_id="long", toxic="int").where(~held_out("doc_id"))
     docs = read_columns(spark, tables, "documents", doc_id="long", text="string")
-    return fit(docs.join(sample_labels(labels, "toxic", TRAINING_ROWS), "doc_id"))
+    return fit(docs.join(sample_labels(labels, "toxic", TRAINING_ROWS), "doc_id"), docs)
 
 
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:

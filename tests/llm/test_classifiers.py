@@ -22,7 +22,7 @@ def toxic_model(spark):
     return toxicity.fit(spark.createDataFrame(texts(300, "blockhead", 1), "text string, toxic int"))
 
 
-@pytest.mark.parametrize("written", ["blockhead", "BLOCKHEAD!!", "bl0ckh3ad", "b-l-o-c-k-h-e-a-d", "b l o c k h e a d", "blooockheeead"])
+@pytest.mark.parametrize("written", ["blockhead", "BLOCKHEAD!!", "bl0ckh3ad", "b-l-o-c-k-h-e-a-d", "b l o c k h e a d", "blooockheeead", "blockhe" + "a" * 60 + "d", "very/long/list/of/things/bl0ckhead/and/others", "gardenmolterblockheadtensulverponisho" * 3])
 def test_disguised_insults_are_found(spark, toxic_model, written):
     rows = spark.createDataFrame(texts(30, written, 2), "text string, toxic int")
     scored = rows.select("toxic", toxicity.toxicity("text", toxic_model).alias("score")).collect()
