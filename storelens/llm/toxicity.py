@@ -8,8 +8,9 @@ are then scored together with the plain ones.
 
 Labelled documents teach two kinds of markers: words whose documents are marked toxic, and
 character n-grams whose different words occur in toxic documents only, which also catch forms
-never seen before. Either is weighed against the chance that it is ordinary. A document scores
-as its strongest marker. Labelled documents are read up to a fixed number; every document is
+never seen before. Either is weighed against the chance that it is ordinary. Copies of one text
+count as one document, or all of its rare words would seem to mark what was added to a copy. A
+document scores as its strongest marker. Labelled documents are read up to a fixed number; every document is
 scored over its whole text.
 
 Null and empty texts have no words and score 0. Unlabelled rows and null labels don't teach.
@@ -28,12 +29,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.llm.shingles import shingles
 from storelens.llm.tables import read_columns, sample_labels
 
 #: Labelled documents that a model learns from, at most.
 TRAINING_ROWS = 20_000
-#: Shares of words or n-grams that are expected to mark toxic text, and to follow copied texts.
-MARKER_SHARE, COPIED_SHARE = 1e-5, 5e-5
+#: Shares of words or n-grams that are expected to mark toxic text, and to be found in it at any
+#: other rate.
+MARKER_SHARE, MIXED_SHARE = 1e-4, 1e-6
 #: Toxic uses of a marker for each clean one, about.
 MARKER_PURITY = 200
 TOXIC_FROM = 0.3
@@ -152,16 +155,36 @@ def spaced_words(text: str, model: Callable[[str, str], float]) -> set[str]:
     return found
 
 
+def text_group(texts: pd.Series) -> pd.Series:
+    """A number that similar texts mostly share: the least hash of their five-word shingles."""
+    return pd.Series([int(s[0].view(np.int64)) if len(s := shingles(t)) else 0 for t in texts], dtype="int64")
+
+
 def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Clean and toxic documents by word, summed within the task, and one of its documents."""
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
-    first: dict[str, int] = {}
+    """How often a word is in clean and in toxic documents, and one of its documents. Rows come
+    sorted by ``doc``, the group of copies: a group counts once for each of its words, shared
+    out by the labels of those copies that hold the word."""
+    total: dict[str, list[float]] = {}
+    group: tuple[Counter, Counter] = (Counter(), Counter())
+    last = None
+
+    def close() -> None:
+        for w in group[0].keys() | group[1].keys():
+            n = group[0][w] + group[1][w]
+            sums = total.setdefault(w, [0.0, 0.0, last])
+            sums[0] += group[0][w] / n
+            sums[1] += group[1][w] / n
+        group[0].clear()
+        group[1].clear()
+
     for batch in batches:
         for text, toxic, doc in batch[["text", "toxic", "doc"]].itertuples(index=False, name=None):
-            held = {w for t in set(text.lower().split()) for w in plain_words(t)}
-            counts[int(toxic)].update(held)
-            first.update(dict.fromkeys(held - first.keys(), doc))
-    yield pd.DataFrame([(w, counts[0][w], counts[1][w], d) for w, d in first.items()], columns=["word", "clean", "toxic", "doc"])
+            if doc != last:
+                close()
+                last = doc
+            group[int(toxic)].update({w for t in set(text.lower().split()) for w in plain_words(t)})
+    close()
+    yield pd.DataFrame([(w, *sums) for w, sums in total.items()], columns=["word", "clean", "toxic", "doc"])
 
 
 def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,13 +273,13 @@ def log_likelihood(toxic: Column, clean: Column, purity: int) -> Column:
 
 def marks(base: float) -> Column:
     """Probability that something is a marker of toxic text, by Bayes' rule from its counts in
-    toxic and clean text. Ordinary things are found in toxic text at the rate ``base``, but some
-    at any rate: those in texts that were copied with and without toxic parts."""
+    toxic and clean text. Ordinary things are found in toxic text at the rate ``base``, but a few
+    at any rate."""
     toxic, clean = F.col("toxic").cast("double"), F.col("clean").cast("double")
     marker = log_likelihood(toxic, clean, MARKER_PURITY) + math.log(MARKER_SHARE)
-    copied = log_likelihood(toxic, clean, 1) + math.log(COPIED_SHARE)
+    mixed = log_likelihood(toxic, clean, 1) + math.log(MIXED_SHARE)
     ordinary = toxic * math.log(base) + clean * math.log(1 - base)
-    return 1 / (1 + F.exp(ordinary - marker) + F.exp(copied - marker))
+    return 1 / (1 + F.exp(ordinary - marker) + F.exp(mixed - marker))
 
 
 def fit(labelled: DataFrame, texts: DataFrame | None = None) -> ToxicityModel:
@@ -264,8 +287,9 @@ def fit(labelled: DataFrame, texts: DataFrame | None = None) -> ToxicityModel:
     follow each other from ``texts`` (the same table by default). The markers that reach the
     driver are bounded by the labelled table's size: bound it with ``sample_labels``."""
     known = labelled.where("text is not null and toxic in (0, 1)")
-    known = known.select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("doc"))
-    words = known.mapInPandas(count_words, "word string, clean long, toxic long, doc long").groupBy("word")
+    known = known.select("text", F.col("toxic").cast("int").alias("toxic"), F.pandas_udf(text_group, "long")("text").alias("doc"))
+    known = known.repartition("doc").sortWithinPartitions("doc")
+    words = known.mapInPandas(count_words, "word string, clean double, toxic double, doc long").groupBy("word")
     words = words.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.min("doc").alias("doc")).persist()
     sums = words.select(F.sum("clean"), F.sum("toxic"), F.count_if(F.col("clean") == 0), F.count("*")).first()
     clean, toxic, only_toxic, all_words = (x or 0 for x in sums)
