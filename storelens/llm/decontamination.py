@@ -10,13 +10,16 @@ says little; the search goes by containment:
 * Documents look up only shingles whose hashes are small enough to be in any sketch.
 * Each document and item that share a sketch hash are compared by exact containment.
 
-Words are runs of letters and digits in lower case. A text of fewer than five words is one
-shingle; null and empty texts, and those without words, have none and match nothing. Repeated
+Words are runs of letters and digits in lower case. An item of fewer than five words is one
+shingle of all its words, and documents are also searched for shingles of such lengths; null and
+empty texts, and those without words, have none and match nothing. Repeated
 items are found each; documents without an id are reported with a null id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,25 +28,39 @@ from storelens.llm.tables import read_columns, saved
 CONTAINED = 0.8
 
 
-def shingle_hashes(text: str) -> Column:
-    """Hashes of all five-word shingles of a text column, repeats included."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+WIDTH = 5
+
+
+def words_of(text: str) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def runs(words: Column, n: int) -> Column:
+    """Hashes of all runs of n words, repeats included."""
+    starts = F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(n))))
+
+
+def item_hashes(text: str) -> Column:
+    """Shingle hashes of an item: of five words, or of all its words if it has fewer."""
+
+    def hashes(words: Column) -> Column:
+        return F.coalesce(*(F.when(F.size(words) == n, runs(words, n)) for n in range(1, WIDTH)), runs(words, WIDTH))
+
+    return F.flatten(F.transform(F.array(words_of(text)), hashes))
+
+
+def document_hashes(text: str, short: Sequence[int]) -> Column:
+    """Shingle hashes of a document: of five words, and of each length in ``short``."""
     # The words are computed once, as the only element of an array that is transformed.
-    return F.flatten(
-        F.transform(
-            F.array(words),
-            lambda w: F.when(F.size(w) == 0, F.array().cast("array<long>"))
-            .when(F.size(w) < 5, F.array(F.xxhash64(F.array_join(w, " "))))
-            .otherwise(
-                F.transform(F.sequence(F.lit(0), F.size(w) - 5), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(5))))
-            ),
-        )
-    )
+    return F.flatten(F.transform(F.array(words_of(text)), lambda w: F.concat(*(runs(w, n) for n in (WIDTH, *short)))))
 
 
 def sketches(items: DataFrame) -> DataFrame:
-    """Sketch hashes of items: item_id, shingles (all, distinct) and least."""
-    sets = items.select("item_id", F.array_sort(F.array_distinct(shingle_hashes("text"))).alias("shingles"))
+    """Sketch hashes of items: item_id, n_words (five at most), shingles (all, distinct) and
+    least."""
+    n_words = F.least(F.size(words_of("text")), F.lit(WIDTH)).alias("n_words")
+    sets = items.select("item_id", n_words, F.array_sort(F.array_distinct(item_hashes("text"))).alias("shingles"))
     # Size partitions by powers of two; an item of the largest size in one may miss the most.
     largest = F.pow(2, F.ceil(F.log2(F.size("shingles"))))
     kept = F.floor(largest * (1 - CONTAINED) + 1e-9).cast("int") + 1
@@ -57,14 +74,15 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = saved(sketches(items.select("item_id", "text")), "items")
     index = saved(items.select("item_id", F.explode("least").alias("shingle")), "item-sketches")
     largest = index.agg(F.max("shingle")).first()[0]
+    short = sorted(r.n_words for r in items.select("n_words").where(F.col("n_words") < WIDTH).distinct().collect())
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").where("text is not null")
 
-    small = F.filter(shingle_hashes("text"), lambda h: h <= F.lit(largest).cast("long"))
+    small = F.filter(document_hashes("text", short), lambda h: h <= F.lit(largest).cast("long"))
     looked_up = texts.select("doc_id", "text_id", F.explode(small).alias("shingle"))
     met = saved(looked_up.join(index, "shingle").select("text_id", "item_id").distinct(), "item-candidates")
 
     by_text = met.groupBy("text_id").agg(F.collect_set("item_id").alias("item_ids"))
-    held = texts.join(by_text, "text_id").select("doc_id", "text_id", "item_ids", shingle_hashes("text").alias("held"))
+    held = texts.join(by_text, "text_id").select("doc_id", "text_id", "item_ids", document_hashes("text", short).alias("held"))
     pairs = held.select("doc_id", "text_id", "held", F.explode("item_ids").alias("item_id")).join(items, "item_id")
     n = F.size("shingles")
     found = pairs.select(

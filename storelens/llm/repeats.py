@@ -223,14 +223,20 @@ def cut(text: Column | str, places: Column | str, characters: bool = False) -> C
     return remove(text, places)
 
 
-def without_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
-    """All rows and columns of ``docs`` (doc_id, text and others) and a column ``cut`` with
-    what is left of each text."""
+def cut_rows(docs: DataFrame, characters: bool = False) -> DataFrame:
+    """Each row of ``docs`` (doc_id, text and others) as a struct ``row``, and a struct ``cut``
+    with what is left of its text. So no column's name can clash."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc")
     keyed = docs.select(F.struct("*").alias("row"), doc, F.xxhash64("text").alias("version"))
     texts = keyed.where("row.text != ''").select(*KEY, F.col("row.text").alias("text"))
     joined = keyed.join(repeats(one_of_each(texts)), KEY, "left")
-    return joined.select("row", cut("row.text", "places", characters).alias("cut")).select("row.*", "cut")
+    return joined.select("row", cut("row.text", "places", characters).alias("cut"))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """All rows and columns of ``docs`` and a column ``cut`` with what is left of each text; a
+    column of docs with that name is replaced."""
+    return cut_rows(docs.drop("cut")).select("row.*", "cut")
 
 
 def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
@@ -244,6 +250,7 @@ def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents without passages that occur earlier, all rows and columns kept. A text
     that is repeated whole becomes empty; ``n_chars``, if there is one, follows the text."""
-    left, changed = without_repeats(docs, characters=True), F.col("cut.n_removed") > 0
+    left, changed = cut_rows(docs, characters=True), F.col("cut.n_removed") > 0
     new = {"text": F.col("cut.kept"), "n_chars": F.char_length("cut.kept")}
-    return left.select(*(F.when(changed, new[c]).otherwise(F.col(c)).cast(t).alias(c) if c in new else F.col(c) for c, t in docs.dtypes))
+    old = {c: F.col("row")[c] for c in docs.columns}
+    return left.select(*((F.when(changed, new[c]).otherwise(old[c]).cast(t) if c in new else old[c]).alias(c) for c, t in docs.dtypes))
