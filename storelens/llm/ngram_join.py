@@ -45,12 +45,14 @@ TOP, BOTTOM = 4, 5
 #: Leaders that a set is compared with at most, and least hashes that show who should lead.
 LEADERS, WITNESSES = 4, 16
 #: A shingle in this share of documents is frequent.
-FREQUENT = 1 / 1000
+FREQUENT = 1 / 10_000
 #: A leader's group is dealt to several leaders, of about this many sets each.
 GROUP = 1000
 BLOCK = 256
 #: Pairs that a task holds before it passes them on, about.
-HELD = 1_000_000
+HELD = 300_000
+#: Pairs up to this number are few enough to hand their ids to every task.
+FEW = 500_000
 
 
 def spare(size):
@@ -248,7 +250,11 @@ def similar(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar enough. ``sets`` has set_id and text."""
+    """The pairs (a, b) of set ids that are similar enough. ``sets`` has set_id and text. If the
+    pairs are few, which is counted, only their texts are moved."""
+    if pairs.limit(FEW + 1).count() <= FEW:
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        sets = sets.join(F.broadcast(ids), "set_id", "left_semi")
     first = sets.select(F.col("set_id").alias("a"), F.col("text").alias("x"))
     second = sets.select(F.col("set_id").alias("b"), F.col("text").alias("y"))
     return pairs.join(first, "a").join(second, "b").where(similar("x", "y")).select("a", "b")
@@ -302,7 +308,8 @@ def group_by_text(docs: DataFrame) -> DataFrame:
 
     sketches = rows.where("set_id is not null").dropDuplicates(["set_id"])
     pairs = saved(leader_pairs(sketches, sets), "leaders")
-    links = saved(verified(pairs.where("not later").select("a", "b"), sets), "leader-links")
+    own = saved(pairs.where("not later").select("a", "b"), "own-leaders")
+    links = saved(verified(own, sets), "leader-links")
     later = saved(apart(pairs.where("later"), components(links)), "later-leaders")
     links = links.union(saved(verified(later, sets), "later-links"))
     groups = saved(components(links), "leader-groups")
@@ -313,8 +320,9 @@ def group_by_text(docs: DataFrame) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = entries.repartition(parts, "shingle").sortWithinPartitions("shingle", "size")
     met = lists.mapInPandas(candidates, "a long, b long, need long, met long").groupBy("a", "b")
-    more = saved(met.agg(F.sum("met").alias("met"), F.min("need").alias("need")).where("met >= need"), "candidates")
-    roots = components(links.union(saved(verified(more.select("a", "b"), sets), "links")))
+    more = met.agg(F.sum("met").alias("met"), F.min("need").alias("need")).where("met >= need")
+    more = saved(more.select("a", "b"), "candidates")
+    roots = components(links.union(saved(verified(more, sets), "links")))
 
     members = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     members = members.withColumn("root", F.coalesce("root", "set_id"))
