@@ -1,9 +1,9 @@
 """Table profiling: shape, per-column types and null counts, and numeric summaries.
 
-Null counts for every column come from one aggregate. Exact quartiles come from a value
-histogram per column (a partial aggregate, so a value held by a third of all rows costs
-one row) whose running counts are taken with the distributed running total; the values at
-the two positions around q*(n-1) are then interpolated.
+Null counts for every column come from one aggregate. Exact quartiles take two steps: sketches of
+a known error give a narrow bracket around each quartile, and only the values inside are counted
+one by one, with the number of values below. The values at the two positions around q*(n-1) are
+then interpolated.
 """
 
 from __future__ import annotations
@@ -50,21 +50,30 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
 
 
-def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value"))
-        for c in columns
-    ])
-    return df.select(F.explode(pairs).alias("p")).select("p.*")
+#: Error of the sketches, as a share of all rows, and rows from which they are used.
+ERROR, MANY = 0.001, 100_000
+
+
+def brackets(df: DataFrame, counts: dict[str, int], ends: dict[str, tuple]) -> list[tuple[int, str, float, float, float]]:
+    """(number, column, q, low, high) for each quartile: values that surely enclose it. Short
+    columns take their smallest and largest value, ``ends``."""
+    large = [c for c, n in counts.items() if n >= MANY]
+    asked = [p for q in QUARTILES.values() for p in (q - 3 * ERROR, q + 3 * ERROR)]
+    sketched = dict(zip(large, df.approxQuantile(large, asked, ERROR) if large else [], strict=True))
+    found = []
+    for c in (c for c, n in counts.items() if n):
+        for i, q in enumerate(QUARTILES.values()):
+            low, high = sketched[c][2 * i : 2 * i + 2] if c in sketched else ends[c]
+            found.append((len(found), c, q, float(low), float(high)))
+    return found
 
 
 def profile_describe(df: DataFrame) -> DataFrame:
     """count, null_count, mean, sample std, min, exact q25/median/q75 and max per numeric
     column (in schema order); nulls are left out of every statistic but null_count.
 
-    The moments come from one aggregate over the table (one row of scalars). Quartiles
-    come from the value histogram: its running counts locate the values at the positions
-    around q*(count-1), which are the only histogram rows that reach the driver.
+    The moments come from one aggregate over the table (one row of scalars). Of the values in the
+    quartiles' brackets, only those at the positions around q*(count-1) reach the driver.
     """
     columns = numeric_columns(df)
     spark = df.sparkSession
@@ -80,29 +89,25 @@ def profile_describe(df: DataFrame) -> DataFrame:
         ]
     moments = df.agg(*aggs).first()
     counts = {c: moments[f"n{i}"] for i, c in enumerate(columns)}
-    # Positions (0-based) each quartile needs: floor and ceil of q*(count-1).
-    ends = sorted({
-        (c, at)
-        for c, n in counts.items() if n
-        for q in QUARTILES.values()
-        for at in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))
-    })
+    marks = brackets(df, counts, {c: (moments[f"lo{i}"], moments[f"hi{i}"]) for i, c in enumerate(columns)})
     found: dict[tuple[str, int], float] = {}
-    if ends:
-        hist = cut_lineage(
-            _long_values(df, columns).filter(F.col("value").isNotNull())
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("_n"))
-        )
-        cum = running_total(hist, ["value"], "_n", by=["column_name"], name="_upto")
-        cum = cum.withColumn("_from", F.col("_upto") - F.col("_n"))
-        hit = F.lit(False)
-        for c, at in ends:
-            hit = hit | ((F.col("column_name") == c) & (F.col("_from") <= at) & (F.lit(at) < F.col("_upto")))
-        for row in cum.filter(hit).collect():
-            for c, at in ends:
-                if c == row.column_name and row._from <= at < row._upto:
-                    found[(c, at)] = row.value
+    if marks:
+        value = {c: F.col(f"`{c}`").cast("double") for c in columns}
+        below = df.agg(*(F.count_if(value[c] < low).alias(str(b)) for b, c, _, low, _ in marks)).first()
+        inside = F.array(*(F.when(value[c].between(low, high), F.struct(F.lit(b).alias("b"), value[c].alias("value"))) for b, c, _, low, high in marks))
+        near = df.select(F.explode(F.array_compact(inside)).alias("p")).select("p.*")
+        near = cut_lineage(near.groupBy("b", "value").agg(F.count(F.lit(1)).alias("_n")))
+        upto = running_total(near, ["value"], "_n", by=["b"], name="_upto").withColumn("_from", F.col("_upto") - F.col("_n"))
+        hit, places = F.lit(False), {}
+        for b, c, q, _, _ in marks:
+            places[b] = [at for at in {math.floor(q * (counts[c] - 1)), math.ceil(q * (counts[c] - 1))}]
+            for at in places[b]:
+                rest = at - below[b]
+                hit = hit | ((F.col("b") == b) & (F.col("_from") <= rest) & (F.lit(rest) < F.col("_upto")))
+        for row in upto.filter(hit).collect():
+            for at in places[row.b]:
+                if row._from <= at - below[row.b] < row._upto:
+                    found[(marks[row.b][1], at)] = row.value
     rows = []
     for i, c in enumerate(columns):
         n = counts[c]

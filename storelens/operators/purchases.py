@@ -10,24 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.joins import spread_join
 from storelens.operators.rfm import dated_customer_lines, days_between, snapshot_time
 
-#: Parts into which every customer's lines are dealt.
-SALTS = 16
-
-
 def lines_of_users(lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Every line, once, of the customers in ``chosen`` (column ``user_id``; others are ignored).
-
-    Each customer's lines are dealt to several tasks by their ids and the list of customers is
-    repeated for each, so one who holds a large share of all lines overloads none. Copies of a
-    line meet in the same task.
-    """
-    salt = F.pmod(F.xxhash64("line_id"), F.lit(SALTS)).cast("int")
+    """Every line, once, of the customers in ``chosen`` (column ``user_id``; others are ignored)."""
     users = chosen.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
-    users = users.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    dealt = lines.withColumn("_salt", salt).join(users, ["user_id", "_salt"], "left_semi")
-    return dealt.dropDuplicates(["user_id", "_salt", "line_id"]).select(*lines.columns)
+    return spread_join(lines, users, "user_id", "line_id", "left_semi").select(*lines.columns)
 
 
 def purchase_days(lines: DataFrame, item: str = "category4") -> DataFrame:

@@ -1,9 +1,12 @@
 """Exact-size seeded sampling and shuffling without replacement.
 
 Spark's ``sample``/``sampleBy`` give only an expected size. Here each row gets a seeded
-64-bit hash of its key; a sample of size n is the n rows with the smallest (hash, key),
-found with the distributed global rank, so the choice is uniform, reproducible for a seed
-and independent of how the input is partitioned.
+64-bit hash of its key; a sample of size n is the n rows with the smallest (hash, key), so the
+choice is uniform, reproducible for a seed and independent of how the input is partitioned.
+
+Rows are not ranked for that. Hashes are spread evenly, so the n-th smallest must lie close to
+n / rows of their range: only the few keys around there are sorted, the others are counted. What
+is found is a cut, and the sample is a filter: no row is moved.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.ranking import global_rank
+from storelens.runtime import cut_lineage
 
 
 def seeded_hash(key: str, seed: int):
@@ -26,11 +30,35 @@ def shuffle_rows(df: DataFrame, key: str, seed: int = 42, name: str = "position"
     return global_rank(hashed, ["_h", key], name=name).drop("_h")
 
 
+def sample_cuts(keys: DataFrame, key: str, quotas: DataFrame, by: str, spread: float = 8.0) -> DataFrame:
+    """The largest (hash, key) of each stratum's sample, as ``_cut``; none for quotas of 0.
+
+    ``keys`` has ``key``, ``_h`` and ``by``; ``quotas`` has ``by``, ``n_lines`` and ``quota``.
+    A cut lies within ``spread`` standard deviations of where it is expected. Should one not be
+    found there, all keys are sorted.
+    """
+    margin = spread * F.sqrt("quota") + spread
+    place = F.col("_h") / F.lit(2.0**64) + 0.5
+    # One row per stratum: the quota table is as small as the stratum dimension.
+    placed = keys.join(F.broadcast(quotas.filter("quota > 0")), by).select(
+        by, "quota", F.struct("_h", key).alias("_cut"),
+        (place < (F.col("quota") - margin) / F.col("n_lines")).alias("_below"),
+        (place <= (F.col("quota") + margin) / F.col("n_lines")).alias("_upto"),
+    )
+    before = placed.groupBy(by).agg(F.count_if("_below").alias("_n"))
+    order = Window.partitionBy(by).orderBy("_cut")
+    near = placed.filter("_upto and not _below").withColumn("_r", F.row_number().over(order))
+    cuts = cut_lineage(near.join(F.broadcast(before), by).filter(F.col("_n") + F.col("_r") == F.col("quota")).select(by, "_cut"))
+    if spread < float("inf") and cuts.count() < quotas.filter("quota > 0").count():
+        return sample_cuts(keys, key, quotas, by, float("inf"))
+    return cuts
+
+
 def sample_exact(df: DataFrame, key: str, n: int | None, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) distinct rows chosen uniformly; ``n=None`` keeps every row."""
     if n is None:
         return df
-    return shuffle_rows(df, key, seed, "_pos").filter(F.col("_pos") <= n).drop("_pos")
+    return stratified_sample(df.withColumn("_all", F.lit(0)), key, n, "_all", seed).drop("_all")
 
 
 def stratum_counts(df: DataFrame, by: str = "order_year") -> DataFrame:
@@ -76,12 +104,7 @@ def stratified_sample(
     """Exactly each stratum's quota of rows, chosen uniformly without replacement."""
     if n is None:
         return df
-    quotas = stratum_quotas(stratum_counts(df, by), n, by).select(by, "quota")
-    hashed = df.withColumn("_h", seeded_hash(key, seed))
-    ranked = global_rank(hashed, ["_h", key], by=[by], name="_pos")
-    # One row per stratum: the quota table is as small as the stratum dimension.
-    return (
-        ranked.join(F.broadcast(quotas), by)
-        .filter(F.col("_pos") <= F.col("quota"))
-        .drop("_h", "_pos", "quota")
-    )
+    keys = cut_lineage(df.select(by, key, seeded_hash(key, seed).alias("_h")))
+    quotas = cut_lineage(stratum_quotas(stratum_counts(keys, by), n, by))
+    cuts = sample_cuts(keys, key, quotas, by)
+    return df.join(F.broadcast(cuts), by).filter(F.struct(seeded_hash(key, seed).alias("_h"), key) <= F.col("_cut")).select(*df.columns)

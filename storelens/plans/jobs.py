@@ -39,9 +39,7 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly each year's quota of enriched lines (enriched before sampling)."""
     enriched = rv.enrich_revenue(read_order_lines(spark, tables_dir)).select(*SAMPLE_COLUMNS)
-    # The sampler scans its input several times; materialise the narrow projection once.
-    sample = sp.stratified_sample(cut_lineage(enriched), "line_id", n, "order_year", seed)
-    return sample.select(*SAMPLE_COLUMNS)
+    return sp.stratified_sample(enriched, "line_id", n, "order_year", seed)
 
 
 def shuffle_rows(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:

@@ -191,3 +191,51 @@ def test_stratum_counts_match_sql(spark, data_root):
                     duckdb_frame(folder, jobs.STRATUM_COUNTS_SQL), ["order_year"])
         assert_same(jobs.stratum_quotas(spark, folder),
                     duckdb_frame(folder, jobs.STRATUM_QUOTAS_SQL), ["order_year"])
+
+
+def test_clusters_are_reported_as_assigned(spark, sf0001):
+    """Profiles and shares against pandas over the same assignments."""
+    rfm = q.customer_rfm(spark, sf0001)
+    clusters = q.assignments(rfm, n_init=2)
+    lines = spark.read.parquet(f"{sf0001}/order_lines.parquet")
+    attached = cl.attach_clusters(lines, clusters)
+    flat = lines.toPandas().drop_duplicates("line_id").merge(clusters.toPandas(), on="user_id")
+    assert sorted(map(tuple, attached.select("line_id", "Cluster_KMeans").collect())) == sorted(zip(flat.line_id, flat.Cluster_KMeans, strict=True))
+    people = rfm.toPandas().merge(clusters.toPandas(), on="user_id").groupby("Cluster_KMeans")
+    profile = cl.cluster_profile(rfm, clusters).toPandas().set_index("Cluster_KMeans")
+    assert profile.Customer_Count.to_dict() == people.size().to_dict()
+    for name in ("Recency", "Frequency", "Monetary"):
+        assert np.allclose(profile[f"Avg_{name}"], people[name].mean())
+    for dimension, k in (("branch_region", 3), ("category1", 5)):
+        shares = cl.cluster_share(lines.dropDuplicates(["line_id"]), clusters, dimension)
+        counts = flat.groupby(["Cluster_KMeans", dimension], dropna=False).size()
+        found = {(r.Cluster_KMeans, r[dimension]): (r.transaction_count, r.percentage) for r in shares.collect()}
+        assert len(found) == len(counts)
+        for (cluster, value), n in counts.items():
+            count, share = found[cluster, None if value != value else value]
+            assert count == n and math.isclose(share, 100 * n / counts[cluster].sum())
+        top = cl.top_share_per_cluster(shares, dimension, k).collect()
+        for cluster in set(flat.Cluster_KMeans):
+            best = sorted(((-v[1], key[1] is None, key[1] or "") for key, v in found.items() if key[0] == cluster))[:k]
+            assert [(-r.percentage, r[dimension] is None, r[dimension] or "") for r in sorted(top, key=lambda r: r["rank"]) if r.Cluster_KMeans == cluster] == best
+
+
+def test_the_elbow_finds_the_best_partition_of_separate_groups(spark):
+    rng = np.random.default_rng(3)
+    centers = np.array([[0, 0, 0], [9, 0, 0], [0, 9, 0], [0, 0, 9]])
+    points = np.concatenate([c + rng.normal(0, 0.3, (40, 3)) for c in centers])
+    rows = [(i, *map(float, p)) for i, p in enumerate(points)]
+    features = spark.createDataFrame(rows, "user_id long, Recency_z double, Frequency_z double, Monetary_z double")
+    wcss = dict(cl.kmeans_elbow(features, range(1, 7), n_init=5))
+    groups = points.reshape(4, 40, 3)
+    assert math.isclose(wcss[4], ((groups - groups.mean(axis=1, keepdims=True)) ** 2).sum(), rel_tol=1e-6)
+    assert math.isclose(wcss[1], ((points - points.mean(axis=0)) ** 2).sum(), rel_tol=1e-9)
+    assert all(wcss[k] > wcss[k + 1] for k in range(1, 6))
+
+
+def test_one_customer_with_most_lines_is_joined_in_parts(spark):
+    lines = spark.range(3000).selectExpr("id as line_id", "if(id % 10 = 0, id % 7, 1L) as user_id")
+    users = spark.createDataFrame([(1, 0), (3, 1)], "user_id long, Cluster_KMeans int")
+    found = cl.attach_clusters(lines.union(lines), users)
+    expected = lines.where("user_id in (1, 3)").count()
+    assert found.count() == expected == found.select("line_id").distinct().count()
