@@ -45,7 +45,7 @@ TOP, BOTTOM = 4, 5
 #: Leaders that a set is compared with at most, and least hashes that show who should lead.
 LEADERS, WITNESSES = 4, 16
 #: A shingle in this share of documents is frequent.
-FREQUENT = 1 / 10_000
+FREQUENT = 1 / 1000
 #: A leader's group is dealt to several leaders, of about this many sets each.
 GROUP = 1000
 BLOCK = 256
