@@ -12,7 +12,7 @@ those are indexed. Index lists and answers are kept short by the relations betwe
 * Lists of the index are read in blocks sorted by size and position. A block is skipped if its
   sets are too large, or the shingle stands at too different places in them, to reach the
   similarity; pairs within one group are skipped too.
-* A twentieth more of each set is indexed than one common shingle needs, so pairs must meet in
+* A twelfth more of each set is indexed than one common shingle needs, so pairs must meet in
   that many lists. Those that do are compared exactly.
 
 Shingles that many documents share come last in the order, so that they are hardly indexed;
@@ -57,7 +57,7 @@ FEW = 500_000
 
 def spare(size):
     """Shingles of a set that are indexed beyond the first ones, at least one."""
-    return np.maximum(1, size // 20)
+    return np.maximum(1, size // 12)
 
 
 SURVEY = "doc_id long, text_id long, set_id long, n_shingles long, least array<long>, shingle long, texts long"
