@@ -3,10 +3,13 @@
 Pages of a host are filled into the same template. Its elements show in how often they occur:
 
 * Every element has an occurrence vector, its number on each page of the host. Elements with
-  equal vectors form an equivalence class. A class is valid if its elements stand once on each
-  page that has them, and on at least half of all pages.
-* The classes of the whole page and of its article are the template; the other valid classes
-  nest in it as optional fragments. Elements that repeat or are rare belong to the slot around them.
+  equal vectors form an equivalence class. A class is valid if its elements stand once on nearly
+  every page that has them; a few exceptions, such as a page with two articles, are tolerated.
+* The classes of the whole page and of its article are the template; the other valid classes on
+  at least half of all pages nest in it as optional fragments. Elements that repeat or are rare belong to the slot around them.
+* A host may have several layouts, each with an article of its own; a page takes the first one
+  that it has. Where no element is marked as an article, it is the smallest one that still holds
+  most of the text that differs from page to page.
 * The slot of the article is extracted. Within it, slots and fragments are left out that hold
   mostly links or the same text on every page, and so is whatever its name marks as a menu,
   notice, advert, form or comment.
@@ -24,7 +27,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import xxhash
@@ -35,6 +38,10 @@ from storelens.llm.tables import read_columns, saved
 
 #: Pages that must show a slot or fragment before its links or constant text count against it.
 SUPPORT = 10
+#: Times that an element may stand on the pages that have it, on average.
+ONCE = 1.1
+#: Share of a host's varying text that its article must hold.
+MOST = 0.7
 #: Rows that a task sums up before it hands them on.
 HELD = 200_000
 
@@ -61,12 +68,13 @@ LEFT_OUT_NAMES = set(
 
 
 class Element:
-    """An open element: its path as a hash, and the text found in it so far."""
+    """An open element: its path and that of the element around it as hashes, and the text found
+    in it so far."""
 
-    __slots__ = ("chars", "inside", "key", "kind", "links", "skip", "tag", "text")
+    __slots__ = ("around", "chars", "inside", "key", "kind", "links", "skip", "tag", "text")
 
-    def __init__(self, tag: str, key: int, kind: int, skip: bool, inside: bool) -> None:
-        self.tag, self.key, self.kind, self.skip, self.inside = tag, key, kind, skip, inside
+    def __init__(self, tag: str, key: int, kind: int, skip: bool, inside: bool, around: int = 0) -> None:
+        self.tag, self.key, self.kind, self.skip, self.inside, self.around = tag, key, kind, skip, inside, around
         self.chars = self.links = self.text = 0
 
 
@@ -145,7 +153,7 @@ class Page:
         if key == self.main:
             skip = False
         self.open[name] += 1
-        self.stack.append(Element(name, key, kind, skip, around.inside or key == self.main))
+        self.stack.append(Element(name, key, kind, skip, around.inside or key == self.main, around.key))
 
     def close(self) -> None:
         element = self.stack.pop()
@@ -158,14 +166,17 @@ class Page:
             around.text ^= element.text
 
 
-def main_text(source: str | None, main: int | None, dropped: frozenset[int]) -> str:
-    """The blocks of a page's main text, with an empty line between them."""
-    page = Page(source or "", main, dropped)
-    found = any(e.key == main for e in page.elements)
-    return "\n\n".join(text for text, inside in page.blocks if inside or not found)
+def main_text(source: str | None, mains: Sequence[int], dropped: frozenset[int]) -> str:
+    """The blocks of a page's main text, with an empty line between them: what stands in the
+    first element of ``mains`` that the page has, or everything if it has none."""
+    for main in [*mains, None]:
+        page = Page(source or "", main, dropped)
+        if main is None or any(e.key == main for e in page.elements):
+            break
+    return "\n\n".join(text for text, inside in page.blocks if inside or main is None)
 
 
-COUNTS = "host string, element long, kind int, pages long, total long, vector long, chars long, links long, least long, most long"
+COUNTS = "host string, element long, around long, kind int, pages long, total long, vector long, chars long, links long, least long, most long"
 
 
 def count_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,39 +193,58 @@ def count_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             times = Counter(e.key for e in held)
             for e in held:
                 n, text = times.pop(e.key, 0), e.text >> 1
-                s = sums.setdefault((host, e.key), [e.kind, 0, 0, 0, 0, 0, text, text])
+                s = sums.setdefault((host, e.key), [e.around, e.kind, 0, 0, 0, 0, 0, text, text])
                 if n:
-                    s[1:4] = s[1] + 1, s[2] + n, s[3] ^ (xxhash.xxh64_intdigest(str(n), name) >> 1)
-                s[4:] = s[4] + e.chars, s[5] + e.links, min(s[6], text), max(s[7], text)
+                    s[2:5] = s[2] + 1, s[3] + n, s[4] ^ (xxhash.xxh64_intdigest(str(n), name) >> 1)
+                s[5:] = s[5] + e.chars, s[6] + e.links, min(s[7], text), max(s[8], text)
             if len(sums) > HELD:
                 yield rows()
                 sums.clear()
     yield rows()
 
 
+def unmarked_articles(counts: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per host, the smallest element that holds most of the text that differs between pages."""
+    varying = counts.where("varies").select("host", F.col("element").alias("around"))
+    # Constant text is counted where it begins, below an element that varies.
+    constant = counts.where("not varies and element != 0").join(varying, ["host", "around"]).groupBy("host").agg(F.sum("chars").alias("constant"))
+    total = counts.where("element = 0 and varies").select("host", F.col("chars").alias("all_chars")).join(constant, "host", "left")
+    large = valid.where("varies and 2 * links < chars and 2 * pages >= all_pages").join(total, "host")
+    large = large.where(F.col("chars") >= MOST * (F.col("all_chars") - F.coalesce("constant", F.lit(0))))
+    return large.groupBy("host").agg(F.min_by(F.struct("element", "varies", "vector"), F.struct("chars", "element")).alias("unmarked"))
+
+
 def templates(pages: DataFrame) -> DataFrame:
-    """The template of each host (pages has host and html): host, main (the article's element,
-    null if there is none) and dropped (slots and fragments without main text)."""
+    """The template of each host (pages has host and html): host, mains (the elements of its
+    articles, the most usual one first) and dropped (slots and fragments without main text)."""
     counts = pages.mapInPandas(count_elements, COUNTS).groupBy("host", "element").agg(
         F.max("kind").alias("kind"),
+        F.max("around").alias("around"),
         *(F.sum(c).alias(c) for c in ("pages", "total", "chars", "links")),
         F.bit_xor("vector").alias("vector"),
         (F.min("least") < F.max("most")).alias("varies"),
     )
     counts = saved(counts, "page-elements")
     whole = counts.where("element = 0").select("host", F.col("pages").alias("all_pages"), F.col("varies").alias("page_varies"))
-    valid = counts.join(whole, "host").where("element != 0 and total = pages and 2 * pages >= all_pages")
-    main = valid.where("kind >= 2").groupBy("host").agg(F.max_by(F.struct("element", "varies", "vector"), F.struct("kind", "pages", "chars", "element")).alias("main"))
+    valid = counts.join(whole, "host").where((F.col("element") != 0) & (F.col("total") <= ONCE * F.col("pages")))
+    # A host has as many of these as layouts.
+    marked = F.collect_list(F.struct("kind", "pages", "chars", "element", "varies", "vector"))
+    marked = valid.where("kind >= 2").groupBy("host").agg(F.reverse(F.array_sort(marked)).alias("marked"))
+    main = whole.select("host").join(marked, "host", "left").join(unmarked_articles(counts, valid), "host", "left").select(
+        "host",
+        F.coalesce(F.transform("marked", lambda m: m["element"]), F.array("unmarked.element")).alias("mains"),
+        F.coalesce(F.get("marked", F.lit(0)).dropFields("kind", "pages", "chars"), "unmarked").alias("main"),
+    )
 
     # The page's and the article's class bound slots of their own; others are judged as a whole.
     slot = F.when((F.col("pages") == F.col("all_pages")) | (F.col("vector") == F.col("main.vector")), F.col("element"))
     outer = F.max_by(F.struct("element", "kind", "chars", "links", "varies"), F.struct("chars", "element")).alias("outer")
     varies = F.coalesce("main.varies", "page_varies").alias("main_varies")
-    shown = valid.where(F.col("pages") >= SUPPORT).join(main, "host", "left")
+    shown = valid.where((F.col("pages") >= SUPPORT) & (2 * F.col("pages") >= F.col("all_pages"))).join(main, "host", "left")
     judged = shown.groupBy("host", varies, "pages", "vector", slot.alias("slot")).agg(outer).select("host", "main_varies", "outer.*")
     idle = ((F.col("kind") == 0) & (2 * F.col("links") > F.col("chars"))) | (~F.col("varies") & F.col("main_varies"))
     dropped = judged.where(idle & (F.col("chars") > 0)).groupBy("host").agg(F.collect_set("element").alias("dropped"))
-    return whole.select("host").join(main.select("host", F.col("main.element").alias("main")), "host", "left").join(dropped, "host", "left")
+    return main.select("host", F.array_compact("mains").alias("mains")).join(dropped, "host", "left")
 
 
 def host(url: Column | str) -> Column:
@@ -227,15 +257,14 @@ def extract(pages: DataFrame) -> DataFrame:
     ``text``, which replaces a column of that name."""
 
     @F.pandas_udf("string")
-    def texts(source: pd.Series, main: pd.Series, dropped: pd.Series) -> pd.Series:
-        columns = zip(source, main, dropped, strict=True)
-        return pd.Series([main_text(s, None if pd.isna(m) else int(m), frozenset() if d is None else frozenset(d)) for s, m, d in columns], dtype="object")
+    def texts(source: pd.Series, mains: pd.Series, dropped: pd.Series) -> pd.Series:
+        columns = zip(source, mains, dropped, strict=True)
+        return pd.Series([main_text(s, () if m is None else m.tolist(), frozenset() if d is None else frozenset(d)) for s, m, d in columns], dtype="object")
 
     shared = saved(templates(pages.select(host("url").alias("host"), "html")), "page-templates")
     rows = pages.select(F.struct("*").alias("row"), host("url").alias("host")).join(shared, "host", "left")
-    # As text, because pandas would turn ids with nulls among them into rounded floats.
-    found = rows.select("row", texts("row.html", F.col("main").cast("string"), "dropped").alias("found"))
-    return found.select("row.*", "found").drop("text").withColumnRenamed("found", "text")
+    found = rows.select("row", texts("row.html", "mains", "dropped").alias("found"))
+    return found.select(*(F.col("row")[c].alias(c) for c in pages.columns if c != "text"), F.col("found").alias("text"))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -181,3 +181,25 @@ def test_page_text_is_the_article(spark):
     assert texts[7] == "Title 7\n\nFirst part & more 7\n\nSecond 7 €\n\na 7\n\nb"
     assert [texts[i] for i in (100, 101, 102, 103)] == ["", "", "plain <b>\n\ntext here", "a < b"]
     assert webpages.extract(pages.where("page_id < 0")).count() == 0
+
+
+def test_articles_are_found_by_what_varies(spark):
+    """Made-up pages with neutral names: one page has two articles, one host none that is marked,
+    and one host three layouts."""
+
+    def page(i: int, opening: str, closing: str, extra: str = "") -> str:
+        menu = "<div class=upper><div>Home page</div><div>All our products</div><div>Call 555 0100</div></div>"
+        body = "".join(f"<p>{words(100 * i + k, 12)}</p>" for k in range(3))
+        return f"<body>{menu}{opening}<h1>Title {i}</h1>{body}{closing}{extra}<div class=lower>Made by the example company</div></body>"
+
+    rows = [(i, "http://two.net/", page(i, "<article>", "</article>", "<article><p>More</p></article>" if i == 3 else ""), 1) for i in range(30)]
+    rows += [(100 + i, "http://plain.net/", page(i, "<div class=middle>", "</div>"), 1) for i in range(30)]
+    layouts = [("<div class=a><article>", "</article></div>"), ("<section><article>", "</article></section>"), ("<div class=c><main>", "</main></div>")]
+    rows += [(200 + i, "http://three.net/", page(i, *layouts[i % 3]), 1) for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, found int")
+    found = webpages.extract(pages)
+    assert found.columns == ["page_id", "url", "html", "found", "text"]
+    for r in found.collect():
+        i = r["page_id"] % 100
+        expected = [f"Title {i}", *(words(100 * i + k, 12) for k in range(3))] + (["More"] if r["page_id"] == 3 else [])
+        assert r["text"].split("\n\n") == expected, r["page_id"]
