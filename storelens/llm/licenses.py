@@ -69,23 +69,39 @@ def pattern(label: str, text: str, key: str, documents: dict[str, int]) -> Colum
     )
 
 
-def stands(word: Column, start: Column) -> Column:
-    """Whether a pattern's word stands at its distance from a start."""
-    return F.array_contains("places", F.struct((start + word["at"]).alias("at"), word["word"].alias("word")))
+def shifted(word: Column) -> Column:
+    """Where a pattern would start for each place of one of its words."""
+    return F.transform(F.filter("places", lambda p: p["word"] == word["word"]), lambda p: p["at"] - word["at"])
 
 
 def starts(pattern: Column) -> Column:
-    """Word numbers at which a key phrase starts: its rarest word is looked up, then the others
-    at their distances from it."""
+    """Word numbers at which a key phrase starts: its rarest word is looked up, and what follows
+    from its places is intersected with what follows from those of the others."""
     rarest = F.get(pattern["key"], F.lit(0))
-    anchors = F.filter("places", lambda p: p["word"] == rarest["word"])
-    return F.filter(F.transform(anchors, lambda p: p["at"] - rarest["at"]), lambda a: F.forall(pattern["key"], lambda w: stands(w, a)))
+    return F.aggregate(
+        pattern["key"], shifted(rarest), lambda found, w: F.when(F.size(found) == 0, found).otherwise(F.array_intersect(found, shifted(w)))
+    )
+
+
+def most_frequent(values: Column) -> Column:
+    """How often the most frequent of some numbers from 0 on occurs."""
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def count(s: Column, x: Column) -> Column:
+        run = F.when(s["last"] == x, s["run"] + 1).otherwise(F.lit(1))
+        return F.struct(x.alias("last"), run.alias("run"), F.greatest(s["best"], run).alias("best"))
+
+    return F.aggregate(F.array_sort(values), start, count, lambda s: s["best"])
 
 
 def likeness(pattern: Column) -> Column:
     """The largest share of a notice's words that stand at their places around its key phrase."""
-    shares = F.transform(starts(pattern), lambda a: F.size(F.filter(pattern["words"], lambda w: stands(w, a))) / F.size(pattern["words"]))
-    return F.coalesce(F.array_max(shares), F.lit(0.0))
+
+    def share(found: Column) -> Column:
+        standing = F.flatten(F.transform(pattern["words"], lambda w: F.array_intersect(found, shifted(w))))
+        return F.when(F.size(found) == 0, F.lit(0.0)).otherwise(most_frequent(standing) / F.size(pattern["words"]))
+
+    return F.get(F.transform(F.array(starts(pattern)), share), F.lit(0))
 
 
 def scan(docs: DataFrame) -> DataFrame:

@@ -203,3 +203,29 @@ def test_articles_are_found_by_what_varies(spark):
         i = r["page_id"] % 100
         expected = [f"Title {i}", *(words(100 * i + k, 12) for k in range(3))] + (["More"] if r["page_id"] == 3 else [])
         assert r["text"].split("\n\n") == expected, r["page_id"]
+
+
+def test_licence_labels_equal_those_of_brute_force(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    parts = [*licenses.PHRASES, *(n[1] for n in licenses.NOTICES), "mit", "license", "gnu general", "other words", "Été", "v2"]
+    texts = [", ".join(rng.choice(parts, int(rng.integers(0, 7)))).title() for _ in range(150)] + ["MIT license " * 30_000, "", None]
+    rows = [(i, t, "x") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, labels string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in licenses.license_labels(spark, str(tmp_path)).collect():
+        words_of = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[r["doc_id"]] or ""))
+
+        def places(phrase: str) -> list[int]:
+            p = phrase.split()
+            return [i for i in range(len(words_of) - len(p) + 1) if words_of[i : i + len(p)] == p]
+
+        base = {label: found for phrase, label in licenses.PHRASES.items() if (found := places(phrase))}
+        every = sorted(i for found in base.values() for i in found)
+        notices = {}
+        for label, text, key in licenses.NOTICES:
+            before, wanted = len(text[: text.index(key)].split()), text.split()
+            shares = [sum(0 <= a - before + i < len(words_of) and words_of[a - before + i] == w for i, w in enumerate(wanted)) / len(wanted) for a in places(key)]
+            notices[label] = max(shares, default=0.0)
+        labels = {*base, *(n for n, share in notices.items() if share >= licenses.ALIKE)}
+        got = (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"])
+        assert got == (len(words_of), len(every), *((every[0], every[-1]) if every else (None, None)), ",".join(sorted(base)), ",".join(sorted(labels)))
+        assert 0 <= r["score"] <= 1 and (r["score"] > 0) == bool(labels)
