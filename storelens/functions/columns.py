@@ -51,6 +51,11 @@ def small_table_rank(order: Sequence[Column], partition: Sequence[str | Column]
     return F.row_number().over(w)
 
 
+def day_span(start: Column, end: Column) -> Column:
+    """Days of 24 hours with their fractions between two wall-clock times, whatever the time zone."""
+    return (end - start).cast("interval second").cast("decimal(20, 6)").cast("double") / 86_400
+
+
 def sum_or_zero(c: str | Column) -> Column:
     """A sum that is 0 rather than null over no values."""
     return F.coalesce(F.sum(col_of(c)), F.lit(0.0))

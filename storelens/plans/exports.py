@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import restate
+from storelens.operators.history import line_versions
 from storelens.operators.ranking import global_rank
 from storelens.operators.revenue import distinct_lines, enrich_revenue
 from storelens.operators.upsert import upsert_lines
@@ -78,6 +79,14 @@ def restate_revenue_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return out.save("comparison", restate.revenue_changes(before, after))
 
 
+def line_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each order line, as the exports corrected it. Writes ``history``, which is
+    returned; :func:`storelens.operators.history.lines_as_of` looks lines up in it as of any time."""
+    out = ResultTables(spark, "line-history", out_dir)
+    lines = distinct_lines(read_order_lines(spark, tables_dir))
+    return out.save("history", line_versions(lines, ex.valid_lines(checked_exports(spark, tables_dir))))
+
+
 # Validation rules in SQL (DuckDB regular expressions), shared by the statements below.
 CHECKED_EXPORTS_SQL = r"""
 with t as (
@@ -184,3 +193,22 @@ from (select order_year, order_month, category1, net_revenue as b, 0.0 as a, 0 a
       select order_year, order_month, category1, 0.0, net_revenue, cast(source = 'export' as int) from a)
 group by all
 """
+
+# Versions are numbered after repeats of the values before them are dropped.
+LINE_HISTORY_JOB_SQL = f"""
+with v as (
+  select line_id, cast(null as timestamp) as valid_from, order_id, user_id, order_date, amount, unit_price, total_basket, category4, branch_region
+  from (select distinct on (line_id) * from order_lines order by line_id)
+  union all
+  select line_id, exported_at, order_id, user_id, order_date, amount, unit_price, total_basket, category4, branch_region
+  from ({INGEST_LINE_EXPORTS_SQL})
+  qualify row_number() over (partition by line_id, exported_at order by export_row desc) = 1
+), b as (
+  select *, row(order_id, user_id, order_date, amount, unit_price, total_basket, category4, branch_region) as now,
+         lag(now) over (partition by line_id order by valid_from nulls first) as before
+  from v
+), c as (select * from b where before is null or now is distinct from before)
+select line_id, cast(row_number() over w as int) as version, valid_from, lead(valid_from) over w as valid_to,
+       order_id, user_id, order_date, amount, unit_price, total_basket, category4, branch_region
+from c window w as (partition by line_id order by valid_from nulls first)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import small_table_rank
-from storelens.operators import audit
+from storelens.operators import audit, drivers
 from storelens.operators import revenue as rv
 from storelens.runtime import cut_lineage, new_run_folder
 from storelens.sources.sinks import ResultTables, save_table
@@ -55,6 +55,11 @@ def order_consistency_audit(spark: SparkSession, tables_dir: str, out_dir: str |
     return out.save("findings", audit.findings(checked))
 
 
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change of net revenue against a year earlier, by what drove it, per category."""
+    return drivers.revenue_change_drivers(enrich_lines(spark, tables_dir))
+
+
 def enrich_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched_lines(spark, tables_dir).select(*rv.ENRICHED_COLUMNS)
 
@@ -272,3 +277,24 @@ broken as (
 )
 select order_id, rule, n_lines from broken join n using (order_id)
 """
+
+# Both months are joined item by item.
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+with i as (
+  select order_year as y, order_month as m, category1, category4 as item, sum(amount) as q, sum(gross_revenue) as g, sum(net_revenue) as n
+  from ({ENRICHED_LINES_SQL}) group by all
+), months as (select distinct y, m from i),
+compared as (select a.y, a.m from months a join months b on b.y = a.y - 1 and b.m = a.m),
+p as (
+  select coalesce(a.y, b.y + 1) as y, coalesce(a.m, b.m) as m, coalesce(a.category1, b.category1) as category1,
+         coalesce(b.n, 0) as n0, coalesce(a.n, 0) as n1, b.q as q0, a.q as q1, b.g / b.q as p0, a.g / a.q as p1, b.n / b.g as d0, a.n / a.g as d1,
+         coalesce(b.q > 0 and a.q > 0 and b.g > 0 and a.g > 0, false) as comparable
+  from i a full join i b on b.y = a.y - 1 and b.m = a.m and b.category1 = a.category1 and b.item is not distinct from a.item
+)
+select y as order_year, m as order_month, category1, sum(n0) as revenue_before, sum(n1) as revenue_after,
+       coalesce(sum((q1 - q0) * p0 * d0) filter (where comparable), 0) as quantity_effect,
+       coalesce(sum(q1 * (p1 - p0) * d0) filter (where comparable), 0) as price_effect,
+       coalesce(sum(q1 * p1 * (d1 - d0)) filter (where comparable), 0) as discount_effect,
+       coalesce(sum(n1 - n0) filter (where not comparable), 0) as range_effect
+from p join compared using (y, m) group by all
+"""

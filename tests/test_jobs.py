@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators import forecast as fc
-from storelens.plans import baskets, customers, exports, forecast, purchases, recommend, revenue
+from storelens.plans import baskets, campaigns, customers, exports, forecast, purchases, recommend, revenue
 from storelens.sources.sinks import saved_table
 from tests.compare import assert_same, duckdb_frame
 
@@ -23,6 +23,10 @@ CASES = [
     (customers.segment_migration_job, customers.SEGMENT_MIGRATION_JOB_SQL, ["quarter", "from_segment", "to_segment"]),
     (recommend.cart_rule_coverage, recommend.CART_RULE_COVERAGE_SQL, ["min_support"]),
     (recommend.recommender_backtest_job, recommend.RECOMMENDER_BACKTEST_JOB_SQL, ["recommender", "k"]),
+    (revenue.revenue_change_drivers, revenue.REVENUE_CHANGE_DRIVERS_SQL, ["order_year", "order_month", "category1"]),
+    (exports.line_history_job, exports.LINE_HISTORY_JOB_SQL, ["line_id", "version"]),
+    (campaigns.next_purchase_rules_job, campaigns.NEXT_PURCHASE_RULES_JOB_SQL, ["first_item", "next_item"]),
+    (campaigns.customer_offers_job, campaigns.CUSTOMER_OFFERS_JOB_SQL, ["user_id"]),
 ]
 
 
@@ -48,6 +52,10 @@ WRITTEN = [
     (recommend.item_similarity_job, ["pairs", "similar_items"]),
     (recommend.recommender_backtest_job, ["scores"]),
     (customers.segment_migration_job, ["segments", "moves"]),
+    (exports.line_history_job, ["history"]),
+    (campaigns.next_purchase_rules_job, ["rules"]),
+    (campaigns.customer_offers_job, ["similarity", "offers"]),
+    (campaigns.churn_risk_job, ["model", "quality", "scores"]),
 ]
 
 
