@@ -124,15 +124,18 @@ def recommend_similar_for_carts(carts: DataFrame, similarity: DataFrame, k: int
     An item's list of similar items is needed only as far as its first k entries outside the
     cart can reach: whatever comes later is beaten by k others.
     """
-    w = Window.partitionBy("item").orderBy(best_first("similarity"), F.col("other_item").asc())
-    lists = similarity.filter(F.col("item") != F.col("other_item")).withColumn("_r", F.row_number().over(w))
+    other = F.struct((-F.round("similarity", 12)).alias("order"), "other_item", "similarity")
+    lists = similarity.filter(F.col("item") != F.col("other_item")).groupBy("item").agg(
+        F.array_sort(F.collect_list(other)).alias("_others")
+    )
     held = carts.select("cart_id", F.array_compact(F.array_distinct("items")).alias("_cart"))
     cands = (
         held.select("cart_id", "_cart", F.explode("_cart").alias("item"))
         .join(lists, "item")
-        .filter((F.col("_r") <= k + F.size("_cart")) & ~F.array_contains("_cart", F.col("other_item")))
-        .groupBy("cart_id", F.col("other_item").alias("item"))
-        .agg(F.max("similarity").alias("score"))
+        .select("cart_id", "_cart", F.explode(F.slice("_others", 1, k + F.size("_cart"))).alias("_o"))
+        .filter(~F.array_contains("_cart", F.col("_o.other_item")))
+        .groupBy("cart_id", F.col("_o.other_item").alias("item"))
+        .agg(F.max("_o.similarity").alias("score"))
     )
     return _top_k_per_cart(cands, k, [])
 
