@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storelens.functions.columns import broadcast_small, day_span
 from storelens.functions.joins import dealt_join
 from storelens.operators.rfm import dated_customer_lines
+from storelens.runtime import cut_lineage
 
 RULE_COLUMNS = "first_item string, next_item string, buyers bigint, followers bigint, support double, confidence double, lift double, mean_days double"
 
@@ -45,8 +46,8 @@ def next_purchase_rules(lines: DataFrame, min_support: float = 0.02, item: str =
     customers = purchases.select("user_id").distinct().count()
     if not customers:
         return lines.sparkSession.createDataFrame([], RULE_COLUMNS)
-    buyers = item_buyers(purchases, customers, min_support)
-    frequent = purchases.join(broadcast_small(buyers.select("item")), "item", "left_semi")
+    buyers = broadcast_small(cut_lineage(item_buyers(purchases, customers, min_support)))
+    frequent = purchases.join(buyers.select("item"), "item", "left_semi")
     held = next_purchases(frequent).groupBy("user_id").agg(F.collect_list(F.struct("item", "times")).alias("items"))
     pairs = held.select("items", F.explode("items").alias("a")).select(
         F.col("a.item").alias("first_item"), F.col("a.times")[0].alias("at"), F.explode("items").alias("b")
