@@ -24,6 +24,14 @@ def broadcast_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def repartition_by_size(df: DataFrame, *keys: str, rows: int = 250_000) -> DataFrame:
+    """Hash-partitions by ``keys`` into parts of about so many rows, and at least one per core: a
+    task needs no more memory when the table grows. The table is counted first, which for stored
+    Parquet reads only the footers."""
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows))
+    return df.repartition(parts, *keys)
+
+
 def ceil_div(a: Column, b: Column) -> Column:
     """Exact ceiling of a / b for integers a >= 0 and b > 0.
 
@@ -76,12 +84,15 @@ def safe_names(values: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
     return names
 
 
-def pivot_items(entries: DataFrame, key: str, present: Column, absent: Column) -> DataFrame:
-    """One row per ``key`` and one column per distinct ``item``, ``present`` where they occur
-    together. Columns are named after the items; each keeps its item's exact name in its
-    metadata, as ``item``. The items must be a catalogue that fits into a schema."""
-    values = sorted(r.item for r in entries.select("item").distinct().collect())
-    wide = entries.groupBy(key).pivot("item", values).agg(F.max(present)).toDF(key, *map(str, range(len(values))))
+def pivot_items(lists: DataFrame, key: str, present: Column, absent: Column) -> DataFrame:
+    """One column per distinct item of the lists ``items``, ``present`` where a row's list holds it.
+    There is one row per ``key``, and nothing is grouped: a task holds one wide row at a time.
+    Columns are named after the items; each keeps its item's exact name in its metadata, as
+    ``item``. The items must be a catalogue that fits into a schema."""
+    values = sorted(r.item for r in lists.select(F.explode("items").alias("item")).distinct().collect())
     named = zip(safe_names(values, [key]), values, strict=True)
-    cells = [F.coalesce(F.col(str(i)), absent).alias(n, metadata={"item": v}) for i, (n, v) in enumerate(named)]
-    return wide.select(key, *cells)
+    cells = [
+        F.when(F.array_contains("items", v), present).otherwise(absent).alias(n, metadata={"item": v})
+        for n, v in named
+    ]
+    return lists.select(key, *cells)

@@ -1,51 +1,65 @@
 """Streaming upkeep of daily revenue, customer activity and export validation.
 
 Lines arrive in ingestion order, with re-delivered copies and lines days late. A line's
-net revenue depends on every line of its order, so the unit of state is the order:
-Structured Streaming removes copies (state keyed by line) and keeps each order's distinct
-lines (state keyed by order, bounded by the order's size) with exactly-once checkpoints.
-Each micro-batch emits the orders it changed; a ``foreachBatch`` sink computes their lines'
-net revenue as batch enrichment does and appends them, and the days or customers they
-touch recomputed, to per-batch folders written once each, so a batch replayed after a
-restart changes nothing. Current results are the newest row per day or customer.
+net revenue depends on every line of its order, so a late line changes what its order gave
+to a day or customer before. A ``foreachBatch`` sink appends each micro-batch to a log of
+lines, reads the earlier lines of the batch's orders back from it, and adds the difference
+that the batch makes to the totals of the days or customers it touches. Lines and totals go
+to per-batch folders written once each, so a batch replayed after a restart changes nothing.
+Current results are the newest row per day or customer.
+
+The log takes the place of operator state: every step can spill to disk, so neither the
+history nor the size of a batch has to fit into memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import repartition_by_size
 from storelens.sources import exports as ex
 from storelens.sources.sinks import child_tables, save_table
 
+_LINES = (
+    "order_id bigint, line_id bigint, user_id bigint, order_date timestamp_ntz, gross double, "
+    "total_basket double, batch_id bigint"
+)
 
-def order_state(lines: DataFrame) -> DataFrame:
-    """Streaming per-order state: the order's distinct lines (an order has a bounded number
-    of lines), emitted again whenever a new line of the order arrives."""
-    line = F.struct(
-        "line_id", "user_id", "order_date",
-        (F.col("amount") * F.col("unit_price")).alias("gross"), "total_basket",
-    )
-    return (
-        lines.dropDuplicates(["line_id"])
-        .groupBy("order_id")
-        .agg(F.collect_list(line).alias("lines"))
+
+def changed_lines(lines: DataFrame, batch_id: int) -> DataFrame:
+    """Distinct lines of the changed orders with ``net``, their net revenue exactly as in batch
+    enrichment (the gross share of the paid total, 0 when the order's gross is not positive),
+    and ``net_before``, what it was before this batch: null for lines that are new in it.
+
+    Money is a decimal with room for sums, so that differences add up to the same totals as the lines themselves.
+    """
+    first = F.min(F.struct("batch_id", "user_id", "order_date", "gross", "total_basket"))
+    rows = (
+        repartition_by_size(lines, "order_id").groupBy("order_id", "line_id")
+        .agg(first.alias("l")).select("order_id", "line_id", "l.*")
     )
+    known = F.col("batch_id") < batch_id
+    order = Window.partitionBy("order_id")
 
+    def net(gross):
+        share = F.when(gross > 0, F.col("gross") / gross * F.col("total_basket")).otherwise(F.lit(0.0))
+        return share.cast("decimal(27, 8)")
 
-def line_net(orders: DataFrame, batch_id: int) -> DataFrame:
-    """Net revenue of every line of the changed orders, exactly as in batch enrichment:
-    the line's gross share of the order's gross times the paid total, 0 when the order's
-    gross is not positive."""
-    rows = orders.select("order_id", F.explode("lines").alias("l")).select("order_id", "l.*")
-    gross = F.sum("gross").over(Window.partitionBy("order_id"))
-    net = F.when(gross > 0, F.col("gross") / gross * F.col("total_basket")).otherwise(F.lit(0.0))
-    return rows.select(
-        "order_id", "line_id", "user_id", "order_date", net.alias("net"),
-        F.lit(batch_id).cast("long").alias("batch_id"),
+    sums = rows.withColumn("now", F.sum("gross").over(order)).withColumn(
+        "before", F.sum(F.when(known, F.col("gross"))).over(order)
     )
+    return sums.select(
+        "order_id", "user_id", "order_date", known.alias("known"), net(F.col("now")).alias("net"),
+        F.when(known, net(F.col("before"))).alias("net_before"),
+    )
+
+
+def _difference() -> Column:
+    """What a batch adds to the net revenue of a group."""
+    return F.coalesce(F.sum("net"), F.lit(0)) - F.coalesce(F.sum("net_before"), F.lit(0))
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -59,12 +73,6 @@ def _log(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders)
 
 
-def _current_lines(log: DataFrame) -> DataFrame:
-    """Lines of the newest version of every order in the order log."""
-    newest = log.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, ["order_id", "batch_id"], "left_semi")
-
-
 def _latest(log: DataFrame, key: str) -> DataFrame:
     """Newest version of each key in an append-only log with a ``batch_id`` column."""
     values = [c for c in log.columns if c not in (key, "batch_id")]
@@ -72,29 +80,22 @@ def _latest(log: DataFrame, key: str) -> DataFrame:
     return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-_ORDERS = (
-    "order_id bigint, line_id bigint, user_id bigint, order_date timestamp_ntz, net double, "
-    "batch_id bigint"
-)
-
-
-def _month_folders(spark: SparkSession, root: str, months: list) -> list[str]:
-    """The ``order_month_start`` folders of the given months in the newest complete version
-    of every batch under ``root``, found with one glob. Each batch folder is a partitioned
-    table of its own, so the month folders are read directly rather than discovered."""
-    current = set(child_tables(spark, root))
-    if not current or not months:
-        return []
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(
-        f"{root}/*/*/order_month_start={{{','.join(m.isoformat() for m in months)}}}"
-    )
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    return sorted(
-        st.getPath().toString() for st in found
-        if st.isDirectory() and st.getPath().getParent().toString() in current
+def _append(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """Add a batch's lines to the log under ``root``; return all lines of the orders in it that
+    have arrived so far."""
+    rows = batch.select(
+        "order_id", "line_id", "user_id", "order_date",
+        (F.col("amount") * F.col("unit_price")).alias("gross"), "total_basket",
+        F.lit(batch_id).cast("long").alias("batch_id"),
     )
+    new, _ = save_table(rows, _batch_folder(root, batch_id), resume=True)
+    earlier = _log(batch.sparkSession, root, _LINES).filter(F.col("batch_id") < batch_id)
+    # Order numbers mostly rise with time: files that hold none of this range are skipped.
+    low, high = new.agg(F.min("order_id"), F.max("order_id")).first()
+    earlier = earlier.filter(F.col("order_id").between(low, high))
+    if batch_id == 0 or earlier.isEmpty():
+        return new
+    return new.unionByName(earlier.join(new.select("order_id").distinct(), "order_id", "left_semi"))
 
 
 def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str):
@@ -108,81 +109,71 @@ def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], c
     query.awaitTermination()
 
 
-def run_daily_revenue(lines: DataFrame, out_dir: str) -> None:
-    """Keep net revenue per order day current under ``out_dir`` until the input is drained.
+_DAYS = "order_day date, daily_revenue decimal(38, 8), batch_id bigint"
+_CUSTOMERS = (
+    "user_id bigint, last_order_date timestamp_ntz, orders bigint, net_spend decimal(38, 8), "
+    "batch_id bigint"
+)
 
-    The order log is partitioned by order month, and a batch reads back only the months
-    its changed orders touch, then only their days: the newest version of an order holds
-    all its lines, so it is present wherever the order has a line. Months rather than days
-    keep the files per batch few.
-    """
-    orders_root, days_root = f"{out_dir}/orders", f"{out_dir}/days"
+
+def _add(changes: DataFrame, root: str, schema: str, batch_id: int, totals: dict[str, Column]) -> None:
+    """Write the new totals of the keys (the first column) that a batch changes. ``totals`` says how
+    the rows of one key, earlier total and change, make up the new one."""
+    key = changes.columns[0]
+    log = _log(changes.sparkSession, root, schema).filter(F.col("batch_id") < batch_id)
+    both = changes.withColumn("changed", F.lit(True)).unionByName(
+        _latest(log, key).withColumn("changed", F.lit(False))
+    )
+    added = both.groupBy(key).agg(
+        *(total.alias(name) for name, total in totals.items()), F.max("changed").alias("changed")
+    ).filter("changed").drop("changed").withColumn("batch_id", F.lit(batch_id).cast("long"))
+    save_table(added, _batch_folder(root, batch_id), resume=True)
+
+
+def run_daily_revenue(lines: DataFrame, out_dir: str) -> None:
+    """Keep net revenue per order day current under ``out_dir`` until the input is drained."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        net = line_net(batch, batch_id).withColumn(
-            "order_month_start", F.trunc("order_date", "month")
-        )
-        changed, _ = save_table(
-            net, _batch_folder(orders_root, batch_id), partition_by=["order_month_start"],
-            resume=True,
-        )
-        # The days one batch touches: at most the calendar days of the history.
-        days = sorted(
-            r.order_day for r in changed.filter(F.col("order_date").isNotNull())
-            .select(F.to_date("order_date").alias("order_day")).distinct().collect()
-        )
-        if not days:
-            return
-        months = sorted({d.replace(day=1) for d in days})
-        paths = _month_folders(spark, orders_root, months)
-        log = (
-            spark.read.schema(_ORDERS).parquet(*paths) if paths
-            else spark.createDataFrame([], _ORDERS)
-        ).withColumn("order_day", F.to_date("order_date")).filter(F.col("order_day").isin(days))
-        totals = _current_lines(log).groupBy("order_day").agg(
-            F.sum("net").alias("daily_revenue")
-        ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        save_table(totals, _batch_folder(days_root, batch_id), resume=True)
-
-    _run(order_state(lines), "update", sink, f"{out_dir}/_checkpoint")
+        changed = changed_lines(_append(batch, batch_id, f"{out_dir}/orders"), batch_id)
+        days = changed.filter(F.col("order_date").isNotNull()).groupBy(
+            F.to_date("order_date").alias("order_day")
+        ).agg(_difference().alias("daily_revenue"))
+        _add(days, f"{out_dir}/days", _DAYS, batch_id, {"daily_revenue": F.sum("daily_revenue")})
+
+    _run(lines, "append", sink, f"{out_dir}/_checkpoint")
 
 
 def daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current net revenue per order day."""
-    log = _log(spark, f"{out_dir}/days", "order_day date, daily_revenue double, batch_id bigint")
-    return _latest(log, "order_day").select("order_day", "daily_revenue")
+    days = _latest(_log(spark, f"{out_dir}/days", _DAYS), "order_day")
+    return days.select("order_day", F.col("daily_revenue").cast("double").alias("daily_revenue"))
 
 
 def run_customer_activity(lines: DataFrame, out_dir: str) -> None:
     """Keep each customer's last order time, order count and net spend current."""
-    orders_root, users_root = f"{out_dir}/orders", f"{out_dir}/customers"
-
-    def dated(df: DataFrame) -> DataFrame:
-        return df.filter(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed, _ = save_table(line_net(batch, batch_id), _batch_folder(orders_root, batch_id), resume=True)
-        users = dated(changed).select("user_id").distinct()
-        current = dated(_current_lines(_log(spark, orders_root, _ORDERS))).join(users, "user_id")
-        totals = current.groupBy("user_id").agg(
-            F.max("order_date").alias("last_order_date"),
-            F.count_distinct("order_id").alias("orders"),
+        # Guest and undated lines stay in the log: they count in their order's gross.
+        changed = changed_lines(_append(batch, batch_id, f"{out_dir}/orders"), batch_id)
+        orders = changed.filter(F.col("user_id").isNotNull() & F.col("order_date").isNotNull()).groupBy(
+            "order_id", "user_id"
+        ).agg(F.max("order_date").alias("last"), F.max("known").alias("known"), _difference().alias("net"))
+        customers = orders.groupBy("user_id").agg(
+            F.max("last").alias("last_order_date"),
+            F.count_if(~F.col("known")).alias("orders"),
             F.sum("net").alias("net_spend"),
-        ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        save_table(totals, _batch_folder(users_root, batch_id), resume=True)
+        )
+        _add(customers, f"{out_dir}/customers", _CUSTOMERS, batch_id, {
+            "last_order_date": F.max("last_order_date"), "orders": F.sum("orders"),
+            "net_spend": F.sum("net_spend"),
+        })
 
-    # Guest and undated lines stay in the state: they count in their order's gross.
-    _run(order_state(lines), "update", sink, f"{out_dir}/_checkpoint")
+    _run(lines, "append", sink, f"{out_dir}/_checkpoint")
 
 
 def customer_activity(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = _log(
-        spark, f"{out_dir}/customers",
-        "user_id bigint, last_order_date timestamp_ntz, orders bigint, net_spend double, batch_id bigint",
-    )
-    return _latest(log, "user_id").select("user_id", "last_order_date", "orders", "net_spend")
+    customers = _latest(_log(spark, f"{out_dir}/customers", _CUSTOMERS), "user_id")
+    return customers.withColumn("net_spend", F.col("net_spend").cast("double"))
 
 
 def run_export_validation(exports: DataFrame, out_dir: str) -> None:

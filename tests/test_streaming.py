@@ -73,3 +73,11 @@ def test_daily_revenue_over_many_batches_matches_batch(spark, data_root, tmp_pat
     assert len([p for p in (tmp_path / "daily" / "orders").iterdir()]) == 4
     assert_same(upkeep.daily_revenue(spark, out), duckdb_frame(tables, rv.REVENUE_BY_DAY_SQL),
                 ["order_day"])
+
+
+def test_many_small_files_do_not_need_as_many_batches(spark, data_root, tmp_path):
+    lines = spark.read.parquet(f"{data_root}/odd/order_lines.parquet")
+    lines.repartition(6).write.parquet(f"{tmp_path}/order_lines.parquet")
+    streams.stream_daily_revenue(spark, str(tmp_path), f"{tmp_path}/daily")
+    streams.stream_customer_activity(spark, str(tmp_path), f"{tmp_path}/activity")
+    assert [len(list((tmp_path / job / "orders").iterdir())) for job in ("daily", "activity")] == [1, 1]
