@@ -75,6 +75,15 @@ def test_daily_revenue_over_many_batches_matches_batch(spark, data_root, tmp_pat
                 ["order_day"])
 
 
+def test_customer_activity_over_many_batches_matches_sql(spark, data_root, tmp_path):
+    tables = f"{data_root}/odd"
+    lines = spark.read.parquet(f"{tables}/order_lines.parquet")
+    lines.repartitionByRange(4, "ingested_at").write.parquet(f"{tmp_path}/order_lines.parquet")
+    upkeep.run_customer_activity(stream_order_lines(spark, str(tmp_path), files_per_batch=1), f"{tmp_path}/out")
+    assert_same(upkeep.customer_activity(spark, f"{tmp_path}/out"),
+                duckdb_frame(tables, streams.STREAM_CUSTOMER_ACTIVITY_SQL), ["user_id"])
+
+
 def test_many_small_files_do_not_need_as_many_batches(spark, data_root, tmp_path):
     lines = spark.read.parquet(f"{data_root}/odd/order_lines.parquet")
     lines.repartition(6).write.parquet(f"{tmp_path}/order_lines.parquet")
