@@ -63,3 +63,9 @@ def test_a_finished_batch_job_computes_nothing_again(spark, sf0001, tmp_path, mo
     monkeypatch.setattr(jobs, "save_table", None)
     assert sorted(map(tuple, jobs.run_all_stages(spark, sf0001, str(tmp_path), kmeans_restarts=1).collect())) == first
     assert len(first) == len(jobs.TABLES) and all(n > 0 for _, n in first)
+
+
+def test_wide_tables_are_built_without_grouping_wide_rows(spark, capsys):
+    lists = spark.createDataFrame([(1, ["a", "b"]), (2, ["b"])], "order_id long, items array<string>")
+    baskets.encode_baskets_wide(lists).explain()
+    assert "Aggregate" not in capsys.readouterr().out
