@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storelens.functions.columns import sum_or_zero
 from storelens.operators.revenue import enrich_revenue
 from storelens.operators.upsert import LINE_COLUMNS, upsert_lines
+from storelens.runtime import cut_lineage
 
 REVENUE_COLUMNS = ["gross_revenue", "net_revenue", "discount_amount"]
 
@@ -29,7 +30,7 @@ def restate_revenue(enriched: DataFrame, valid: DataFrame, touched: DataFrame) -
     columns = [*LINE_COLUMNS, *REVENUE_COLUMNS]
     kept = enriched.join(touched, "order_id", "left_anti").select(*columns, F.lit("lines").alias("source"))
     old = enriched.join(touched, "order_id", "left_semi")
-    again = enrich_revenue(upsert_lines(old, valid), deduplicate=False)
+    again = enrich_revenue(cut_lineage(upsert_lines(old, valid)), deduplicate=False)
     return kept.unionByName(again.select(*columns, "source"))
 
 

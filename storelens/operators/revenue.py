@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import ratio_or_zero, small_table_rank, sum_or_zero
+from storelens.functions.columns import ratio_or_zero, repartition_by_size, small_table_rank, sum_or_zero
 
 ENRICHED_COLUMNS = [
     "line_id", "order_id", "user_id", "order_date", "order_year", "order_month",
@@ -62,7 +62,7 @@ def enrich_revenue(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     partitioning. Discounts are not clamped: they are negative when the order paid more
     than its gross. No line is dropped for nulls.
     """
-    by_order = lines.repartition("order_id")
+    by_order = repartition_by_size(lines, "order_id")
     if deduplicate:
         by_order = by_order.dropDuplicates(["order_id", "line_id"])
     out = by_order.transform(gross_revenue).transform(order_gross_total).transform(net_revenue)

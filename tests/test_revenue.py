@@ -99,3 +99,13 @@ def test_save_once_skip_overwrite_and_partial(spark, sf0001, tmp_path):
     (tmp_path / "enriched" / "v000003").mkdir()
     with pytest.raises(IncompleteTableError):
         q.enrich_and_save_revenue(spark, sf0001, target)
+
+
+def test_large_tables_are_enriched_in_more_parts(spark):
+    # 2.1 million lines of made-up orders: more than the session's 8 shuffle partitions should hold.
+    lines = spark.range(2_100_000).select(
+        F.col("id").alias("line_id"), F.col("id").alias("order_id"), F.lit(1.0).alias("amount"),
+        F.lit(2.0).alias("unit_price"), F.lit(1.0).alias("total_basket"),
+    )
+    parts = rv.enrich_revenue(lines).groupBy(F.spark_partition_id()).agg(F.sum("net_revenue").alias("net")).collect()
+    assert len(parts) == 9 and sum(r.net for r in parts) == 2_100_000
