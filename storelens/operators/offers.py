@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.recommend import recommend_similar_for_carts
+from storelens.runtime import cut_lineage
 
 
 def usual_values(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -29,6 +30,6 @@ def items_to_offer(interactions: DataFrame, similarity: DataFrame, k: int = 10)
     """Per customer, up to k items (``offers``, best first) that they never bought, by their highest
     similarity to an item bought. A customer's purchases are treated as one large cart."""
     bought = interactions.groupBy(F.col("user_id").alias("cart_id")).agg(F.collect_set("item").alias("items"))
-    ranked = recommend_similar_for_carts(bought, similarity, k)
+    ranked = recommend_similar_for_carts(cut_lineage(bought), similarity, k)
     best = F.array_sort(F.collect_list(F.struct("rank", "item")))["item"]
     return ranked.groupBy(F.col("cart_id").alias("user_id")).agg(best.alias("offers"))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import best_first, broadcast_small, small_table_rank
+from storelens.functions.columns import best_first, broadcast_small, repartition_by_size, small_table_rank
 from storelens.operators.mining import needed_count
 
 
@@ -128,7 +128,9 @@ def recommend_similar_for_carts(carts: DataFrame, similarity: DataFrame, k: int
     lists = similarity.filter(F.col("item") != F.col("other_item")).groupBy("item").agg(
         F.array_sort(F.collect_list(other)).alias("_others")
     )
-    held = carts.select("cart_id", F.array_compact(F.array_distinct("items")).alias("_cart"))
+    # Each cart has up to a few hundred candidates, so a task takes few carts.
+    dealt = repartition_by_size(carts, "cart_id", rows=10_000)
+    held = dealt.select("cart_id", F.array_compact(F.array_distinct("items")).alias("_cart"))
     cands = (
         held.select("cart_id", "_cart", F.explode("_cart").alias("item"))
         .join(lists, "item")

@@ -12,6 +12,7 @@ from storelens.operators import churn as ch
 from storelens.operators.drivers import revenue_change_drivers
 from storelens.operators.history import VERSIONED, line_versions, lines_as_of
 from storelens.operators.offers import items_to_offer, usual_values
+from storelens.operators.recommend import recommend_similar_for_carts
 from storelens.operators.sequences import next_purchase_rules
 from storelens.plans import campaigns, exports
 from storelens.sources.sinks import saved_table
@@ -127,3 +128,12 @@ def test_effects_add_up(spark):
     # Tea: 10 x 2 x 0.9 became 8 x 3 x 0.5.
     assert found["food"] == pytest.approx((23.0, 18.0, -3.6, 7.2, -9.6, 1.0))
     assert found["toys"] == pytest.approx((0.0, 4.0, 0.0, 0.0, 0.0, 4.0)) and len(found) == 2
+
+
+def test_many_customers_get_their_offers_in_more_parts(spark):
+    # 90,001 made-up customers: more than the session's 8 shuffle partitions should hold.
+    carts = spark.range(90_001).select(F.col("id").alias("cart_id"), F.array(F.lit("a")).alias("items"))
+    similarity = spark.createDataFrame([("a", "b", 0.5)], "item string, other_item string, similarity double")
+    found = recommend_similar_for_carts(carts, similarity)
+    parts = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 10 and sum(r["count"] for r in parts) == 90_001
