@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import repartition_by_size
+from storelens.functions.joins import dealt_join
 from storelens.operators import clustering as cl
 from storelens.operators import rfm as rf
 from storelens.operators import snapshots as sn
@@ -143,16 +145,20 @@ def segment_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched = enrich_revenue(read_order_lines(spark, tables_dir))
     rfm = rf.rfm_metrics(enriched)
     segments = rf.rfm_segments(rf.rfm_composite(rf.rfm_scores(rfm))).select("user_id", "Segment")
-    dated = rf.dated_customer_lines(enriched)
-    return (
-        dated.join(segments, "user_id")
-        .groupBy("Segment", F.trunc("order_date", "month").alias("month"))
-        .agg(
-            F.sum("net_revenue").alias("net_revenue"),
-            F.count_distinct("user_id").alias("active_customers"),
-            F.count_distinct("order_id").alias("orders"),
-        )
+    # Lines are added up within their orders first: fewer rows move to their customer's segment.
+    orders = rf.dated_customer_lines(enriched).groupBy(
+        "order_id", "user_id", F.trunc("order_date", "month").alias("month")
+    ).agg(F.sum("net_revenue").alias("net_revenue"))
+    placed = cut_lineage(dealt_join(orders, segments, "user_id", "order_id"))
+    keys = ["Segment", "month"]
+    # Counted in two steps each: counting both at once would hold every order and customer twice.
+    customers = placed.select(*keys, "user_id").distinct().groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("active_customers")
     )
+    revenue = repartition_by_size(placed, "order_id").groupBy(*keys, "order_id").agg(
+        F.sum("net_revenue").alias("net_revenue")
+    ).groupBy(*keys).agg(F.sum("net_revenue").alias("net_revenue"), F.count(F.lit(1)).alias("orders"))
+    return revenue.join(customers, keys).select(*keys, "net_revenue", "active_customers", "orders")
 
 
 def customer_segmentation_job(

@@ -239,3 +239,8 @@ def test_one_customer_with_most_lines_is_joined_in_parts(spark):
     found = cl.attach_clusters(lines.union(lines), users)
     expected = lines.where("user_id in (1, 3)").count()
     assert found.count() == expected == found.select("line_id").distinct().count()
+
+
+def test_monthly_segment_revenue_counts_orders_and_customers_apart(spark, sf0001):
+    plan = q.segment_monthly_revenue(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
