@@ -29,9 +29,10 @@ ENRICHED_COLUMNS = [
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``line_id``; re-delivered copies are exact, so any copy may stay.
 
-    Map-side partial aggregation drops most copies before the exchange on ``line_id``.
+    Lines are dealt by ``line_id`` into parts of limited size, so no task needs more memory when
+    the table grows.
     """
-    return lines.dropDuplicates(["line_id"])
+    return repartition_by_size(lines, "line_id").dropDuplicates(["line_id"])
 
 
 def gross_revenue(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import approx as ap
+from storelens.operators.revenue import distinct_lines
 from storelens.plans.customers import customer_rfm
 from storelens.sources.tables import read_order_lines
 
@@ -19,5 +20,4 @@ def approx_recency_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_items(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    lines = read_order_lines(spark, tables_dir).dropDuplicates(["line_id"])
-    return ap.approx_top_items(lines, k)
+    return ap.approx_top_items(distinct_lines(read_order_lines(spark, tables_dir)), k)

@@ -109,3 +109,9 @@ def test_large_tables_are_enriched_in_more_parts(spark):
     )
     parts = rv.enrich_revenue(lines).groupBy(F.spark_partition_id()).agg(F.sum("net_revenue").alias("net")).collect()
     assert len(parts) == 9 and sum(r.net for r in parts) == 2_100_000
+
+
+def test_copies_are_dropped_in_more_parts_of_a_large_table(spark):
+    lines = spark.range(1_100_000).select(F.col("id").alias("line_id"))
+    parts = rv.distinct_lines(lines.union(lines)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 9 and sum(r["count"] for r in parts) == 1_100_000
