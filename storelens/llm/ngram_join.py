@@ -7,13 +7,16 @@ those are indexed. Index lists and answers are kept short by the relations betwe
 * Each set is first compared with a few leaders. They share one of its least hashes, and of all
   sets that do, most of their other least hashes are common: they stand in the middle of their
   copies. A set that is linked with its leader takes over the leader's answers: inside a group
-  nothing more is compared. Very many sets have several leaders; those that their own leader
-  doesn't link are then compared with the first of all.
+  nothing more is compared. Very many sets have several leaders, and are compared with the first
+  of all too.
 * Lists of the index are read in blocks sorted by size and position. A block is skipped if its
   sets are too large, or the shingle stands at too different places in them, to reach the
   similarity; pairs within one group are skipped too.
 * A twelfth more of each set is indexed than one common shingle needs, so pairs must meet in
-  that many lists. Those that do are compared exactly.
+  that many lists.
+* Each set has a short bitmap. Two bitmaps differ in no more bits than the sets in shingles, so
+  they rule out most pairs that aren't similar. Only the texts of the others are moved, and
+  compared exactly.
 
 Shingles that many documents share come last in the order, so that they are hardly indexed;
 their number is bounded by the share of documents that they must occur in. Their lists are
@@ -36,6 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from storelens.functions.columns import broadcast_small
 from storelens.llm.graph import components
 from storelens.llm.shingles import mix, shingles
 from storelens.llm.tables import read_columns, saved
@@ -82,14 +86,36 @@ def frequent_in(frequent: np.ndarray, s: np.ndarray) -> np.ndarray:
     return frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
 
 
-def name_and_common(text: str, frequent: np.ndarray) -> Column:
-    """A struct of a text's ``set_id`` and of ``common``, the number of its frequent shingles."""
+def bitmap(s: np.ndarray) -> bytes:
+    """One bit for each value that the last bits of a hash can have, about as many as the set has
+    shingles: whether an odd number of them end so."""
+    n = 1 << max(6, len(s).bit_length())
+    return np.packbits(np.bincount((s & np.uint64(n - 1)).astype(np.int64), minlength=n) & 1 == 1).tobytes()
 
-    @F.arrow_udf("set_id long, common int")
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Shingles that are in only one of two sets, at least, by their bitmaps."""
+    x, y = (np.frombuffer(v, np.uint8) for v in sorted((a, b), key=len))
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def described(text: str, frequent: np.ndarray) -> Column:
+    """A struct of a text's ``set_id``, its set's ``size`` and ``bits``, and of ``common``, the
+    number of its frequent shingles."""
+
+    @F.arrow_udf("set_id long, size int, bits binary, common int")
     def names(texts: pa.Array) -> pa.Array:
         sets = [shingles(t.as_py()) for t in texts]
         common = [int(np.count_nonzero(frequent_in(frequent, s))) for s in sets]
-        return pa.StructArray.from_arrays([pa.array(map(set_name, sets), pa.int64()), pa.array(common, pa.int32())], ["set_id", "common"])
+        columns = {
+            "set_id": pa.array(map(set_name, sets), pa.int64()),
+            "size": pa.array(map(len, sets), pa.int32()),
+            "bits": pa.array(map(bitmap, sets), pa.binary()),
+            "common": pa.array(common, pa.int32()),
+        }
+        return pa.StructArray.from_arrays([*columns.values()], [*columns])
 
     return names.asNondeterministic()(text)  # else a filter on it would compute it twice
 
@@ -236,6 +262,13 @@ def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from pairs(rest)
 
 
+@F.pandas_udf(BooleanType())
+def possible(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+    """Whether two sets can reach the similarity, by their bitmaps and the sum of their sizes."""
+    differ = np.fromiter(map(least_difference, a, b), np.int64, len(a))
+    return pd.Series(differ * (TOP + BOTTOM) <= sizes.to_numpy(np.int64) * (BOTTOM - TOP))
+
+
 @F.pandas_udf(BooleanType())
 def similar(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether two texts' sets reach the similarity."""
@@ -250,8 +283,12 @@ def similar(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar enough. ``sets`` has set_id and text. If the
-    pairs are few, which is counted, only their texts are moved."""
+    """The pairs (a, b) of set ids that are similar enough. ``sets`` has set_id, size, bits and text.
+    If the pairs that their bitmaps leave are few, which is counted, only their texts are moved."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.struct("size", "bits").alias(f"of_{side}")), side)
+    pairs = pairs.where(possible("of_a.bits", "of_b.bits", F.col("of_a.size") + F.col("of_b.size")))
+    pairs = saved(pairs.select("a", "b"), "possible-links")
     if pairs.limit(FEW + 1).count() <= FEW:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         sets = sets.join(F.broadcast(ids), "set_id", "left_semi")
@@ -261,9 +298,8 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def leader_pairs(sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set with its leaders (a, b). Groups of more than GROUP sets have several leaders,
-    which are compared with the first one of all; ``later`` marks the pairs of other sets with
-    that one."""
+    """Each set with its leaders (a, b). Groups of more than GROUP sets have several leaders;
+    these and all other sets are compared with the first one of all too."""
     keys = sketches.select("set_id", "n_shingles", F.explode("least").alias("key"))
     counts = saved(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-hashes")
     shared = keys.join(counts, "key").groupBy("set_id", "n_shingles").agg(
@@ -277,20 +313,11 @@ def leader_pairs(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     lead = F.max(F.struct("rank", "n_shingles", "set_id")).alias("lead")
     leaders = dealt.groupBy("key", "deal").agg(lead)
     top = leaders.groupBy("key").agg(F.max("lead").alias("top"))
-    own = dealt.join(leaders, ["key", "deal"]).select("set_id", "n_shingles", "lead", F.lit(False).alias("later"))
-    above = leaders.join(top, "key").select("lead.set_id", "lead.n_shingles", "top", F.lit(False))
-    rest = dealt.join(top, "key").select("set_id", "n_shingles", "top", F.lit(True))
+    both = leaders.join(top, "key").select("key", "deal", F.explode(F.array_distinct(F.array("lead", "top"))).alias("lead"))
     size, other = F.col("n_shingles"), F.col("lead.n_shingles")
     close = (F.least(size, other) * BOTTOM >= F.greatest(size, other) * TOP) & (F.col("set_id") != F.col("lead.set_id"))
-    pairs = own.union(above).union(rest).where(close)
-    return pairs.groupBy(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")).agg(F.min("later").alias("later"))
-
-
-def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are in different groups (node, root)."""
-    for side in ("a", "b"):
-        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("root").alias(f"of_{side}")), side, "left")
-    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    pairs = dealt.join(both, ["key", "deal"]).where(close)
+    return pairs.select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")).distinct()
 
 
 def group_by_text(docs: DataFrame) -> DataFrame:
@@ -303,17 +330,14 @@ def group_by_text(docs: DataFrame) -> DataFrame:
     surveyed = saved(docs.select("doc_id", text_id("text").alias("text_id"), "text").mapInArrow(survey, SURVEY), "shingle-sets")
     rows = surveyed.where("shingle is null").drop("shingle", "texts")
     frequent = frequent_shingles(surveyed)
-    named = docs.where("text is not null").select(name_and_common("text", frequent).alias("s"), "text").select("s.*", "text")
+    named = docs.where("text is not null").select(described("text", frequent).alias("s"), "text").select("s.*", "text")
     sets = saved(named.where("set_id is not null").dropDuplicates(["set_id"]), "distinct-texts")
 
     sketches = rows.where("set_id is not null").dropDuplicates(["set_id"])
-    pairs = saved(leader_pairs(sketches, sets), "leaders")
-    own = saved(pairs.where("not later").select("a", "b"), "own-leaders")
-    links = saved(verified(own, sets), "leader-links")
-    later = saved(apart(pairs.where("later"), components(links)), "later-leaders")
-    links = links.union(saved(verified(later, sets), "later-links"))
+    links = saved(verified(leader_pairs(sketches, sets), sets), "leader-links")
     groups = saved(components(links), "leader-groups")
-    grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    # If the groups' members are few, texts needn't move to meet them.
+    grouped = sets.join(broadcast_small(groups.withColumnRenamed("node", "set_id"), FEW), "set_id", "left")
     entries = grouped.select("set_id", F.coalesce("root", "set_id").alias("grp"), "text").mapInArrow(
         index_entries(frequent), "shingle long, size int, place int, frequent int, set_id long, grp long"
     )
@@ -321,8 +345,8 @@ def group_by_text(docs: DataFrame) -> DataFrame:
     lists = entries.repartition(parts, "shingle").sortWithinPartitions("shingle", "size")
     met = lists.mapInPandas(candidates, "a long, b long, need long, met long").groupBy("a", "b")
     more = met.agg(F.sum("met").alias("met"), F.min("need").alias("need")).where("met >= need")
-    more = saved(more.select("a", "b"), "candidates")
-    roots = components(links.union(saved(verified(more, sets), "links")))
+    links = saved(verified(more.select("a", "b"), sets), "links")
+    roots = components(groups.union(links))  # the groups are stars: their members are near already
 
     members = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     members = members.withColumn("root", F.coalesce("root", "set_id"))

@@ -88,6 +88,19 @@ def test_no_similar_pair_is_missed(frequent_from):
     assert len(similar) > 300 and similar <= pairs_to_compare(texts, frequent_from)
 
 
+def test_bitmaps_rule_out_no_similar_pair_and_all_unrelated_ones():
+    texts = [sentence(90 + i % 4, n, i) for i, n in enumerate([60, 64, 68, 120, 128, 130, 150, 500, 520] * 6)]
+    sets, unrelated = [shingles(t) for t in texts], 0
+    for i, s in enumerate(sets):
+        for t in sets[:i]:
+            differ, least = len(np.setxor1d(s, t)), ngram_join.least_difference(ngram_join.bitmap(s), ngram_join.bitmap(t))
+            assert least <= differ
+            if differ == len(s) + len(t) and 4 / 5 <= len(s) / len(t) <= 5 / 4:  # sizes alone rule out the rest
+                unrelated += 1
+                assert least * 9 > len(s) + len(t)
+    assert unrelated > 100
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     rows = [(d, t, d) for d, t in texts.items()] + [(11, "", 0), (None, texts[20], 1), (None, "alone here", 2), (20, texts[20], 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, set_id long")
