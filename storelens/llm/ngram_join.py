@@ -41,7 +41,7 @@ from pyspark.sql.types import BooleanType
 
 from storelens.functions.columns import broadcast_small
 from storelens.llm.graph import components
-from storelens.llm.shingles import mix, shingles
+from storelens.llm.shingles import distinct, mix, shingles
 from storelens.llm.tables import read_columns, saved
 
 #: Similarity as a fraction: sets link from 4/5 on.
@@ -122,8 +122,9 @@ def described(text: str, frequent: np.ndarray) -> Column:
 
 def least_hashes(s: np.ndarray) -> list[int]:
     """The least hash of each of WITNESSES equal shares of all hashes, if the set has any there."""
-    shares, first = np.unique(s % np.uint64(WITNESSES), return_index=True)
-    return s[first].view(np.int64).tolist()
+    first = np.full(WITNESSES, -1)
+    first[(s % np.uint64(WITNESSES)).astype(np.int64)[::-1]] = np.arange(len(s))[::-1]  # the last one written stays
+    return s[first[first >= 0]].view(np.int64).tolist()
 
 
 def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,10 +139,10 @@ def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch({k: pa.array(columns[k], t) if k in columns else pa.nulls(n, t) for k, t in kinds.items()})
 
     def fold() -> tuple[np.ndarray, np.ndarray]:
-        values, times = np.unique(np.concatenate([known, *held]), return_inverse=True)
-        total = np.bincount(times, np.concatenate([counts, np.ones(len(times) - len(known))]), len(values))
+        values, total = distinct(np.concatenate([known, *held]))  # each known one is in it once
+        total[np.searchsorted(values, known)] += counts - 1
         many = total >= max(2, texts * FREQUENT / 2)
-        return values[many], total[many].astype(np.int64)
+        return values[many], total[many]
 
     for batch in batches:
         names, sizes, least = [], [], []
@@ -227,13 +228,17 @@ def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rest: pd.DataFrame | None = None
 
     def counted(found: list[np.ndarray]) -> pd.DataFrame:
-        pairs, met = np.unique(np.concatenate(found), axis=0, return_counts=True)
-        return pd.DataFrame(pairs, columns=["a", "b", "need"]).assign(met=met)
+        a, b, need = np.concatenate(found, axis=1)
+        order = np.lexsort((need, b, a))
+        a, b, need = a[order], b[order], need[order]
+        new = np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (need[1:] != need[:-1])))
+        first = np.flatnonzero(new[: len(a)])
+        return pd.DataFrame({"a": a[first], "b": b[first], "need": need[first], "met": np.diff(first, append=len(a))})
 
     def pairs(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
         shingle, sets, group = (part[c].to_numpy() for c in ("shingle", "set_id", "grp"))
         size, place, last = (part[c].to_numpy(np.int64) for c in ("size", "place", "frequent"))
-        found, held = [np.zeros((0, 3), np.int64)], 0
+        found, held = [np.zeros((3, 0), np.int64)], 0
         edges = np.flatnonzero(np.diff(shingle)) + 1
         starts, ends = np.concatenate([[0], edges]), np.concatenate([edges, [len(shingle)]])
         changes = np.concatenate([[0], np.cumsum(group[1:] != group[:-1])])
@@ -244,7 +249,7 @@ def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 enough = -(-(size[i] + size[j]) * TOP // (TOP + BOTTOM))
                 need = np.minimum(spare(size[i]), enough - np.minimum(last[i], last[j]))  # the smaller set's
                 need = np.ones_like(need) if frequent else np.maximum(1, need)
-                found.append(np.column_stack([np.minimum(sets[i], sets[j]), np.maximum(sets[i], sets[j]), need]))
+                found.append(np.stack([np.minimum(sets[i], sets[j]), np.maximum(sets[i], sets[j]), need]))
                 held += len(i)
                 if held > HELD:
                     yield counted(found)
@@ -277,7 +282,7 @@ def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         t = shingles(x)
         s = last[1] if last[0] == y else shingles(y)
         last = (y, s)
-        common = len(t) + len(s) - len(np.union1d(t, s))
+        common = len(t) + len(s) - len(distinct(np.concatenate([t, s]))[0])
         found.append(common * BOTTOM >= (len(t) + len(s) - common) * TOP and common > 0)
     return pd.Series(found, dtype="bool")
 

@@ -51,8 +51,9 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
             spaces = np.flatnonzero(_SPACE[data[start:end]])
             end = start + int(spaces[-1]) + 1 if len(spaces) else end
         piece = data[start:end]
-        edges = np.diff(np.concatenate(([True], _SPACE[piece], [True])).view(np.int8))
-        first, stop = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+        space = np.concatenate(([True], _SPACE[piece], [True]))
+        edges = np.flatnonzero(space[1:] != space[:-1])
+        first, stop = edges[::2], edges[1::2]
         hashes = mix(hashes_of_ranges(range_sums(piece, _FOLDED), first, stop))
         if inside and len(first) and first[0] == 0:  # the rest of a word longer than a piece
             found[-1][-1:] = mix(found[-1][-1:] * _PLACE[0] + hashes[0])
@@ -63,6 +64,14 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and how often each occurs. For short arrays of integers, a sort takes
+    a fraction of the time of ``np.unique``."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[: len(values)])
+    return values[first], np.diff(first, append=len(values))
+
+
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct shingle hashes of a text."""
     words = word_hashes(np.frombuffer((text or "").encode(), np.uint8))
@@ -71,4 +80,4 @@ def shingles(text: str | None) -> np.ndarray:
     if len(words) < WIDTH:
         return mix((words * _PLACE[: len(words)]).sum(keepdims=True) + np.uint64(len(words)))
     n = len(words) - WIDTH + 1
-    return np.unique(mix(sum(words[i : i + n] * _PLACE[i] for i in range(WIDTH))))
+    return distinct(mix(sum(words[i : i + n] * _PLACE[i] for i in range(WIDTH))))[0]

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from storelens.llm import ngram_join, vectors
-from storelens.llm.shingles import shingles
+from storelens.llm.shingles import distinct, shingles
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -101,6 +101,13 @@ def test_bitmaps_rule_out_no_similar_pair_and_all_unrelated_ones():
     assert unrelated > 100
 
 
+@pytest.mark.parametrize("values", [[], [7], [3, 3, 3], [5, 2**64 - 1, 0, 5, 9, 0, 5]])
+def test_distinct_values_are_sorted_and_counted(values):
+    found, counts = distinct(np.array(values, np.uint64))
+    assert dict(zip(found.tolist(), counts.tolist(), strict=True)) == {v: values.count(v) for v in values}
+    assert found.tolist() == sorted({*values})
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     rows = [(d, t, d) for d, t in texts.items()] + [(11, "", 0), (None, texts[20], 1), (None, "alone here", 2), (20, texts[20], 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, set_id long")
